@@ -256,3 +256,6 @@ SELECT r.run_id, r.num_labels, coalesce(m.n_mapped, 0) AS n_mapped,
        len(list_filter(range(r.num_labels), lambda i: NOT list_contains(coalesce(m.ids, []), i))) = 0
          AND len(list_filter(coalesce(m.ids, []), lambda i: i < 0 OR i >= r.num_labels)) = 0 AS ok
 FROM runs r LEFT JOIN m USING (run_id)"""
+STREAMING_EVAL_METRICS_SQL = (
+    f"WITH {_SCORED_CTE} SELECT run_id, epoch, n_rows, accuracy, f1_weighted FROM hist"
+)
