@@ -176,7 +176,7 @@ def require_no_rejects(parsed: ParsedCsv, limit: int = 20) -> None:
 
 def read_csv_folder(spark: SparkSession, path: str, name_col: str = "file_name") -> DataFrame:
     """Every file under ``path`` as one row: ``file_name, content``."""
-    return spark.read.option("wholetext", True).text(path).select(
+    return spark.read.text(path, wholetext=True).select(
         F.col("_metadata.file_name").alias(name_col), F.col("value").alias("content")
     )
 

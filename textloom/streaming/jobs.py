@@ -23,7 +23,7 @@ EVAL_KEYS = ["run_id", "epoch", "example_id"]
 def landing_folder_stream(spark: SparkSession, path: str, kind_pattern: str = r"^([a-z]+)") -> DataFrame:
     """Files landing in ``path`` as a stream of ``file_name, kind, content``
     rows (one row per file); ``kind`` is the leading word of the file name."""
-    raw = spark.readStream.option("wholetext", True).text(path)
+    raw = spark.readStream.text(path, wholetext=True)
     return raw.select(
         F.col("_metadata.file_name").alias("file_name"),
         F.regexp_extract(F.col("_metadata.file_name"), kind_pattern, 1).alias("kind"),
