@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from textloom.functions.text import MISSING_TOKENS, as_text, is_missing
+from textloom.operators.ordering import global_positions
 
 # Largest vocabulary joined as a broadcast.
 BROADCAST_CLASSES = 100_000
@@ -32,8 +33,8 @@ def label_vocabulary(df: DataFrame, label_col: str = "label", order_col: str = "
     """
     names = df.select(as_text(label_col).alias("label"), F.col(order_col).alias("_first"))
     firsts = names.groupBy("label").agg(F.min("_first").alias("_first"))
-    w = Window.orderBy("_first", "label")
-    return firsts.select("label", (F.row_number().over(w) - 1).cast("int").alias("label_id"))
+    ranked = global_positions(firsts, ["_first", "label"], "_id")
+    return ranked.select("label", F.col("_id").cast("int").alias("label_id"))
 
 
 class Vocabulary:
@@ -132,15 +133,18 @@ def label_distribution(df: DataFrame, label_col: str = "label") -> DataFrame:
     (most first) then by label in code-point order."""
     kept = df.where(~is_missing(label_col, MISSING_TOKENS))
     counts = kept.groupBy(F.col(label_col).alias("label")).agg(F.count("*").alias("n_rows"))
-    w = Window.orderBy(F.desc("n_rows"), F.col("label"))
-    return counts.withColumn("rank", F.row_number().over(w).cast("int"))
+    ranked = global_positions(counts, [-F.col("n_rows"), F.col("label")], "_pos")
+    return ranked.withColumn("rank", (F.col("_pos") + 1).cast("int")).drop("_pos")
 
 
 def class_shares(df: DataFrame, split_col: str = "split", label_col: str = "label") -> DataFrame:
     """Rows and share of each class name within each split."""
     counts = df.groupBy(split_col, as_text(label_col).alias("label")).agg(F.count("*").alias("n_rows"))
-    totals = Window.partitionBy(split_col)
-    return counts.withColumn("share", F.col("n_rows") / F.sum("n_rows").over(totals))
+    # One row per split: small enough to broadcast whatever the data size.
+    totals = counts.groupBy(split_col).agg(F.sum("n_rows").alias("_total"))
+    return counts.join(F.broadcast(totals), split_col).withColumn(
+        "share", F.col("n_rows") / F.col("_total")
+    ).drop("_total")
 
 
 def first_rows(df: DataFrame, n: int, order_col: str = "row_pos", position: str = "position") -> DataFrame:

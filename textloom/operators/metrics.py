@@ -102,10 +102,46 @@ def cell_summary(cells: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def evaluation(cells: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """n_rows, n_correct, accuracy, f1_weighted and eval_loss per group."""
-    summary = cell_summary(cells, keys)
-    f1 = weighted_f1(class_report(cells, keys), keys)
-    return summary.join(f1, list(keys), "left")
+    """n_rows, n_correct, accuracy, f1_weighted and (when cells carry them)
+    eval_loss and step per group, in one chain of aggregates over the cells.
+
+    Each cell is split into its true-class side (which also carries the
+    row count, loss and step) and its predicted-class side; per class the
+    sides give n_true, n_pred and n_correct, and per group everything else.
+    """
+    has_loss = "loss_sum" in cells.columns
+    has_step = "max_step" in cells.columns
+    zero = F.lit(0).cast("bigint")
+    true_side = [
+        F.col("label_id").alias("class_id"), F.col("n_rows").alias("n_true"), zero.alias("n_pred"),
+        F.when(F.col("label_id") == F.col("pred_id"), F.col("n_rows")).otherwise(zero).alias("n_correct"),
+        (F.col("loss_sum") if has_loss else F.lit(0.0)).alias("loss_sum"),
+        (F.col("max_step") if has_step else zero).alias("max_step"),
+    ]
+    pred_side = [
+        F.col("pred_id").alias("class_id"), zero.alias("n_true"), F.col("n_rows").alias("n_pred"),
+        zero.alias("n_correct"), F.lit(0.0).alias("loss_sum"), F.lit(None).cast("bigint").alias("max_step"),
+    ]
+    sides = cells.select(
+        *keys, F.explode(F.array(F.struct(*true_side), F.struct(*pred_side))).alias("s")
+    ).select(*keys, "s.*")
+    # A missing prediction (empty scores) has no predicted-class side.
+    sides = sides.where(~((F.col("n_pred") > 0) & F.col("class_id").isNull()))
+    per_class = sides.groupBy(*keys, "class_id").agg(
+        F.sum("n_true").alias("n_true"), F.sum("n_pred").alias("n_pred"), F.sum("n_correct").alias("n_correct"),
+        F.sum("loss_sum").alias("loss_sum"), F.max("max_step").alias("max_step"),
+    ).withColumn("f1", (2.0 * F.col("n_correct")) / (F.col("n_true") + F.col("n_pred")))
+    out = per_class.groupBy(*keys).agg(
+        F.sum("n_true").alias("n_rows"),
+        F.sum("n_correct").alias("n_correct"),
+        (F.sum(F.col("n_true") * F.col("f1")) / F.sum("n_true")).alias("f1_weighted"),
+        F.sum("loss_sum").alias("_loss_sum"),
+        F.max("max_step").alias("step"),
+    ).withColumn("accuracy", F.col("n_correct") / F.col("n_rows"))
+    if has_loss:
+        out = out.withColumn("eval_loss", F.col("_loss_sum") / F.col("n_rows"))
+    out = out.drop("_loss_sum")
+    return out if has_step else out.drop("step")
 
 
 def evaluate_scores(

@@ -1,10 +1,13 @@
 """Global row numbers without sending every row to one task.
 
-Rows are range-partitioned on the ordering keys and sorted within each
-partition; every partition then counts its rows, the counts (one per
-partition) become offsets, and each row's position is its partition's
-offset plus its index inside the partition.  The only data-sized exchange is
-the range shuffle; the offsets table has one row per partition.
+Rows are first given a bucket by a fixed, monotone function of the first
+ordering key: equal-width slices of a hash prefix for random orders, or
+range boundaries taken once from ``percentile_approx`` otherwise.  The bucket
+counts (one row per bucket) come from a partial aggregate and become
+offsets on the driver; one shuffle on the bucket then sorts each bucket and
+numbers its rows.  A row's position is its bucket's offset plus its number
+inside the bucket.  Because the bucket is a pure function of the key, counts
+and rows always agree, even when a task is retried or recomputed.
 """
 
 from __future__ import annotations
@@ -13,39 +16,74 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+# Hex digits of a hash key used to place a row in a bucket.
+_HEX_DIGITS = 8
 
 
 def _cols(order: Sequence[Column | str]) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in order]
 
 
+def _numeric_proxy(key: Column, dtype: T.DataType) -> Column:
+    """A double that never decreases as the key increases (equal keys map to
+    equal values): the number itself, the first 6 bytes of a string, or the
+    proxy of a struct's first field."""
+    if isinstance(dtype, T.StructType):
+        first = dtype.fields[0]
+        return _numeric_proxy(key.getField(first.name), first.dataType)
+    if isinstance(dtype, (T.StringType, T.BinaryType)):
+        head = F.hex(F.substring(key.cast("binary"), 1, 6))
+        return F.conv(F.rpad(head, 12, "0"), 16, 10).cast("double")
+    if isinstance(dtype, (T.DateType, T.TimestampType, T.TimestampNTZType)):
+        return F.unix_micros(key.cast("timestamp")).cast("double")
+    return key.cast("double")
+
+
+def _buckets(n_buckets: int, hashed: bool, keyed: DataFrame, first: str) -> Column:
+    if hashed:
+        head = F.conv(F.substring(F.col(first), 1, _HEX_DIGITS), 16, 10).cast("double")
+        return F.floor(head * n_buckets / float(16 ** _HEX_DIGITS)).cast("int")
+    proxy = _numeric_proxy(F.col(first), keyed.schema[first].dataType)
+    probs = [i / n_buckets for i in range(1, n_buckets)]
+    row = keyed.select(F.percentile_approx(proxy, probs, 10_000).alias("b")).first()
+    bounds = sorted(set(v for v in (row["b"] or []) if v is not None))
+    if not bounds:
+        return F.lit(0)
+    # Number of boundaries at or below the key: monotone in the key.
+    return F.size(F.filter(F.array(*[F.lit(float(b)) for b in bounds]), lambda b: b <= proxy)).cast("int")
+
+
 def global_positions(
     df: DataFrame,
     order: Sequence[Column | str],
     out: str = "position",
     partitions: int | None = None,
+    hashed: bool = False,
 ) -> DataFrame:
-    """Add ``out``: 0-based position of each row in ``order`` (keys must be unique)."""
+    """Add ``out``: 0-based position of each row in ``order`` (keys unique).
+
+    ``hashed`` says the first key is a uniform lower-case hex hash, so
+    buckets are slices of its prefix and no sampling job is needed.
+    """
     cols = _cols(order)
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    keyed = df.select("*", *[c.alias(f"_k{i}") for i, c in enumerate(cols)])
     keys = [f"_k{i}" for i in range(len(cols))]
-    ranged = keyed.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
-    tagged = ranged.withColumn("_part", F.spark_partition_id()).withColumn(
-        "_idx", F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("bigint"), 33)
-    )
-    counts = tagged.groupBy("_part").agg(F.count("*").alias("_n"))
-    offsets = counts.select(
-        "_part",
-        F.coalesce(
-            F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)),
-            F.lit(0),
-        ).alias("_offset"),
-    )
-    placed = tagged.join(F.broadcast(offsets), "_part")
-    return placed.withColumn(out, (F.col("_offset") + F.col("_idx")).cast("bigint")).drop(
-        "_part", "_idx", "_offset", *keys
-    )
+    keyed = df.select("*", *[c.alias(k) for c, k in zip(cols, keys)])
+    keyed = keyed.withColumn("_bucket", _buckets(n, hashed, keyed, keys[0]))
+    counts = keyed.groupBy("_bucket").count().collect()
+    offsets, running = {}, 0
+    for r in sorted(counts, key=lambda r: r["_bucket"]):
+        offsets[r["_bucket"]] = running
+        running += r["count"]
+    offset_map = F.create_map(*[x for b, o in offsets.items() for x in (F.lit(b), F.lit(o).cast("bigint"))]) \
+        if offsets else F.create_map().cast("map<int,bigint>")
+    w = Window.partitionBy("_bucket").orderBy(*keys)
+    numbered = keyed.repartition(n, "_bucket").withColumn("_rn", F.row_number().over(w))
+    return numbered.withColumn(
+        out, (F.coalesce(F.element_at(offset_map, F.col("_bucket")), F.lit(0)) + F.col("_rn") - 1).cast("bigint")
+    ).drop("_bucket", "_rn", *keys)
 
 
 def seeded_key(seed: int, key: Column | str, salt: str = "") -> Column:
@@ -60,7 +98,7 @@ def seeded_key(seed: int, key: Column | str, salt: str = "") -> Column:
 
 def shuffle_positions(df: DataFrame, key: str, seed: int = 42, out: str = "position") -> DataFrame:
     """A seeded random permutation of the rows, numbered 0..n-1."""
-    return global_positions(df, [seeded_key(seed, key, "shuffle"), F.col(key)], out)
+    return global_positions(df, [seeded_key(seed, key, "shuffle"), F.col(key)], out, hashed=True)
 
 
 def assign_batches(

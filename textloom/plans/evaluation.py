@@ -78,14 +78,12 @@ def eval_weighted_f1(spark: SparkSession, root: str) -> DataFrame:
 
 def eval_metrics(spark: SparkSession, root: str) -> DataFrame:
     """Accuracy and weighted F1 per run and epoch."""
-    return M.evaluation(_cells(spark, root), GROUP).select(*GROUP, "accuracy", "f1_weighted")
+    return M.evaluation(_cells(spark, root).drop("max_step"), GROUP).select(*GROUP, "accuracy", "f1_weighted")
 
 
 def history(spark: SparkSession, root: str) -> DataFrame:
     """Per run and epoch: n_rows, accuracy, f1_weighted, eval_loss, last step, is_best."""
-    cells = _cells(spark, root)
-    steps = cells.groupBy(*GROUP).agg(F.max("max_step").alias("step"))
-    metrics = M.evaluation(cells, GROUP).join(steps, GROUP)
+    metrics = M.evaluation(_cells(spark, root), GROUP)
     return M.mark_best(metrics, ["run_id"]).select(
         *GROUP, "n_rows", "accuracy", "f1_weighted", "eval_loss", "step", "is_best"
     )
