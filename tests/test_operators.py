@@ -103,3 +103,37 @@ def test_label_distribution_ranks_ties_by_code_point(spark):
     df = spark.createDataFrame([("b",), ("a",), ("B",), ("b",), (None,), ("",)], "label string")
     got = [(r["label"], r["n_rows"], r["rank"]) for r in L.label_distribution(df).orderBy("rank").collect()]
     assert got == [("b", 2, 1), ("B", 1, 2), ("a", 1, 3)]
+
+
+def test_metric_functions_by_group(spark):
+    df = spark.createDataFrame(
+        [("a", 0, 0, [2.0, 1.0]), ("a", 1, 0, [2.0, 1.0]), ("b", 1, 1, [1000.0, 1000.0])],
+        "g string, label_id int, pred_id int, logits array<double>",
+    )
+    acc = {r["g"]: r["accuracy"] for r in M.accuracy(df, by=["g"]).collect()}
+    assert acc == {"a": 0.5, "b": 1.0}
+    assert M.accuracy(df).first()["accuracy"] == pytest.approx(2 / 3)
+    f1 = {r["g"]: r["f1_weighted"] for r in M.weighted_f1_score(df, by=["g"]).collect()}
+    assert f1["b"] == 1.0 and f1["a"] == pytest.approx(1 / 3)
+    ce = {r["g"]: r["eval_loss"] for r in M.cross_entropy(df, by=["g"]).collect()}
+    assert ce["b"] == pytest.approx(0.6931471805599453)
+
+
+def test_best_epoch_either_direction(spark):
+    hist = spark.createDataFrame([(1, 0.9, 0.5), (2, 0.4, 0.6), (3, 0.4, 0.9)], "epoch int, eval_loss double, f1 double")
+    assert M.best_epoch(hist).first()["epoch"] == 2
+    assert M.best_epoch(hist, "f1", greater_is_better=True).first()["epoch"] == 3
+
+
+def test_load_csv_binds_by_name_and_numbers_records(spark, tmp_path):
+    from textloom.sources.csv_content import load_csv
+
+    # Files made up for the test.
+    (tmp_path / "a.csv").write_text('label,text\nx,"one, two"\nNA,three\n', encoding="utf-8")
+    (tmp_path / "b.csv").write_text("text,label\nfour,y\n", encoding="utf-8")
+    rows = sorted((r["row_pos"], r["text"], r["label"]) for r in load_csv(spark, str(tmp_path)).collect())
+    assert rows == [(0, "one, two", "x"), (1, "three", None), (2, "four", "y")]
+    kept = load_csv(spark, str(tmp_path), na_values=())
+    assert sorted(r["label"] for r in kept.collect() if r["text"] == "three") == ["NA"]
+    with pytest.raises(FileNotFoundError):
+        load_csv(spark, str(tmp_path / "absent"))

@@ -260,7 +260,8 @@ class TextClassifier:
             raise ValueError(f"training needs at least two classes, the train rows have {len(vocab)}")
         net = self.network(len(vocab))
 
-        enc_train = self.encode(train, vocab, text_col, label_col, key_col, "error")
+        # Every train label is in the vocabulary built from the same rows.
+        enc_train = self.encode(train, vocab, text_col, label_col, key_col, "null")
         # Spread the encoded rows over at least every core once; every step reuses them.
         width = max(enc_train.rdd.getNumPartitions(), spark.sparkContext.defaultParallelism)
         enc_train = enc_train.repartition(width, "key").persist(StorageLevel.MEMORY_AND_DISK)

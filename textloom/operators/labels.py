@@ -156,3 +156,13 @@ def first_rows(df: DataFrame, n: int, order_col: str = "row_pos", position: str
 
 def class_name_col(label_col: str = "label") -> Column:
     return as_text(label_col)
+
+
+def split_summary(df: DataFrame, split_col: str = "split", label_col: str = "label",
+                  text_col: str = "text") -> DataFrame:
+    """Per split: rows, distinct class names ('nan' included) and missing texts."""
+    return df.groupBy(split_col).agg(
+        F.count("*").alias("n_rows"),
+        F.count_distinct(as_text(label_col)).alias("n_classes"),
+        F.sum(is_missing(text_col, MISSING_TOKENS).cast("bigint")).alias("n_missing_text"),
+    )

@@ -167,3 +167,43 @@ def mark_best(
         F.asc(loss), F.asc(order)
     )
     return history.withColumn(out, F.row_number().over(w) == 1)
+
+
+def _grouped(df: DataFrame, by: Sequence[str]) -> tuple[DataFrame, list[str]]:
+    if by:
+        return df, list(by)
+    return df.withColumn("_all", F.lit(0)), ["_all"]
+
+
+def accuracy(df: DataFrame, label_col: str = "label_id", pred_col: str = "pred_id", by: Sequence[str] = ()) -> DataFrame:
+    """Share of rows whose prediction equals the label, per ``by`` group."""
+    frame, keys = _grouped(df, by)
+    out = cell_summary(confusion_cells(frame, keys, label_col, pred_col), keys)
+    return out.select(*by, "n_rows", "accuracy")
+
+
+def weighted_f1_score(df: DataFrame, label_col: str = "label_id", pred_col: str = "pred_id",
+                      by: Sequence[str] = ()) -> DataFrame:
+    """Per-class F1 averaged with true-class counts as weights, per ``by`` group."""
+    frame, keys = _grouped(df, by)
+    out = evaluation(confusion_cells(frame, keys, label_col, pred_col), keys)
+    return out.select(*by, "f1_weighted")
+
+
+def cross_entropy(df: DataFrame, logits_col: str = "logits", label_col: str = "label_id",
+                  by: Sequence[str] = ()) -> DataFrame:
+    """Mean softmax cross-entropy per ``by`` group (NaN with non-finite scores)."""
+    frame, keys = _grouped(df, by)
+    out = frame.groupBy(*keys).agg(F.avg(row_cross_entropy(logits_col, label_col)).alias("eval_loss"))
+    return out.select(*by, "eval_loss")
+
+
+def best_epoch(history: DataFrame, metric: str = "eval_loss", greater_is_better: bool = False,
+               by: Sequence[str] = (), order: str = "epoch") -> DataFrame:
+    """The history row to keep per ``by`` group: the best ``metric`` (NaN
+    last), earliest ``order`` on ties."""
+    score = F.col(metric)
+    key = F.when(F.isnan(score), F.lit(1)).otherwise(F.lit(0))
+    ordering = [key, score.desc() if greater_is_better else score.asc(), F.col(order).asc()]
+    w = Window.partitionBy(*by).orderBy(*ordering) if by else Window.orderBy(*ordering)
+    return history.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")

@@ -166,5 +166,8 @@ def predict_from_csv(spark: SparkSession, root: str) -> DataFrame:
     model = TextClassifierModel.load(spark, model_dir)
     records = _ordered_records(parsed.rows)
     scored = model.transform(records.select("row_pos", "file_name", "record_no", "id", "text"))
-    write_submission(spark, scored, f"{base}/submission")
-    return scored.select("file_name", "record_no", "id", "label")
+    # Score once: the table of scored records feeds both the CSV and the result.
+    scored.select("row_pos", "file_name", "record_no", "id", "label").write.mode("overwrite").parquet(f"{base}/scored")
+    kept = spark.read.parquet(f"{base}/scored")
+    write_submission(spark, kept, f"{base}/submission")
+    return kept.select("file_name", "record_no", "id", "label")

@@ -35,7 +35,8 @@ def encode_train_labels(spark: SparkSession, root: str) -> DataFrame:
     """Each train row's class name and its first-seen vocabulary id."""
     vocab = _train_vocab(spark, root)
     train = inputs.train_texts(spark, root).select("row_pos", as_text("label").alias("label"))
-    return L.encode_labels(train, vocab, "label", on_unseen="error").select("row_pos", "label", "label_id")
+    # The vocabulary comes from these rows, so every name has an id.
+    return L.encode_labels(train, vocab, "label", on_unseen="null").select("row_pos", "label", "label_id")
 
 
 def encode_dev_labels(spark: SparkSession, root: str) -> DataFrame:

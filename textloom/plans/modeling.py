@@ -92,12 +92,32 @@ def write_submission(spark: SparkSession, scored: DataFrame, path: str, order_co
     return read_text_csv(spark, path, ["id", "label"]).select(F.col("id").cast("bigint"), "label")
 
 
+def submit(spark: SparkSession, model_path: str, test: DataFrame, out_path: str,
+           order_col: str = "row_pos") -> DataFrame:
+    """A saved model and an unlabelled table to an ``id,label`` CSV folder.
+
+    Fails if the model folder or its label map is missing, or if the table
+    lacks ``id`` or ``text``; missing texts are scored as 'nan'; every row is
+    kept, null and repeated ids included.
+    """
+    model = TextClassifierModel.load(spark, model_path)
+    require_columns(test, "id", "text")
+    cols = ["id", "text"] + ([order_col] if order_col in test.columns else [])
+    rows = test.select(*cols)
+    if order_col not in rows.columns:
+        rows = rows.withColumn(order_col, F.monotonically_increasing_id())
+    return write_submission(spark, model.transform(rows), out_path, order_col)
+
+
+def to_submission(scored: DataFrame, id_col: str = "id", label_col: str = "label") -> DataFrame:
+    """Exactly ``id, label``: one row per scored row, repeated ids kept."""
+    return scored.select(F.col(id_col).alias("id"), F.col(label_col).alias("label"))
+
+
 def predict_submission(spark: SparkSession, root: str) -> DataFrame:
     """Score the test rows with the saved model and write the id,label CSV."""
-    model = TextClassifierModel.load(spark, trained_model_dir(spark, root))
-    test = require_columns(inputs.test_texts(spark, root), "id", "text")
-    scored = model.transform(test.select("row_pos", "id", "text"))
-    return write_submission(spark, scored, job_dir(spark, "predict_submission", root) + "/submission")
+    out = job_dir(spark, "predict_submission", root) + "/submission"
+    return submit(spark, trained_model_dir(spark, root), inputs.test_texts(spark, root), out)
 
 
 def train_and_submit(spark: SparkSession, root: str) -> DataFrame:
@@ -182,7 +202,7 @@ def adapter_gradient_step(spark: SparkSession, root: str) -> DataFrame:
     est = classifier("adapter")
     vocab = Vocabulary.collect(label_vocabulary(train))
     net = est.network(len(vocab))
-    rows = est.encode(train, vocab, "text", "label", "row_pos", "error")
+    rows = est.encode(train, vocab, "text", "label", "row_pos", "null")
     params = net.init_params(est.seed)
     bc = spark.sparkContext.broadcast(params)
     grads, loss, count = gradient_sums(rows, net.config(), bc, salt=est.seed)

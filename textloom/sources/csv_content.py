@@ -242,3 +242,30 @@ def read_text_csv(spark: SparkSession, path: str, columns: Sequence[str] | None
             raise ValueError(f"CSV at {path} lacks column(s): {', '.join(missing)}")
         df = df.select(*columns)
     return df
+
+
+def load_csv(
+    spark: SparkSession,
+    path: str,
+    required: Sequence[str] = LABELLED_COLUMNS,
+    optional: Sequence[str] = (),
+    na_values: Sequence[str] = MISSING_TOKENS,
+    strict: bool = True,
+) -> DataFrame:
+    """Read every headed CSV file under ``path`` into one row per record.
+
+    Columns bind by each file's header; fields equal to a missing token are
+    null (with ``na_values=()`` only the empty field is); ``row_pos`` gives
+    file order (file name, then record number).  A missing path is an error;
+    with ``strict`` so is a file lacking a required column.
+    """
+    from textloom.operators.ordering import global_positions
+    from textloom.session import path_exists
+
+    if not path_exists(spark, path):
+        raise FileNotFoundError(f"no CSV file or folder at {path}")
+    na = list(na_values) if na_values else [""]
+    parsed = parse_csv_files(read_csv_folder(spark, path), required, optional, (), na_values=na)
+    if strict:
+        require_no_rejects(parsed)
+    return global_positions(parsed.rows, ["file_name", "record_no"], "row_pos")
