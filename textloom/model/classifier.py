@@ -29,20 +29,19 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from textloom.functions.scores import argmax
+from textloom.functions.scores import argmax, row_cross_entropy
 from textloom.functions.tokens import MAX_LENGTH
 from textloom.model import store
 from textloom.model.distributed import gradient_sums, score_rows, ship_package
 from textloom.model.features import model_ids
 from textloom.model.networks import NETWORKS, network_from_config
 from textloom.operators.labels import Vocabulary, decode_labels, encode_labels, label_vocabulary
-from textloom.operators.metrics import evaluate_scores
 from textloom.session import path_exists
 from textloom.sources.checks import require_columns
 
 log = logging.getLogger(__name__)
 
-FORMAT_VERSION = 1
+FORMAT_VERSION = 2
 TOKENIZER = "words-md5"
 
 
@@ -134,6 +133,8 @@ class TextClassifierModel:
         if not store.is_complete(spark, f"{path}/labels"):
             raise ValueError(f"the model at {path} has no saved label map")
         meta = store.read_json(spark, f"{path}/metadata")
+        if meta.get("format_version") != FORMAT_VERSION:
+            raise ValueError(f"the model at {path} has format {meta.get('format_version')}, expected {FORMAT_VERSION}")
         vocab = Vocabulary.collect(spark.read.parquet(f"{path}/labels"))
         if len(vocab) != meta["n_classes"]:
             raise ValueError(f"label map of {path} names {len(vocab)} classes, the head has {meta['n_classes']}")
@@ -215,17 +216,31 @@ class TextClassifier:
 
     # -- evaluation --------------------------------------------------------
     def _evaluate(self, spark: SparkSession, net, params: dict, dev: DataFrame | None) -> dict:
+        """Dev loss, accuracy and weighted F1: per-class sums in Spark (at most
+        K rows reach the driver), the final arithmetic on the driver."""
+        empty = {"eval_loss": float("nan"), "accuracy": float("nan"), "f1_weighted": float("nan"), "n_rows": 0}
         if dev is None:
-            return {"eval_loss": float("nan"), "accuracy": float("nan"), "f1_weighted": float("nan"), "n_rows": 0}
+            return empty
         bc = spark.sparkContext.broadcast(params)
         scored = score_rows(dev.select("key", "label_id", F.col("ids").alias("_ids")), net.config(), bc, "_ids")
-        metrics = evaluate_scores(scored.withColumn("_g", F.lit(0)), ["_g"]).collect()
+        rows = scored.select("label_id", argmax("logits").alias("pred_id"),
+                             row_cross_entropy("logits", "label_id").alias("loss"))
+        sides = rows.select(F.explode(F.array(
+            F.struct(F.col("label_id").alias("c"), F.lit(1).alias("t"), F.lit(0).alias("p"),
+                     (F.col("label_id") == F.col("pred_id")).cast("int").alias("ok"), F.col("loss").alias("loss")),
+            F.struct(F.col("pred_id").alias("c"), F.lit(0).alias("t"), F.lit(1).alias("p"), F.lit(0).alias("ok"),
+                     F.lit(0.0).alias("loss")),
+        )).alias("s")).select("s.*")
+        per_class = sides.groupBy("c").agg(F.sum("t").alias("t"), F.sum("p").alias("p"), F.sum("ok").alias("ok"),
+                                           F.sum("loss").alias("loss")).collect()
         bc.unpersist()
-        if not metrics:
-            return {"eval_loss": float("nan"), "accuracy": float("nan"), "f1_weighted": float("nan"), "n_rows": 0}
-        m = metrics[0]
-        return {"eval_loss": float(m["eval_loss"]), "accuracy": float(m["accuracy"]),
-                "f1_weighted": float(m["f1_weighted"]), "n_rows": int(m["n_rows"])}
+        n = sum(r["t"] for r in per_class)
+        if n == 0:
+            return empty
+        correct = sum(r["ok"] for r in per_class)
+        f1 = sum(r["t"] * (2.0 * r["ok"] / (r["t"] + r["p"])) for r in per_class if r["t"]) / n
+        loss = sum(r["loss"] for r in per_class) / n
+        return {"eval_loss": float(loss), "accuracy": correct / n, "f1_weighted": float(f1), "n_rows": int(n)}
 
     # -- checkpoints -------------------------------------------------------
     @staticmethod

@@ -25,8 +25,12 @@ from pyspark.sql import types as T
 from textloom.model.features import bag_of_ids
 from textloom.model.networks import network_from_config
 
-GRADIENT_SCHEMA = "tensor string, row int, values array<double>"
+# Partial gradient sums travel as binary blocks: the touched row indexes of
+# one block of a tensor (int32) and their values (float64, row-major).  Raw
+# bytes move through the shuffle without per-element conversion.
+GRADIENT_SCHEMA = "tensor string, block int, n_cols int, rows binary, data binary"
 LOSS_TENSOR = "__loss__"
+BLOCK_ROWS = 1024
 
 _SHIPPED: set[int] = set()
 
@@ -56,14 +60,44 @@ def _list_array(flat: np.ndarray, width: int, n: int) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets, pa.array(flat.reshape(-1), type=pa.float64()))
 
 
-def _rows_batch(tensor: str, rows: np.ndarray, block: np.ndarray) -> pa.RecordBatch:
-    n, width = block.shape
+def _block_batch(tensor: str, rows: np.ndarray, values: np.ndarray) -> pa.RecordBatch | None:
+    """One record per block of ``BLOCK_ROWS`` tensor rows that ``rows`` touch."""
+    if not len(rows):
+        return None
+    blocks = rows // BLOCK_ROWS
+    cuts = np.flatnonzero(np.r_[True, blocks[1:] != blocks[:-1], True])
+    names, ids, widths, row_blobs, data_blobs = [], [], [], [], []
+    for a, b in zip(cuts[:-1], cuts[1:]):
+        names.append(tensor)
+        ids.append(int(blocks[a]))
+        widths.append(int(values.shape[1]))
+        row_blobs.append(rows[a:b].astype("<i4").tobytes())
+        data_blobs.append(np.ascontiguousarray(values[a:b], dtype="<f8").tobytes())
     return pa.RecordBatch.from_arrays(
-        [pa.array([tensor] * n, type=pa.string()), pa.array(rows.astype(np.int32)), _list_array(block, width, n)],
-        names=["tensor", "row", "values"],
+        [pa.array(names, pa.string()), pa.array(ids, pa.int32()), pa.array(widths, pa.int32()),
+         pa.array(row_blobs, pa.binary()), pa.array(data_blobs, pa.binary())],
+        names=["tensor", "block", "n_cols", "rows", "data"],
     )
 
 
+def _decode(table_or_batch) -> dict[str, tuple[np.ndarray, np.ndarray]]:
+    """Concatenate the rows and values of every tensor in gradient records."""
+    cols = {name: table_or_batch.column(name).to_pylist() for name in ("tensor", "n_cols", "rows", "data")}
+    parts: dict[str, list] = {}
+    for name, width, rows, data in zip(cols["tensor"], cols["n_cols"], cols["rows"], cols["data"]):
+        idx = np.frombuffer(rows, dtype="<i4").astype(np.int64)
+        parts.setdefault(name, []).append((idx, np.frombuffer(data, dtype="<f8").reshape(len(idx), width)))
+    return {name: (np.concatenate([p[0] for p in ps]), np.concatenate([p[1] for p in ps]))
+            for name, ps in parts.items()}
+
+
+def _sum_by_row(rows: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    order = np.argsort(rows, kind="stable")
+    srows = rows[order]
+    first = np.flatnonzero(np.r_[True, srows[1:] != srows[:-1]])
+    return srows[first], np.add.reduceat(values[order], first, axis=0)
+
+
 def gradient_sums(
     rows: DataFrame,
     network_config: dict,
@@ -105,59 +139,32 @@ def gradient_sums(
                 idx = np.unique(np.concatenate(touched[name]))
             else:
                 idx = np.arange(value.shape[0])
-            for lo in range(0, len(idx), 4096):
-                part_idx = idx[lo:lo + 4096]
-                yield _rows_batch(name, part_idx, value[part_idx])
-        yield _rows_batch(LOSS_TENSOR, np.zeros(1, np.int64), np.array([[loss, float(count)]]))
+            batch = _block_batch(name, idx, value[idx])
+            if batch is not None:
+                yield batch
+        yield _block_batch(LOSS_TENSOR, np.zeros(1, np.int64), np.array([[loss, float(count)]]))
 
     partial = rows.select(ids_col, label_col, key_col).mapInArrow(task, GRADIENT_SCHEMA)
     n_reduce = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    summed = partial.repartition(n_reduce, "tensor", "row").mapInArrow(_sum_rows_task, GRADIENT_SCHEMA)
-    return _unpack(summed.toArrow())
+    summed = partial.repartition(n_reduce, "tensor", "block").mapInArrow(_sum_blocks_task, GRADIENT_SCHEMA)
+    grads = _decode(summed.toArrow())
+    loss, count = 0.0, 0
+    if LOSS_TENSOR in grads:
+        totals = grads.pop(LOSS_TENSOR)[1].sum(axis=0)
+        loss, count = float(totals[0]), int(round(totals[1]))
+    return grads, loss, count
 
 
-def _tensor_blocks(table: pa.Table):
-    """Yield (tensor, row indexes, 2-D block) for each tensor of a gradient table."""
-    if table.num_rows == 0:
-        return
-    names = np.asarray(table.column("tensor").to_pylist(), dtype=object)
-    rows = table.column("row").to_numpy()
-    values = table.column("values")
-    values = values.combine_chunks() if isinstance(values, pa.ChunkedArray) else values
-    flat = values.flatten().to_numpy(zero_copy_only=False)
-    lengths = pc.list_value_length(values).to_numpy(zero_copy_only=False).astype(np.int64)
-    starts = np.concatenate([[0], np.cumsum(lengths)[:-1]]).astype(np.int64)
-    for name in np.unique(names):
-        sel = np.flatnonzero(names == name)
-        width = int(lengths[sel[0]])
-        block = flat[starts[sel][:, None] + np.arange(width)[None, :]]
-        yield str(name), rows[sel].astype(np.int64), block
-
-
-def _sum_rows_task(batches):
-    """Add up the partial sums that share (tensor, row): the reduce side."""
+def _sum_blocks_task(batches):
+    """Reduce side: add up the partial sums of the same tensor rows."""
     tables = [pa.Table.from_batches([rb]) for rb in batches if rb.num_rows]
     if not tables:
         return
-    for name, rows, block in _tensor_blocks(pa.concat_tables(tables)):
-        order = np.argsort(rows, kind="stable")
-        srows = rows[order]
-        first = np.flatnonzero(np.r_[True, srows[1:] != srows[:-1]])
-        sums = np.add.reduceat(block[order], first, axis=0)
-        keys = srows[first]
-        for lo in range(0, len(keys), 4096):
-            yield _rows_batch(name, keys[lo:lo + 4096], sums[lo:lo + 4096])
-
-
-def _unpack(table: pa.Table) -> tuple[dict[str, tuple[np.ndarray, np.ndarray]], float, int]:
-    grads: dict[str, tuple[np.ndarray, np.ndarray]] = {}
-    loss, count = 0.0, 0
-    for name, rows, block in _tensor_blocks(table):
-        if name == LOSS_TENSOR:
-            loss, count = float(block[:, 0].sum()), int(round(block[:, 1].sum()))
-        else:
-            grads[name] = (rows, block)
-    return grads, loss, count
+    for name, (rows, values) in _decode(pa.concat_tables(tables)).items():
+        keys, sums = _sum_by_row(rows, values)
+        batch = _block_batch(name, keys, sums)
+        if batch is not None:
+            yield batch
 
 
 def score_rows(

@@ -15,41 +15,47 @@ from pyspark.sql import SparkSession
 from textloom.session import path_exists
 
 
+# Rows of a tensor stored per Parquet row, as little-endian float64 bytes.
+BLOCK_ROWS = 1024
+
+
 def write_tensors(spark: SparkSession, tensors: dict[str, np.ndarray], path: str) -> None:
-    """Store 2-D arrays as rows ``tensor, row, values array<double>``."""
-    names, rows, offsets, flats = [], [], [0], []
+    """Store 2-D float64 arrays as rows ``tensor, first_row, n_rows, n_cols,
+    data`` (raw little-endian bytes of up to ``BLOCK_ROWS`` rows): lossless
+    and cheap to encode."""
+    names, firsts, heights, widths, blobs = [], [], [], [], []
     for name, value in tensors.items():
-        value = np.asarray(value, dtype=np.float64)
+        value = np.ascontiguousarray(np.asarray(value, dtype="<f8"))
         if value.ndim == 1:
             value = value[None, :]
         n, width = value.shape
-        names.extend([name] * n)
-        rows.append(np.arange(n, dtype=np.int32))
-        flats.append(value.reshape(-1))
-        start = offsets[-1]
-        offsets.extend((start + width * np.arange(1, n + 1)).tolist())
+        for lo in range(0, max(n, 1), BLOCK_ROWS):
+            block = value[lo:lo + BLOCK_ROWS]
+            names.append(name)
+            firsts.append(lo)
+            heights.append(block.shape[0])
+            widths.append(width)
+            blobs.append(block.tobytes())
     table = pa.table({
         "tensor": pa.array(names, type=pa.string()),
-        "row": pa.array(np.concatenate(rows) if rows else np.zeros(0, np.int32)),
-        "values": pa.ListArray.from_arrays(
-            pa.array(np.asarray(offsets, dtype=np.int64).astype(np.int32)),
-            pa.array(np.concatenate(flats) if flats else np.zeros(0), type=pa.float64()),
-        ),
+        "first_row": pa.array(firsts, type=pa.int32()),
+        "n_rows": pa.array(heights, type=pa.int32()),
+        "n_cols": pa.array(widths, type=pa.int32()),
+        "data": pa.array(blobs, type=pa.binary()),
     })
     spark.createDataFrame(table).write.mode("overwrite").parquet(path)
 
 
 def read_tensors(spark: SparkSession, path: str) -> dict[str, np.ndarray]:
     table = spark.read.parquet(path).toArrow()
-    names = np.asarray(table.column("tensor").to_pylist())
-    rows = table.column("row").to_numpy()
-    values = table.column("values").combine_chunks()
-    out: dict[str, np.ndarray] = {}
-    for name in np.unique(names):
-        pos = np.flatnonzero(names == name)
-        order = pos[np.argsort(rows[pos])]
-        out[str(name)] = np.stack([values[int(i)].values.to_numpy(zero_copy_only=False) for i in order])
-    return out
+    parts: dict[str, list] = {}
+    for name, first, n, width, data in zip(
+        table.column("tensor").to_pylist(), table.column("first_row").to_pylist(),
+        table.column("n_rows").to_pylist(), table.column("n_cols").to_pylist(), table.column("data").to_pylist(),
+    ):
+        parts.setdefault(name, []).append((first, np.frombuffer(data, dtype="<f8").reshape(n, width)))
+    return {name: np.concatenate([b for _, b in sorted(blocks, key=lambda x: x[0])]).astype(np.float64)
+            for name, blocks in parts.items()}
 
 
 def write_json(spark: SparkSession, obj: dict, path: str) -> None:

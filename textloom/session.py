@@ -40,9 +40,15 @@ def stable_name(*parts: object) -> str:
     return hashlib.sha1(text.encode("utf-8")).hexdigest()[:16]
 
 
+# Bumped whenever the layout of saved models, checkpoints or job outputs
+# changes, so that a job never resumes from files of another layout.
+STORAGE_VERSION = 2
+
+
 def job_dir(spark: SparkSession, job: str, *inputs: object) -> str:
-    """Folder of one job over given inputs, stable across calls."""
-    return f"{work_dir(spark)}/{job}/{stable_name(job, *inputs)}"
+    """Folder of one job over given inputs, stable across calls of the same
+    storage layout."""
+    return f"{work_dir(spark)}/{job}/{stable_name(job, STORAGE_VERSION, *inputs)}"
 
 
 def is_local_path(path: str) -> bool:
