@@ -154,7 +154,7 @@ class _Adam:
 class TextClassifier:
     """Estimator of a :class:`TextClassifierModel` from labelled text rows."""
 
-    def __init__(self, kind: str = "head", epochs: int = 3, steps_per_epoch: int = 8,
+    def __init__(self, kind: str = "head", epochs: int = 3, steps_per_epoch: int | None = None,
                  learning_rate: float | None = None, weight_decay: float = 0.01, seed: int = 42,
                  feature_dim: int = 1 << 15, hidden: int = 128, rank: int = 16, alpha: float = 32.0,
                  dropout: float = 0.1, max_grad_norm: float = 1.0, max_length: int = MAX_LENGTH):
@@ -162,8 +162,10 @@ class TextClassifier:
             raise ValueError(f"kind must be one of {sorted(NETWORKS)}")
         self.kind = kind
         self.epochs = epochs
-        self.steps_per_epoch = steps_per_epoch
-        self.learning_rate = learning_rate if learning_rate is not None else (0.2 if kind == "head" else 0.02)
+        # Defaults per network: the head converges in few large steps, the
+        # adapter's low-rank path needs more, smaller ones.
+        self.steps_per_epoch = steps_per_epoch or (4 if kind == "head" else 8)
+        self.learning_rate = learning_rate if learning_rate is not None else (0.3 if kind == "head" else 0.1)
         self.weight_decay = weight_decay
         self.seed = seed
         self.feature_dim = feature_dim
