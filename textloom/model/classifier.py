@@ -102,11 +102,12 @@ class TextClassifierModel:
         with_ids = df.withColumn("_ids", model_ids(text_col, self.max_length))
         return score_rows(with_ids, self.network_config, bc, "_ids", out)
 
-    def transform(self, df: DataFrame, text_col: str = "text") -> DataFrame:
+    def transform(self, df: DataFrame, text_col: str = "text", out: str = "label") -> DataFrame:
         """Add ``logits``, ``label_id`` (largest score, lowest id on ties) and
-        ``label`` (class name, or the id as a string without one)."""
+        ``out`` (class name, or the id as a string without one); an existing
+        ``out`` column is replaced."""
         scored = self.scores(df, text_col).withColumn("label_id", argmax("logits"))
-        return decode_labels(scored.drop("label"), self.vocabulary, "label_id", "label")
+        return decode_labels(scored.drop(out), self.vocabulary, "label_id", out)
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the model folder: weights, label map, then metadata last."""
