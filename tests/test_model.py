@@ -110,3 +110,26 @@ def test_loading_needs_folder_and_label_map(spark):
     os.remove(os.path.join(path, "labels", "_SUCCESS"))
     with pytest.raises(ValueError, match="label map"):
         TextClassifierModel.load(spark, path)
+
+
+def test_user_encoder_ignores_padding(spark):
+    from textloom.functions.tokens import attention_mask, pad_ids
+    from textloom.model.features import featurize_with_encoder
+
+    def make_encoder():
+        # A made-up encoder: mean of fixed random embeddings over unmasked positions.
+        table = np.random.default_rng(0).normal(size=(16, 4)).astype(np.float32)
+
+        def predict(ids, mask):
+            mask = mask.astype(np.float32)
+            vec = (table[ids % 16] * mask[..., None]).sum(axis=1) / np.maximum(mask.sum(axis=1, keepdims=True), 1)
+            return vec
+
+        return predict
+
+    df = spark.createDataFrame([(1, [0, 5, 7, 2]), (2, [0, 5, 7, 2])], "k int, seq array<int>")
+    short = df.where("k = 1").select("k", pad_ids("seq", 4).alias("input_ids"), attention_mask("seq", 4).alias("attention_mask"))
+    long = df.where("k = 2").select("k", pad_ids("seq", 9).alias("input_ids"), attention_mask("seq", 9).alias("attention_mask"))
+    a = featurize_with_encoder(short, make_encoder, 4, length=4).first()["features"]
+    b = featurize_with_encoder(long, make_encoder, 4, length=9).first()["features"]
+    assert np.allclose(a, b)

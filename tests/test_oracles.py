@@ -21,6 +21,7 @@ CASES = [
     (L.split_summary, L.SPLIT_SUMMARY_SQL),
     (L.split_label_counts, L.SPLIT_LABEL_COUNTS_SQL),
     (L.missing_value_report, L.MISSING_VALUE_REPORT_SQL),
+    (L.dev_train_overlap, L.DEV_TRAIN_OVERLAP_SQL),
     (E.argmax_predictions, E.ARGMAX_PREDICTIONS_SQL),
     (E.eval_accuracy, E.EVAL_ACCURACY_SQL),
     (E.eval_cross_entropy, E.EVAL_CROSS_ENTROPY_SQL),

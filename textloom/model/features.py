@@ -121,3 +121,21 @@ def featurize(df, text_col: str = "text", dim: int = FEATURE_DIM, max_length: in
                                              names=names + ["feature_indices", "feature_values"])
 
     return with_ids.mapInArrow(task, schema)
+
+
+def featurize_with_encoder(df, make_predict_fn, width: int, length: int = 512, ids_col: str = "input_ids",
+                           mask_col: str = "attention_mask", out: str = "features", batch_size: int = 64):
+    """Fixed-width vectors from a user's batch encoder.
+
+    ``make_predict_fn()`` runs once per Python worker and returns a function
+    from (ids, mask) int arrays of shape (batch, length) to a (batch, width)
+    array, as ``pyspark.ml.functions.predict_batch_udf`` expects; every row
+    must be padded to ``length`` (see ``pad_ids`` / ``attention_mask``).
+    """
+    from pyspark.ml.functions import predict_batch_udf
+    from pyspark.sql import functions as F
+    from pyspark.sql import types as T
+
+    encode = predict_batch_udf(make_predict_fn, return_type=T.ArrayType(T.FloatType()), batch_size=batch_size,
+                               input_tensor_shapes=[[length], [length]])
+    return df.withColumn(out, encode(F.col(ids_col), F.col(mask_col)))

@@ -191,3 +191,38 @@ SELECT table_name, column_name, token, count(*) AS n_rows FROM (
   UNION ALL SELECT 'test_texts', 'text', text FROM test_texts)
 WHERE token IS NULL OR token IN ({_NA})
 GROUP BY 1, 2, 3"""
+
+
+def dev_train_overlap(spark: SparkSession, root: str) -> DataFrame:
+    """Dev rows whose exact text also occurs in train (these flatter dev
+    scores), with the train rows holding it and whether every such train row
+    carries the dev row's class name.
+
+    Train rows are reduced to one row per distinct text (keyed by a hash of
+    the text, then compared exactly) before the join, so a text repeated
+    many times costs one row on the joined side.
+    """
+    train = inputs.train_texts(spark, root).select(
+        F.sha2(F.col("text"), 256).alias("_h"), "text", as_text("label").alias("_name")
+    ).where(F.col("text").isNotNull())
+    per_text = train.groupBy("_h", "text").agg(
+        F.count("*").alias("n_train_rows"),
+        F.min("_name").alias("_lo"),
+        F.max("_name").alias("_hi"),
+    )
+    dev = inputs.dev_texts(spark, root).select(
+        "row_pos", F.sha2(F.col("text"), 256).alias("_h"), "text", as_text("label").alias("label")
+    ).where(F.col("text").isNotNull())
+    joined = dev.join(per_text, ["_h", "text"], "inner")
+    return joined.select(
+        "row_pos", "label", "n_train_rows",
+        ((F.col("_lo") == F.col("label")) & (F.col("_hi") == F.col("label"))).alias("same_label"),
+    )
+
+
+DEV_TRAIN_OVERLAP_SQL = f"""
+WITH t AS (SELECT text, count(*) AS n_train_rows, min({_name_sql('label')}) AS lo, max({_name_sql('label')}) AS hi
+           FROM train_texts WHERE text IS NOT NULL GROUP BY text)
+SELECT d.row_pos, {_name_sql('d.label')} AS label, t.n_train_rows,
+       (t.lo = {_name_sql('d.label')} AND t.hi = {_name_sql('d.label')}) AS same_label
+FROM dev_texts d JOIN t ON d.text = t.text"""

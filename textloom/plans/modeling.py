@@ -14,7 +14,6 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from textloom.functions.scores import argmax
 from textloom.model.classifier import TextClassifier, TextClassifierModel, TrainingStopped
 from textloom.model.distributed import ship_package
 from textloom.model.features import featurize
@@ -244,5 +243,21 @@ def featurize_texts(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def predicted_ids(df: DataFrame) -> DataFrame:
-    return df.withColumn("label_id", argmax("logits"))
+def dev_class_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Per-class quality of the trained model on dev rows of known classes:
+    support, predicted rows, correct rows, precision, recall and F1."""
+    from textloom.functions.text import as_text
+    from textloom.operators.labels import encode_labels
+    from textloom.operators.metrics import class_report, confusion_cells
+
+    model = TextClassifierModel.load(spark, trained_model_dir(spark, root))
+    dev = inputs.dev_texts(spark, root).select("row_pos", "text", as_text("label").alias("gold"))
+    known = encode_labels(dev, model.vocabulary, "gold", on_unseen="drop").withColumnRenamed("label_id", "gold_id")
+    scored = model.transform(known).withColumn("_g", F.lit(0))
+    report = class_report(confusion_cells(scored, ["_g"], "gold_id", "label_id"), ["_g"])
+    names = model.vocabulary.to_df(spark).withColumnRenamed("label_id", "class_id")
+    return report.join(F.broadcast(names), "class_id", "left").select(
+        "class_id", "label", F.col("n_true").alias("support"), "n_pred", "n_correct",
+        (F.col("n_correct") / F.col("n_pred")).alias("precision"),
+        (F.col("n_correct") / F.col("n_true")).alias("recall"), "f1",
+    )
