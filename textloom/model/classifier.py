@@ -5,9 +5,12 @@ Training follows the usual fine-tuning recipe on Spark:
 * class ids come from the first-seen train vocabulary (at least two classes);
 * train rows are encoded once (class id + token ids) and persisted for every
   epoch; dev rows whose class the vocabulary lacks are left out and reported;
-* each epoch is ``steps_per_epoch`` mini-batches; a row's mini-batch is a
-  hash of (seed, epoch, row key), never of its partition, so retries and
-  cluster sizes give the same model up to float summation order;
+* train rows are spread over fixed hash buckets of their key and written
+  once, partitioned by bucket, next to the checkpoints; each epoch deals a
+  seeded permutation of the buckets to its ``steps_per_epoch`` mini-batches,
+  so a step reads only its buckets and an epoch reads the rows once.  Batch
+  membership depends on (seed, epoch, row key), never on partitions, so
+  retries and cluster sizes give the same model up to float summation order;
 * every step is one Spark job (gradient sums on executors) followed by an
   AdamW update on the driver (β 0.9/0.999, ε 1e-8, linear decay to zero,
   global gradient norm clipped, no decay on biases);
@@ -158,7 +161,8 @@ class TextClassifier:
     def __init__(self, kind: str = "head", epochs: int = 3, steps_per_epoch: int | None = None,
                  learning_rate: float | None = None, weight_decay: float = 0.01, seed: int = 42,
                  feature_dim: int = 1 << 15, hidden: int = 128, rank: int = 16, alpha: float = 32.0,
-                 dropout: float = 0.1, max_grad_norm: float = 1.0, max_length: int = MAX_LENGTH):
+                 dropout: float = 0.1, max_grad_norm: float = 1.0, max_length: int = MAX_LENGTH,
+                 buckets: int = 64):
         if kind not in NETWORKS:
             raise ValueError(f"kind must be one of {sorted(NETWORKS)}")
         self.kind = kind
@@ -176,6 +180,8 @@ class TextClassifier:
         self.dropout = dropout
         self.max_grad_norm = max_grad_norm
         self.max_length = max_length
+        # Fixed hash buckets of train rows; every mini-batch is a union of them.
+        self.buckets = max(buckets, self.steps_per_epoch)
 
     def network(self, n_classes: int):
         return NETWORKS[self.kind](n_classes, dim=self.feature_dim, hidden=self.hidden, rank=self.rank,
@@ -189,6 +195,12 @@ class TextClassifier:
         enc = encode_labels(rows, vocab, "_label", on_unseen=on_unseen)
         return enc.select("key", "label_id", "ids")
 
+    def _epoch_buckets(self, epoch: int) -> list[list[int]]:
+        """The row buckets of each step of an epoch: a permutation of all
+        buckets drawn from (seed, epoch), dealt round-robin to the steps."""
+        order = np.random.default_rng([self.seed, epoch]).permutation(self.buckets)
+        return [sorted(int(b) for b in order[s::self.steps_per_epoch]) for s in range(self.steps_per_epoch)]
+
     # -- optimizer -------------------------------------------------------
     def _step(self, net, params: dict, adam: _Adam, grads: dict, count: int, total_steps: int) -> None:
         adam.t += 1
@@ -279,10 +291,26 @@ class TextClassifier:
         net = self.network(len(vocab))
 
         # Every train label is in the vocabulary built from the same rows.
-        enc_train = self.encode(train, vocab, text_col, label_col, key_col, "null")
-        # Spread the encoded rows over at least every core once; every step reuses them.
-        width = max(enc_train.rdd.getNumPartitions(), spark.sparkContext.defaultParallelism)
-        enc_train = enc_train.repartition(width, "key").persist(StorageLevel.MEMORY_AND_DISK)
+        enc_train = self.encode(train, vocab, text_col, label_col, key_col, "null").withColumn(
+            "bucket", F.pmod(F.xxhash64(F.lit(self.seed), F.col("key")), F.lit(self.buckets)).cast("int")
+        )
+        if checkpoint_dir:
+            # Written once, partitioned by bucket: each step reads only its
+            # buckets, and the table outlives lost executors and restarts.
+            enc_path = f"{checkpoint_dir}/encoded_train"
+            if not store.is_complete(spark, enc_path):
+                # Each bucket is spread over a few tasks (sub-buckets), so every
+                # task writes files for few buckets and no task holds a whole one.
+                width = max(enc_train.rdd.getNumPartitions(), spark.sparkContext.defaultParallelism, self.buckets)
+                fanout = max(1, width // self.buckets)
+                sub = F.pmod(F.xxhash64(F.col("key"), F.lit(7)), F.lit(fanout))
+                enc_train.repartition(width, "bucket", sub).write.mode("overwrite").partitionBy("bucket").parquet(
+                    enc_path)
+            enc_train = spark.read.parquet(enc_path)
+        else:
+            enc_train = enc_train.repartition(
+                max(enc_train.rdd.getNumPartitions(), spark.sparkContext.defaultParallelism), "key"
+            ).persist(StorageLevel.MEMORY_AND_DISK)
         n_train = enc_train.count()
         enc_dev = None
         n_dev = n_unseen = 0
@@ -316,11 +344,12 @@ class TextClassifier:
                 log.info("resuming after epoch %d from %s", last, base)
 
         for epoch in range(start, self.epochs + 1):
-            batch_of = F.pmod(F.xxhash64(F.lit(self.seed), F.lit(epoch), F.col("key")), F.lit(self.steps_per_epoch))
+            steps = self._epoch_buckets(epoch)
             for s in range(self.steps_per_epoch):
                 bc = spark.sparkContext.broadcast(params)
                 salt = (self.seed * 1_000_003 + epoch * 10_007 + s) & 0x7FFFFFFFFFFFFFFF
-                grads, loss, count = gradient_sums(enc_train.where(batch_of == s), net.config(), bc, salt)
+                step_rows = enc_train.where(F.col("bucket").isin(steps[s]))
+                grads, loss, count = gradient_sums(step_rows, net.config(), bc, salt)
                 bc.unpersist()
                 self._step(net, params, adam, grads, count, total_steps)
                 log.info("epoch %d step %d: train loss %.5f over %d rows", epoch, s,
