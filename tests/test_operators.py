@@ -137,3 +137,12 @@ def test_load_csv_binds_by_name_and_numbers_records(spark, tmp_path):
     assert sorted(r["label"] for r in kept.collect() if r["text"] == "three") == ["NA"]
     with pytest.raises(FileNotFoundError):
         load_csv(spark, str(tmp_path / "absent"))
+
+
+def test_driver_vocabulary_equals_distributed(spark):
+    df = spark.createDataFrame([(5, "b"), (2, "a"), (9, "b"), (7, "c"), (1, None)], "row_pos long, label string")
+    dist = {r["label"]: r["label_id"] for r in L.label_vocabulary(df).collect()}
+    local = L.Vocabulary.first_seen(df)
+    assert {name: i for i, name in enumerate(local.labels)} == dist
+    with pytest.raises(ValueError, match="more than 2"):
+        L.Vocabulary.first_seen(df, limit=2)

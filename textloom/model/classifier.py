@@ -38,7 +38,7 @@ from textloom.model import store
 from textloom.model.distributed import gradient_sums, score_rows, ship_package
 from textloom.model.features import model_ids
 from textloom.model.networks import NETWORKS, network_from_config
-from textloom.operators.labels import Vocabulary, decode_labels, encode_labels, label_vocabulary
+from textloom.operators.labels import Vocabulary, decode_labels, encode_labels
 from textloom.session import path_exists
 from textloom.sources.checks import require_columns
 
@@ -285,7 +285,7 @@ class TextClassifier:
         require_columns(train, text_col, label_col, key_col)
         if dev is not None:
             require_columns(dev, text_col, label_col, key_col)
-        vocab = Vocabulary.collect(label_vocabulary(train, label_col, key_col))
+        vocab = Vocabulary.first_seen(train, label_col, key_col)
         if len(vocab) < 2:
             raise ValueError(f"training needs at least two classes, the train rows have {len(vocab)}")
         net = self.network(len(vocab))

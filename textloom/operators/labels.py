@@ -59,6 +59,17 @@ class Vocabulary:
             raise ValueError("label ids must be 0..K-1 without gaps")
         return cls([r["label"] for r in rows])
 
+    @classmethod
+    def first_seen(cls, df: DataFrame, label_col: str = "label", order_col: str = "row_pos",
+                   limit: int = BROADCAST_CLASSES) -> Vocabulary:
+        """The first-seen vocabulary of ``df``, numbered on the driver: one
+        partial aggregate, then at most ``limit`` + 1 rows are collected."""
+        names = df.select(as_text(label_col).alias("label"), F.col(order_col).alias("_first"))
+        firsts = names.groupBy("label").agg(F.min("_first").alias("_first")).limit(limit + 1).collect()
+        if len(firsts) > limit:
+            raise ValueError(f"more than {limit} classes; the label map does not fit a head")
+        return cls([r["label"] for r in sorted(firsts, key=lambda r: (r["_first"], r["label"]))])
+
     def to_df(self, spark: SparkSession) -> DataFrame:
         return spark.createDataFrame(
             [(name, i) for i, name in enumerate(self.labels)], "label string, label_id int"

@@ -194,12 +194,12 @@ def adapter_gradient_step(spark: SparkSession, root: str) -> DataFrame:
     (dropout on, as in training) over all encoded train rows: per tensor its
     shape, norm and largest entry, with the mean loss."""
     from textloom.model.distributed import gradient_sums
-    from textloom.operators.labels import Vocabulary, label_vocabulary
+    from textloom.operators.labels import Vocabulary
 
     ship_package(spark)
     train = inputs.train_texts(spark, root)
     est = classifier("adapter")
-    vocab = Vocabulary.collect(label_vocabulary(train))
+    vocab = Vocabulary.first_seen(train)
     net = est.network(len(vocab))
     rows = est.encode(train, vocab, "text", "label", "row_pos", "null")
     params = net.init_params(est.seed)

@@ -113,7 +113,7 @@ def encode_corpus(spark: SparkSession, root: str) -> DataFrame:
     """Train and dev ready for training: class ids from the train vocabulary,
     512 token ids and masks; persisted for reuse by every epoch."""
     train = inputs.train_texts(spark, root)
-    vocab = L.Vocabulary.collect(L.label_vocabulary(train))
+    vocab = L.Vocabulary.first_seen(train)
     rows = inputs.labelled_splits(spark, root)
     encoded = L.encode_labels(rows, vocab, "label", on_unseen="null").select(
         "split", "row_pos", "label_id", _sequence().alias("_seq")
