@@ -12,8 +12,11 @@ def _plan(df) -> str:
 def test_scoring_does_not_shuffle(spark):
     root = data_root("sf0.001")
     model = TextClassifierModel.load(spark, modeling.trained_model_dir(spark, root))
-    plan = _plan(model.scores(spark.read.parquet(f"{root}/test_texts.parquet")))
-    assert "Exchange" not in plan
+    cores = spark.sparkContext.defaultParallelism
+    rows = spark.read.parquet(f"{root}/test_texts.parquet").repartition(cores)
+    plan = _plan(model.scores(rows))
+    # Only the input's own round-robin exchange: scoring adds none.
+    assert plan.count("Exchange") == 1 and "RoundRobinPartitioning" in plan
     assert "PythonMapInArrow" in plan or "MapInArrow" in plan
 
 

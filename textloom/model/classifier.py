@@ -39,7 +39,7 @@ from textloom.model.distributed import gradient_sums, score_rows, ship_package
 from textloom.model.features import model_ids
 from textloom.model.networks import NETWORKS, network_from_config
 from textloom.operators.labels import Vocabulary, decode_labels, encode_labels
-from textloom.session import path_exists
+from textloom.session import path_exists, spread
 from textloom.sources.checks import require_columns
 
 log = logging.getLogger(__name__)
@@ -102,7 +102,7 @@ class TextClassifierModel:
         spark = df.sparkSession
         ship_package(spark)
         bc = spark.sparkContext.broadcast(self.params)
-        with_ids = df.withColumn("_ids", model_ids(text_col, self.max_length))
+        with_ids = spread(df).withColumn("_ids", model_ids(text_col, self.max_length))
         return score_rows(with_ids, self.network_config, bc, "_ids", out)
 
     def transform(self, df: DataFrame, text_col: str = "text", out: str = "label") -> DataFrame:
@@ -190,8 +190,9 @@ class TextClassifier:
     def encode(self, df: DataFrame, vocab: Vocabulary, text_col: str, label_col: str, key_col: str,
                on_unseen: str) -> DataFrame:
         """Rows as (key, label_id, ids) for training and evaluation."""
-        rows = df.select(F.col(key_col).alias("key"), F.col(label_col).alias("_label"),
-                         model_ids(text_col, self.max_length).alias("ids"))
+        rows = spread(df.select(key_col, label_col, text_col)).select(
+            F.col(key_col).alias("key"), F.col(label_col).alias("_label"),
+            model_ids(text_col, self.max_length).alias("ids"))
         enc = encode_labels(rows, vocab, "_label", on_unseen=on_unseen)
         return enc.select("key", "label_id", "ids")
 
@@ -312,6 +313,7 @@ class TextClassifier:
                 max(enc_train.rdd.getNumPartitions(), spark.sparkContext.defaultParallelism), "key"
             ).persist(StorageLevel.MEMORY_AND_DISK)
         n_train = enc_train.count()
+        log.info("train rows encoded: %d", n_train)
         enc_dev = None
         n_dev = n_unseen = 0
         if dev is not None:
@@ -319,6 +321,7 @@ class TextClassifier:
                 StorageLevel.MEMORY_AND_DISK)
             counts = {r[0]: r[1] for r in enc_dev.groupBy(F.col("label_id").isNull()).count().collect()}
             n_dev, n_unseen = counts.get(False, 0), counts.get(True, 0)
+            log.info("dev rows encoded: %d scored, %d of unseen classes", n_dev, n_unseen)
             enc_dev = enc_dev.where(F.col("label_id").isNotNull())
             if n_unseen:
                 log.warning("%d dev rows have a class the train rows lack; they are not scored", n_unseen)

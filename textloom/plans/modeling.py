@@ -22,7 +22,7 @@ from textloom.model.store import is_complete
 from textloom.operators.labels import first_rows
 from textloom.operators.sampling import sample_per_class
 from textloom.plans import inputs
-from textloom.session import job_dir
+from textloom.session import job_dir, spread
 from textloom.sources.checks import require_columns
 from textloom.sources.csv_content import read_text_csv, write_text_csv
 
@@ -237,7 +237,7 @@ def parameter_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def featurize_texts(spark: SparkSession, root: str) -> DataFrame:
     """The frozen encoder's fixed-width vector of every train, dev and test text."""
-    rows = inputs.all_splits(spark, root).select("split", "row_pos", "text")
+    rows = spread(inputs.all_splits(spark, root).select("split", "row_pos", "text"))
     return featurize(rows, "text", TextClassifier().feature_dim).select(
         "split", "row_pos", "feature_indices", "feature_values"
     )

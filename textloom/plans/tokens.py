@@ -24,6 +24,7 @@ from textloom.operators.batching import pad_to_longest as pad_batch
 from textloom.operators.batching import padding_cost
 from textloom.operators.ordering import assign_batches as number_batches
 from textloom.plans import inputs
+from textloom.session import spread
 
 KEEP = MAX_LENGTH - 2  # tokens left after the start and end markers
 
@@ -35,13 +36,13 @@ def _sequence(text_col: str = "text"):
 
 def tokenize_words(spark: SparkSession, root: str) -> DataFrame:
     """Every train text split into built-in word tokens, label kept."""
-    train = inputs.train_texts(spark, root)
+    train = spread(inputs.train_texts(spark, root))
     return train.select("row_pos", "label", word_tokens(as_text("text")).alias("tokens"))
 
 
 def token_lengths(spark: SparkSession, root: str) -> DataFrame:
     """Tokens per train text and how many survive the 512-token limit."""
-    train = inputs.train_texts(spark, root)
+    train = spread(inputs.train_texts(spark, root))
     n = token_count(as_text("text")).cast("int")
     return train.select("row_pos", n.alias("n_tokens")).select(
         "row_pos",
@@ -53,19 +54,19 @@ def token_lengths(spark: SparkSession, root: str) -> DataFrame:
 
 def token_ids_hashed(spark: SparkSession, root: str) -> DataFrame:
     """Stand-in integer ids of every train token, in order, no markers."""
-    train = inputs.train_texts(spark, root)
+    train = spread(inputs.train_texts(spark, root))
     return train.select("row_pos", hashed_ids(word_tokens(as_text("text"))).alias("ids"))
 
 
 def truncate_ids(spark: SparkSession, root: str) -> DataFrame:
     """Train token ids cut to the limit and wrapped in start and end markers."""
-    train = inputs.train_texts(spark, root)
+    train = spread(inputs.train_texts(spark, root))
     return train.select("row_pos", _sequence().alias("input_ids"))
 
 
 def pad_fixed(spark: SparkSession, root: str) -> DataFrame:
     """Every train text as exactly 512 ids with markers and padding, plus mask."""
-    train = inputs.train_texts(spark, root)
+    train = spread(inputs.train_texts(spark, root))
     seq = train.select("row_pos", _sequence().alias("_seq"))
     return seq.select(
         "row_pos",
@@ -76,7 +77,7 @@ def pad_fixed(spark: SparkSession, root: str) -> DataFrame:
 
 def truncation_report(spark: SparkSession, root: str) -> DataFrame:
     """Per split: texts over the limit, tokens truncation drops, longest text."""
-    rows = inputs.all_splits(spark, root).select("split", token_count(as_text("text")).alias("n"))
+    rows = spread(inputs.all_splits(spark, root)).select("split", token_count(as_text("text")).alias("n"))
     return rows.groupBy("split").agg(
         F.count("*").alias("n_rows"),
         F.sum((F.col("n") > KEEP).cast("bigint")).alias("n_truncated"),
@@ -93,7 +94,7 @@ def assign_batches(spark: SparkSession, root: str) -> DataFrame:
 
 def pad_to_longest(spark: SparkSession, root: str) -> DataFrame:
     """Test token ids padded to the longest row of their batch of 16, with mask."""
-    test = inputs.test_texts(spark, root).select("row_pos", _sequence().alias("input_ids"))
+    test = spread(inputs.test_texts(spark, root)).select("row_pos", _sequence().alias("input_ids"))
     batched = number_batches(test, "row_pos", 16)
     return pad_batch(batched, "input_ids", "batch_id").select(
         "row_pos", "batch_id", "input_ids", "attention_mask"
@@ -102,7 +103,7 @@ def pad_to_longest(spark: SparkSession, root: str) -> DataFrame:
 
 def batch_padding_cost(spark: SparkSession, root: str) -> DataFrame:
     """Per batch of 16: token cells used by dynamic against fixed padding."""
-    test = inputs.test_texts(spark, root).select(
+    test = spread(inputs.test_texts(spark, root)).select(
         "row_pos", (F.least(token_count(as_text("text")), F.lit(KEEP)) + 2).alias("length")
     )
     batched = number_batches(test, "row_pos", 16)
@@ -112,9 +113,8 @@ def batch_padding_cost(spark: SparkSession, root: str) -> DataFrame:
 def encode_corpus(spark: SparkSession, root: str) -> DataFrame:
     """Train and dev ready for training: class ids from the train vocabulary,
     512 token ids and masks; persisted for reuse by every epoch."""
-    train = inputs.train_texts(spark, root)
-    vocab = L.Vocabulary.first_seen(train)
-    rows = inputs.labelled_splits(spark, root)
+    vocab = L.Vocabulary.first_seen(inputs.train_texts(spark, root))
+    rows = spread(inputs.labelled_splits(spark, root))
     encoded = L.encode_labels(rows, vocab, "label", on_unseen="null").select(
         "split", "row_pos", "label_id", _sequence().alias("_seq")
     )

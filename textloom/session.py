@@ -77,3 +77,16 @@ def is_file(spark: SparkSession, path: str) -> bool:
     jpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(jpath) and fs.getFileStatus(jpath).isFile())
+
+
+def spread(df):
+    """The rows of ``df`` over at least every core before heavy per-row work
+    (tokenizing, hashing, scoring).  A small input read as one split would
+    otherwise run in one task; an input that already has enough partitions,
+    as any large one does, and a streaming input are returned unchanged."""
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
