@@ -15,8 +15,9 @@ Training follows the usual fine-tuning recipe on Spark:
   AdamW update on the driver (β 0.9/0.999, ε 1e-8, linear decay to zero,
   global gradient norm clipped, no decay on biases);
 * after every epoch the dev rows are scored, the metrics logged, and a
-  checkpoint (weights, optimizer state, history) written; a restarted job
-  resumes after the last complete checkpoint;
+  checkpoint (weights, optimizer state, history) written in the background
+  while the next epoch runs, its state file last; a restarted job resumes
+  after the last complete checkpoint;
 * the returned model is the epoch with the lowest dev loss (NaN last,
   earliest on ties).
 """
@@ -25,6 +26,7 @@ from __future__ import annotations
 
 import logging
 import math
+import threading
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -148,6 +150,35 @@ class TextClassifierModel:
         return cls(meta["network"], params, vocab, meta["max_length"], extra)
 
 
+class _BackgroundWriter:
+    """Runs checkpoint writes in a background thread, one at a time, so that
+    the next epoch's steps overlap with the write of the last epoch."""
+
+    def __init__(self) -> None:
+        self._thread: threading.Thread | None = None
+        self._error: BaseException | None = None
+
+    def submit(self, fn, *args) -> None:
+        self.wait()
+
+        def run() -> None:
+            try:
+                fn(*args)
+            except BaseException as exc:  # re-raised by wait() in the caller's thread
+                self._error = exc
+
+        self._thread = threading.Thread(target=run, name="checkpoint-writer", daemon=True)
+        self._thread.start()
+
+    def wait(self) -> None:
+        if self._thread is not None:
+            self._thread.join()
+            self._thread = None
+        if self._error is not None:
+            error, self._error = self._error, None
+            raise error
+
+
 @dataclass
 class _Adam:
     m: dict
@@ -346,6 +377,7 @@ class TextClassifier:
                 start = last + 1
                 log.info("resuming after epoch %d from %s", last, base)
 
+        writer = _BackgroundWriter()
         for epoch in range(start, self.epochs + 1):
             steps = self._epoch_buckets(epoch)
             for s in range(self.steps_per_epoch):
@@ -361,13 +393,18 @@ class TextClassifier:
             history.append({"epoch": epoch, **metrics})
             log.info("epoch %d: %s", epoch, metrics)
             if checkpoint_dir:
-                self._save_checkpoint(spark, checkpoint_dir, epoch, params, adam, history, vocab, net)
+                # Snapshots, since the next steps update the arrays in place.
+                snap = _Adam({k: v.copy() for k, v in adam.m.items()}, {k: v.copy() for k, v in adam.v.items()}, adam.t)
+                writer.submit(self._save_checkpoint, spark, checkpoint_dir, epoch,
+                              {k: v.copy() for k, v in params.items()}, snap, [dict(h) for h in history], vocab, net)
             if stop_after_epoch is not None and epoch == stop_after_epoch and epoch < self.epochs:
+                writer.wait()
                 enc_train.unpersist()
                 if enc_dev is not None:
                     enc_dev.unpersist()
                 raise TrainingStopped(f"stopped after epoch {epoch}")
 
+        writer.wait()
         best = min(history, key=lambda h: (math.isnan(h["eval_loss"]), h["eval_loss"] if not
                                            math.isnan(h["eval_loss"]) else 0.0, h["epoch"]))
         best_epoch = best["epoch"]
