@@ -134,8 +134,10 @@ def debug_subsets_from_csv(spark: SparkSession, root: str) -> DataFrame:
     for split in ("train", "dev"):
         write_text_csv(written.where(F.col("split") == split), f"{base}/{split}_debug_csv", ["position"],
                        single_file=True, columns=["text", "label"])
-    counts = L.label_distribution(written.where("split = 'train'")).orderBy("rank").collect()
-    log.info("train subset rows per label: %s", ", ".join(f"{r['label']}={r['n_rows']}" for r in counts))
+    # The full report is a table; the log shows its head.
+    L.label_distribution(written.where("split = 'train'")).write.mode("overwrite").parquet(f"{base}/train_label_counts")
+    head = spark.read.parquet(f"{base}/train_label_counts").where("rank <= 50").orderBy("rank").collect()
+    log.info("train subset rows per label: %s", ", ".join(f"{r['label']}={r['n_rows']}" for r in head))
     return written
 
 
