@@ -214,6 +214,12 @@ class TextClassifier:
         # Fixed hash buckets of train rows; every mini-batch is a union of them.
         self.buckets = max(buckets, self.steps_per_epoch)
 
+    def settings(self) -> dict:
+        """Every setting that changes the trained model."""
+        keys = ("kind", "epochs", "steps_per_epoch", "learning_rate", "weight_decay", "seed", "feature_dim",
+                "hidden", "rank", "alpha", "dropout", "max_grad_norm", "max_length", "buckets")
+        return {k: getattr(self, k) for k in keys}
+
     def network(self, n_classes: int):
         return NETWORKS[self.kind](n_classes, dim=self.feature_dim, hidden=self.hidden, rank=self.rank,
                                    alpha=self.alpha, dropout=self.dropout)

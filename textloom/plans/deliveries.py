@@ -21,7 +21,7 @@ from textloom.operators.ordering import global_positions, shuffle_positions
 from textloom.operators.sampling import sample_per_class
 from textloom.plans import inputs
 from textloom.plans.modeling import EPOCHS, trained_model_dir, write_submission
-from textloom.session import job_dir, path_exists
+from textloom.session import job_dir, path_exists, stable_name
 from textloom.sources.csv_content import (
     LABELLED_COLUMNS,
     TEST_COLUMNS,
@@ -150,7 +150,9 @@ def train_from_csv(spark: SparkSession, root: str) -> DataFrame:
     rows = _ordered_records(parsed.rows)
     train = rows.where(F.col("kind") == "train").select("row_pos", as_text("text").alias("text"), "label")
     dev = rows.where(F.col("kind") == "dev").select("row_pos", as_text("text").alias("text"), "label")
-    result = TextClassifier(epochs=EPOCHS).fit(train, dev, checkpoint_dir=f"{base}/checkpoints")
+    est = TextClassifier(epochs=EPOCHS)
+    ckpt = f"{base}/checkpoints/{stable_name(sorted(est.settings().items()))}"
+    result = est.fit(train, dev, checkpoint_dir=ckpt)
     result.model.save(spark, f"{base}/model")
     history = result.history_df(spark)
     history.coalesce(1).write.mode("overwrite").parquet(f"{base}/history")

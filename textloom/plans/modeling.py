@@ -9,6 +9,7 @@ again.
 from __future__ import annotations
 
 import logging
+import uuid
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -39,10 +40,11 @@ def classifier(kind: str = "head", epochs: int = EPOCHS) -> TextClassifier:
 def train_run(spark: SparkSession, root: str, kind: str = "head"):
     """Train (or resume) the shared run of a data folder; save its best model
     and history.  Returns (model folder, history DataFrame, result)."""
-    base = job_dir(spark, f"train_{kind}", root)
+    est = classifier(kind)
+    base = job_dir(spark, f"train_{kind}", root, sorted(est.settings().items()))
     model_dir, history_dir = f"{base}/model", f"{base}/history"
     train, dev = inputs.train_texts(spark, root), inputs.dev_texts(spark, root)
-    result = classifier(kind).fit(train, dev, checkpoint_dir=f"{base}/checkpoints")
+    result = est.fit(train, dev, checkpoint_dir=f"{base}/checkpoints")
     if result.n_dev_unseen:
         log.warning("%d dev rows were left out: their class is not a train class", result.n_dev_unseen)
     result.model.save(spark, model_dir)
@@ -52,7 +54,7 @@ def train_run(spark: SparkSession, root: str, kind: str = "head"):
 
 def trained_model_dir(spark: SparkSession, root: str) -> str:
     """Folder of the saved model of the shared run, training it if needed."""
-    model_dir = job_dir(spark, "train_head", root) + "/model"
+    model_dir = job_dir(spark, "train_head", root, sorted(classifier().settings().items())) + "/model"
     if not is_complete(spark, f"{model_dir}/metadata"):
         train_run(spark, root)
     return model_dir
@@ -147,7 +149,8 @@ def model_roundtrip(spark: SparkSession, root: str) -> DataFrame:
 def resume_training(spark: SparkSession, root: str) -> DataFrame:
     """Train with a stop after epoch 1, restart from the last checkpoint and
     return the full history, which must equal an uninterrupted run's."""
-    base = job_dir(spark, "resume_training", root)
+    # A fresh run folder per call, so that every call stops and resumes.
+    base = f"{job_dir(spark, 'resume_training', root)}/{uuid.uuid4().hex}"
     ckpt = f"{base}/checkpoints"
     train, dev = inputs.train_texts(spark, root), inputs.dev_texts(spark, root)
     try:
@@ -162,7 +165,7 @@ def resume_training(spark: SparkSession, root: str) -> DataFrame:
 def debug_training_run(spark: SparkSession, root: str) -> DataFrame:
     """The smoke run: one epoch on the capped train subset (20 rows per label,
     seed 42), evaluated on the first 20 dev rows; saves the model."""
-    base = job_dir(spark, "debug_training_run", root)
+    base = f"{job_dir(spark, 'debug_training_run', root)}/{uuid.uuid4().hex}"
     train = sample_per_class(inputs.train_texts(spark, root), "label", "row_pos", 20, 42)
     dev = first_rows(inputs.dev_texts(spark, root), 20)
     result = TextClassifier(epochs=1).fit(train, dev, checkpoint_dir=f"{base}/checkpoints")
