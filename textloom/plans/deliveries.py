@@ -21,7 +21,7 @@ from textloom.operators.ordering import global_positions, shuffle_positions
 from textloom.operators.sampling import sample_per_class
 from textloom.plans import inputs
 from textloom.plans.modeling import EPOCHS, trained_model_dir, write_submission
-from textloom.session import job_dir, path_exists, stable_name
+from textloom.session import job_dir, path_exists, run_dir, stable_name
 from textloom.sources.csv_content import (
     LABELLED_COLUMNS,
     TEST_COLUMNS,
@@ -105,7 +105,7 @@ def csv_label_vocabulary(spark: SparkSession, root: str) -> DataFrame:
 
 def csv_roundtrip(spark: SparkSession, root: str) -> DataFrame:
     """Test rows written as a headed CSV and read back with the same options."""
-    path = job_dir(spark, "csv_roundtrip", root) + "/test_csv"
+    path = run_dir(spark, "csv_roundtrip", root) + "/test_csv"
     rows = inputs.test_texts(spark, root).select("row_pos", "id", "text")
     write_text_csv(rows, path)
     back = read_text_csv(spark, path, ["row_pos", "id", "text"])
@@ -116,7 +116,7 @@ def debug_subsets_from_csv(spark: SparkSession, root: str) -> DataFrame:
     """The subset job on raw files: a capped shuffled train file (20 records
     per label, seed 42) and the first 20 dev records."""
     parsed = parsed_labelled(spark, root)
-    base = job_dir(spark, "debug_subsets_from_csv", root)
+    base = run_dir(spark, "debug_subsets_from_csv", root)
     keep_side_tables(spark, parsed, base)
     rows = parsed.rows.withColumn("_key", F.concat_ws(":", "file_name", F.col("record_no").cast("string")))
     train = rows.where(F.col("kind") == "train").where(F.col("label").isNotNull())
@@ -155,15 +155,16 @@ def train_from_csv(spark: SparkSession, root: str) -> DataFrame:
     result = est.fit(train, dev, checkpoint_dir=ckpt)
     result.model.save(spark, f"{base}/model")
     history = result.history_df(spark)
-    history.coalesce(1).write.mode("overwrite").parquet(f"{base}/history")
-    return spark.read.parquet(f"{base}/history")
+    out = run_dir(spark, "train_from_csv_history", root)
+    history.coalesce(1).write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
 
 
 def predict_from_csv(spark: SparkSession, root: str) -> DataFrame:
     """The prediction job on raw files: parse the test files, score them with
     the saved model, write id,label and log the first five rows."""
     parsed = parse_test_files(_files(spark, root, ("test",)))
-    base = job_dir(spark, "predict_from_csv", root)
+    base = run_dir(spark, "predict_from_csv", root)
     keep_side_tables(spark, parsed, base)
     csv_model = job_dir(spark, "train_from_csv", root) + "/model"
     model_dir = csv_model if path_exists(spark, f"{csv_model}/metadata") else trained_model_dir(spark, root)

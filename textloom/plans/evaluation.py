@@ -16,7 +16,7 @@ from textloom.functions.scores import argmax, has_nonfinite, row_cross_entropy,
 from textloom.operators import metrics as M
 from textloom.operators.labels import decode_labels
 from textloom.plans import inputs
-from textloom.session import job_dir
+from textloom.session import run_dir
 
 KEYS = ["run_id", "epoch", "example_id"]
 GROUP = ["run_id", "epoch"]
@@ -91,7 +91,7 @@ def history(spark: SparkSession, root: str) -> DataFrame:
 
 def training_history(spark: SparkSession, root: str) -> DataFrame:
     """Each run's per-epoch history, written as a table and read back."""
-    path = job_dir(spark, "training_history", root)
+    path = run_dir(spark, "training_history", root)
     history(spark, root).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 

@@ -9,7 +9,6 @@ again.
 from __future__ import annotations
 
 import logging
-import uuid
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -23,7 +22,7 @@ from textloom.model.store import is_complete
 from textloom.operators.labels import first_rows
 from textloom.operators.sampling import sample_per_class
 from textloom.plans import inputs
-from textloom.session import job_dir, spread
+from textloom.session import job_dir, run_dir, spread
 from textloom.sources.checks import require_columns
 from textloom.sources.csv_content import read_text_csv, write_text_csv
 
@@ -42,7 +41,7 @@ def train_run(spark: SparkSession, root: str, kind: str = "head"):
     and history.  Returns (model folder, history DataFrame, result)."""
     est = classifier(kind)
     base = job_dir(spark, f"train_{kind}", root, sorted(est.settings().items()))
-    model_dir, history_dir = f"{base}/model", f"{base}/history"
+    model_dir, history_dir = f"{base}/model", run_dir(spark, "train_history", root)
     train, dev = inputs.train_texts(spark, root), inputs.dev_texts(spark, root)
     result = est.fit(train, dev, checkpoint_dir=f"{base}/checkpoints")
     if result.n_dev_unseen:
@@ -117,7 +116,7 @@ def to_submission(scored: DataFrame, id_col: str = "id", label_col: str = "label
 
 def predict_submission(spark: SparkSession, root: str) -> DataFrame:
     """Score the test rows with the saved model and write the id,label CSV."""
-    out = job_dir(spark, "predict_submission", root) + "/submission"
+    out = run_dir(spark, "predict_submission", root) + "/submission"
     return submit(spark, trained_model_dir(spark, root), inputs.test_texts(spark, root), out)
 
 
@@ -127,13 +126,13 @@ def train_and_submit(spark: SparkSession, root: str) -> DataFrame:
     model = TextClassifierModel.load(spark, model_dir)
     test = require_columns(inputs.test_texts(spark, root), "id", "text")
     scored = model.transform(test.select("row_pos", "id", "text"))
-    return write_submission(spark, scored, job_dir(spark, "train_and_submit", root) + "/submission")
+    return write_submission(spark, scored, run_dir(spark, "train_and_submit", root) + "/submission")
 
 
 def model_roundtrip(spark: SparkSession, root: str) -> DataFrame:
     """Save the trained model, load it back and score the test rows with both."""
     before = TextClassifierModel.load(spark, trained_model_dir(spark, root))
-    copy_dir = job_dir(spark, "model_roundtrip", root) + "/model"
+    copy_dir = run_dir(spark, "model_roundtrip", root) + "/model"
     before.save(spark, copy_dir)
     after = TextClassifierModel.load(spark, copy_dir)
     if after.vocabulary.labels != before.vocabulary.labels:
@@ -150,7 +149,7 @@ def resume_training(spark: SparkSession, root: str) -> DataFrame:
     """Train with a stop after epoch 1, restart from the last checkpoint and
     return the full history, which must equal an uninterrupted run's."""
     # A fresh run folder per call, so that every call stops and resumes.
-    base = f"{job_dir(spark, 'resume_training', root)}/{uuid.uuid4().hex}"
+    base = run_dir(spark, "resume_training", root)
     ckpt = f"{base}/checkpoints"
     train, dev = inputs.train_texts(spark, root), inputs.dev_texts(spark, root)
     try:
@@ -165,7 +164,7 @@ def resume_training(spark: SparkSession, root: str) -> DataFrame:
 def debug_training_run(spark: SparkSession, root: str) -> DataFrame:
     """The smoke run: one epoch on the capped train subset (20 rows per label,
     seed 42), evaluated on the first 20 dev rows; saves the model."""
-    base = f"{job_dir(spark, 'debug_training_run', root)}/{uuid.uuid4().hex}"
+    base = run_dir(spark, "debug_training_run", root)
     train = sample_per_class(inputs.train_texts(spark, root), "label", "row_pos", 20, 42)
     dev = first_rows(inputs.dev_texts(spark, root), 20)
     result = TextClassifier(epochs=1).fit(train, dev, checkpoint_dir=f"{base}/checkpoints")

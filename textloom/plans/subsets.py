@@ -11,7 +11,7 @@ from textloom.operators import labels as L
 from textloom.operators.ordering import shuffle_positions
 from textloom.operators.sampling import sample_per_class as cap_per_class
 from textloom.plans import inputs
-from textloom.session import job_dir
+from textloom.session import run_dir
 from textloom.sources.csv_content import write_text_csv
 
 log = logging.getLogger(__name__)
@@ -77,7 +77,7 @@ def make_debug_subsets(spark: SparkSession, root: str) -> DataFrame:
     subset, and raises on any error.
     """
     subsets = build_debug_subsets(inputs.train_texts(spark, root), inputs.dev_texts(spark, root))
-    out = job_dir(spark, "make_debug_subsets", root)
+    out = run_dir(spark, "make_debug_subsets", root)
     table = f"{out}/subsets"
     subsets.write.mode("overwrite").parquet(table)
     written = spark.read.parquet(table)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -51,6 +52,12 @@ def job_dir(spark: SparkSession, job: str, *inputs: object) -> str:
     return f"{work_dir(spark)}/{job}/{stable_name(job, STORAGE_VERSION, *inputs)}"
 
 
+def run_dir(spark: SparkSession, job: str, *inputs: object) -> str:
+    """A fresh folder for one call of a job: tables a call writes and returns
+    are never overwritten by a later call while still being read."""
+    return f"{job_dir(spark, job, *inputs)}/run-{uuid.uuid4().hex}"
+
+
 def is_local_path(path: str) -> bool:
     return path.startswith("file:") or "://" not in path
 
