@@ -146,3 +146,18 @@ def test_driver_vocabulary_equals_distributed(spark):
     assert {name: i for i, name in enumerate(local.labels)} == dist
     with pytest.raises(ValueError, match="more than 2"):
         L.Vocabulary.first_seen(df, limit=2)
+
+
+def test_positions_with_a_hot_first_key_spread_over_buckets(spark):
+    from textloom.operators.ordering import _buckets
+
+    # Made-up records: one file holds most of them, names share a long prefix.
+    rows = [("file-000001.csv", i) for i in range(3000)] + [(f"file-{j:06d}.csv", 1) for j in range(2, 300)]
+    df = spark.createDataFrame(rows, "f string, r int").repartition(4)
+    got = sorted((r["f"], r["r"], r["position"]) for r in global_positions(df, ["f", "r"], partitions=8).collect())
+    assert [p for _, _, p in got] == list(range(len(rows)))
+    keyed = df.select(F.col("f").alias("_k0"), F.col("r").alias("_k1"))
+    buckets = keyed.select(_buckets(8, False, keyed, ["_k0", "_k1"]).alias("b"))
+    hot = buckets.where(F.col("b").isNotNull()).groupBy("b").count().collect()
+    assert len(hot) >= 6
+    assert max(r["count"] for r in hot) < 0.4 * len(rows)

@@ -1,8 +1,9 @@
 """Global row numbers without sending every row to one task.
 
-Rows are first given a bucket by a fixed, monotone function of the first
-ordering key: equal-width slices of a hash prefix for random orders, or
-range boundaries taken once from ``percentile_approx`` otherwise.  The bucket
+Rows are first given a bucket by a fixed, monotone function of the ordering
+key: equal-width slices of a hash prefix for random orders, or range bounds
+taken once from a small sample of whole keys (sorted on the driver) and
+found by a compiled binary search otherwise.  The bucket
 counts (one row per bucket) come from a partial aggregate and become
 offsets on the driver; one shuffle on the bucket then sorts each bucket and
 numbers its rows.  A row's position is its bucket's offset plus its number
@@ -12,6 +13,7 @@ and rows always agree, even when a task is retried or recomputed.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -26,33 +28,66 @@ def _cols(order: Sequence[Column | str]) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in order]
 
 
-def _numeric_proxy(key: Column, dtype: T.DataType) -> Column:
-    """A double that never decreases as the key increases (equal keys map to
-    equal values): the number itself, the first 6 bytes of a string, or the
-    proxy of a struct's first field."""
+def _sort_key(value):
+    """Python ordering that matches Spark's ascending order of one key value
+    (nulls first, NaN last, strings by code point)."""
+    if value is None:
+        return (0, 0)
+    if isinstance(value, float) and math.isnan(value):
+        return (2, 0)
+    if isinstance(value, tuple):
+        return (1, tuple(_sort_key(v) for v in value))
+    return (1, value)
+
+
+def _literal(value, dtype: T.DataType) -> Column:
+    """A literal of ``dtype``; struct values are built field by field."""
     if isinstance(dtype, T.StructType):
-        first = dtype.fields[0]
-        return _numeric_proxy(key.getField(first.name), first.dataType)
-    if isinstance(dtype, (T.StringType, T.BinaryType)):
-        head = F.hex(F.substring(key.cast("binary"), 1, 6))
-        return F.conv(F.rpad(head, 12, "0"), 16, 10).cast("double")
-    if isinstance(dtype, (T.DateType, T.TimestampType, T.TimestampNTZType)):
-        return F.unix_micros(key.cast("timestamp")).cast("double")
-    return key.cast("double")
+        if value is None:
+            return F.lit(None).cast(dtype)
+        return F.struct(*[_literal(v, f.dataType).alias(f.name) for v, f in zip(value, dtype.fields)])
+    return F.lit(value).cast(dtype)
+
+
+def _bucket_of(key: Column, bounds: list[Column]) -> Column:
+    """Number of ``bounds`` (sorted) at or below ``key``: a balanced tree of
+    CASE expressions, so a row costs log2(len(bounds)) compiled comparisons."""
 
+    def search(lo: int, hi: int) -> Column:
+        if lo >= hi:
+            return F.lit(lo)
+        mid = (lo + hi) // 2
+        return F.when(key >= bounds[mid], search(mid + 1, hi)).otherwise(search(lo, mid))
 
-def _buckets(n_buckets: int, hashed: bool, keyed: DataFrame, first: str) -> Column:
+    return search(0, len(bounds))
+
+
+def _buckets(n_buckets: int, hashed: bool, keyed: DataFrame, keys: list[str]) -> Column:
     if hashed:
-        head = F.conv(F.substring(F.col(first), 1, _HEX_DIGITS), 16, 10).cast("double")
+        head = F.conv(F.substring(F.col(keys[0]), 1, _HEX_DIGITS), 16, 10).cast("double")
         return F.floor(head * n_buckets / float(16 ** _HEX_DIGITS)).cast("int")
-    proxy = _numeric_proxy(F.col(first), keyed.schema[first].dataType)
-    probs = [i / n_buckets for i in range(1, n_buckets)]
-    row = keyed.select(F.percentile_approx(proxy, probs, 10_000).alias("b")).first()
-    bounds = sorted(set(v for v in (row["b"] or []) if v is not None))
-    if not bounds:
+    if n_buckets <= 1:
+        return F.lit(0)
+    # Range bounds from a sample of whole keys (about 20 per bucket), sorted on
+    # the driver and then held fixed as literals in the plan.
+    total = keyed.count()
+    if total == 0:
+        return F.lit(0)
+    fraction = min(1.0, 20.0 * n_buckets / total)
+    sample = keyed.select(*keys).sample(False, fraction, seed=17).collect()
+    ordered = sorted((tuple(r) for r in sample), key=lambda t: tuple(_sort_key(v) for v in t))
+    picks = [ordered[(i * len(ordered)) // n_buckets] for i in range(1, n_buckets) if ordered]
+    distinct = []
+    for p in picks:
+        if not distinct or p != distinct[-1]:
+            distinct.append(p)
+    if not distinct:
         return F.lit(0)
-    # Number of boundaries at or below the key: monotone in the key.
-    return F.size(F.filter(F.array(*[F.lit(float(b)) for b in bounds]), lambda b: b <= proxy)).cast("int")
+    types = [keyed.schema[k].dataType for k in keys]
+    key = F.struct(*[F.col(k).alias(f"f{i}") for i, k in enumerate(keys)])
+    bounds = [F.struct(*[_literal(v, t).alias(f"f{i}") for i, (v, t) in enumerate(zip(b, types))])
+              for b in distinct]
+    return _bucket_of(key, bounds).cast("int")
 
 
 def global_positions(
@@ -71,7 +106,7 @@ def global_positions(
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     keys = [f"_k{i}" for i in range(len(cols))]
     keyed = df.select("*", *[c.alias(k) for c, k in zip(cols, keys)])
-    keyed = keyed.withColumn("_bucket", _buckets(n, hashed, keyed, keys[0]))
+    keyed = keyed.withColumn("_bucket", _buckets(n, hashed, keyed, keys))
     counts = keyed.groupBy("_bucket").count().collect()
     offsets, running = {}, 0
     for r in sorted(counts, key=lambda r: r["_bucket"]):
