@@ -42,7 +42,10 @@ def brute_force(files):
                 quarantined += 1
                 continue
             d = dict(zip(header, rec))
-            val = lambda k: None if k not in d or d[k] in MISSING_TOKENS else d[k]
+
+            def val(k, d=d):
+                return None if k not in d or d[k] in MISSING_TOKENS else d[k]
+
             out.append((name, kind, i, val("text"), val("label"), val("source")))
     return sorted(out, key=repr), quarantined
 

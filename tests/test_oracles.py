@@ -1,4 +1,4 @@
-"""Every deterministic job against its reference SQL, on two data sizes."""
+"""Every deterministic job against its equivalent SQL, on two data sizes."""
 
 import pytest
 

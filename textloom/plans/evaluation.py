@@ -170,7 +170,7 @@ def run_label_map_check(spark: SparkSession, root: str) -> DataFrame:
     return out.withColumn("ok", (F.size("missing_ids") == 0) & (F.size("extra_ids") == 0))
 
 
-# Reference SQL (DuckDB) stating what the jobs above return.
+# Equivalent SQL (DuckDB) stating what the jobs above return.
 _SCORED_CTE = """
 d AS (SELECT DISTINCT ON (run_id, epoch, example_id) * FROM eval_logits),
 p AS (

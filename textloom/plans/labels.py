@@ -121,7 +121,7 @@ def missing_value_report(spark: SparkSession, root: str) -> DataFrame:
     return missing.groupBy("table_name", "column_name", "token").agg(F.count("*").alias("n_rows"))
 
 
-# Reference SQL (DuckDB, tables registered as views under their names) that
+# Equivalent SQL (DuckDB, tables registered as views under their names) that
 # states what the jobs above return; the tests compare each job with it.
 _NA = ", ".join("'" + t + "'" for t in MISSING_TOKENS)
 

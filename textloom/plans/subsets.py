@@ -91,7 +91,7 @@ def make_debug_subsets(spark: SparkSession, root: str) -> DataFrame:
     return written
 
 
-# Reference SQL (DuckDB) stating what the deterministic jobs above return.
+# Equivalent SQL (DuckDB) stating what the deterministic jobs above return.
 _NA = ", ".join("'" + t + "'" for t in L.MISSING_TOKENS)
 
 DEV_HEAD_SQL = """

@@ -128,7 +128,7 @@ def encode_corpus(spark: SparkSession, root: str) -> DataFrame:
     return out.persist()
 
 
-# Reference SQL (DuckDB) stating what the jobs above return.
+# Equivalent SQL (DuckDB) stating what the jobs above return.
 _NA = ", ".join("'" + t + "'" for t in MISSING_TOKENS)
 _TEXT = f"CASE WHEN text IS NULL OR text IN ({_NA}) THEN 'nan' ELSE text END"
 _TOKENS = f"regexp_extract_all({_TEXT}, '[\\p{{L}}\\p{{N}}]+|[^\\p{{L}}\\p{{N}} \\t\\r\\n]')"
