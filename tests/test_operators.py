@@ -66,13 +66,21 @@ def test_sample_per_class_caps_exactly_and_ignores_partitioning(spark):
     assert sorted(r[0] for r in a.select("row_pos").collect()) != sorted(r[0] for r in c.select("row_pos").collect())
 
 
-def test_global_positions_are_a_dense_order(spark):
+@pytest.mark.parametrize("small", [100_000, 10])
+def test_global_positions_are_a_dense_order(spark, monkeypatch, small):
+    from textloom.operators import ordering
+
+    monkeypatch.setattr(ordering, "SMALL_ROWS", small)
     df = spark.range(0, 1000).select((F.col("id") * 7919 % 1000).alias("k")).repartition(5)
     got = sorted((r["k"], r["position"]) for r in global_positions(df, ["k"], partitions=4).collect())
     assert got == [(i, i) for i in range(1000)]
 
 
-def test_shuffle_is_a_permutation_independent_of_partitioning(spark):
+@pytest.mark.parametrize("small", [100_000, 10])
+def test_shuffle_is_a_permutation_independent_of_partitioning(spark, monkeypatch, small):
+    from textloom.operators import ordering
+
+    monkeypatch.setattr(ordering, "SMALL_ROWS", small)
     df = spark.range(0, 500).withColumnRenamed("id", "row_pos")
     a = {r["row_pos"]: r["position"] for r in shuffle_positions(df, "row_pos", 42).collect()}
     b = {r["row_pos"]: r["position"] for r in shuffle_positions(df.repartition(3), "row_pos", 42).collect()}
@@ -148,9 +156,11 @@ def test_driver_vocabulary_equals_distributed(spark):
         L.Vocabulary.first_seen(df, limit=2)
 
 
-def test_positions_with_a_hot_first_key_spread_over_buckets(spark):
+def test_positions_with_a_hot_first_key_spread_over_buckets(spark, monkeypatch):
+    from textloom.operators import ordering
     from textloom.operators.ordering import _buckets
 
+    monkeypatch.setattr(ordering, "SMALL_ROWS", 10)
     # Made-up records: one file holds most of them, names share a long prefix.
     rows = [("file-000001.csv", i) for i in range(3000)] + [(f"file-{j:06d}.csv", 1) for j in range(2, 300)]
     df = spark.createDataFrame(rows, "f string, r int").repartition(4)

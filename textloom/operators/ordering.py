@@ -8,7 +8,9 @@ counts (one row per bucket) come from a partial aggregate and become
 offsets on the driver; one shuffle on the bucket then sorts each bucket and
 numbers its rows.  A row's position is its bucket's offset plus its number
 inside the bucket.  Because the bucket is a pure function of the key, counts
-and rows always agree, even when a task is retried or recomputed.
+and rows always agree, even when a task is retried or recomputed.  A table
+whose row count is at most ``SMALL_ROWS`` skips the buckets: its keys alone
+are numbered in one task and joined back as a broadcast.
 """
 
 from __future__ import annotations
@@ -22,6 +24,9 @@ from pyspark.sql import types as T
 
 # Hex digits of a hash key used to place a row in a bucket.
 _HEX_DIGITS = 8
+# Up to this many rows, keys are numbered in one task (a size checked by a
+# count first) instead of by buckets.
+SMALL_ROWS = 100_000
 
 
 def _cols(order: Sequence[Column | str]) -> list[Column]:
@@ -62,7 +67,7 @@ def _bucket_of(key: Column, bounds: list[Column]) -> Column:
     return search(0, len(bounds))
 
 
-def _buckets(n_buckets: int, hashed: bool, keyed: DataFrame, keys: list[str]) -> Column:
+def _buckets(n_buckets: int, hashed: bool, keyed: DataFrame, keys: list[str], total: int | None = None) -> Column:
     if hashed:
         head = F.conv(F.substring(F.col(keys[0]), 1, _HEX_DIGITS), 16, 10).cast("double")
         return F.floor(head * n_buckets / float(16 ** _HEX_DIGITS)).cast("int")
@@ -70,7 +75,7 @@ def _buckets(n_buckets: int, hashed: bool, keyed: DataFrame, keys: list[str]) ->
         return F.lit(0)
     # Range bounds from a sample of whole keys (about 20 per bucket), sorted on
     # the driver and then held fixed as literals in the plan.
-    total = keyed.count()
+    total = keyed.count() if total is None else total
     if total == 0:
         return F.lit(0)
     fraction = min(1.0, 20.0 * n_buckets / total)
@@ -106,7 +111,15 @@ def global_positions(
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     keys = [f"_k{i}" for i in range(len(cols))]
     keyed = df.select("*", *[c.alias(k) for c, k in zip(cols, keys)])
-    keyed = keyed.withColumn("_bucket", _buckets(n, hashed, keyed, keys))
+    total = keyed.count()
+    if total <= SMALL_ROWS:
+        # A proven-small table: number its keys in one task and broadcast the
+        # positions back, so wide rows never move.
+        ranks = keyed.select(*[F.col(k).alias(f"_r{i}") for i, k in enumerate(keys)]).withColumn(
+            out, (F.row_number().over(Window.orderBy(*[f"_r{i}" for i in range(len(keys))])) - 1).cast("bigint"))
+        cond = [keyed[k].eqNullSafe(ranks[f"_r{i}"]) for i, k in enumerate(keys)]
+        return keyed.join(F.broadcast(ranks), cond).drop(*keys, *[f"_r{i}" for i in range(len(keys))])
+    keyed = keyed.withColumn("_bucket", _buckets(n, hashed, keyed, keys, total))
     counts = keyed.groupBy("_bucket").count().collect()
     offsets, running = {}, 0
     for r in sorted(counts, key=lambda r: r["_bucket"]):
