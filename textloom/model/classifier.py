@@ -27,6 +27,7 @@ from __future__ import annotations
 import logging
 import math
 import threading
+import uuid
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -49,6 +50,10 @@ log = logging.getLogger(__name__)
 FORMAT_VERSION = 2
 TOKENIZER = "words-md5"
 
+# Models loaded in this process, by folder and the id stamped at save time:
+# a folder saved again gets a new id, so a stale entry is never returned.
+_LOADED: dict[tuple[str, str | None], "TextClassifierModel"] = {}
+
 
 class TrainingStopped(RuntimeError):
     """Raised when a run is asked to stop after an epoch (to be resumed later)."""
@@ -120,6 +125,7 @@ class TextClassifierModel:
         store.write_tensors(spark, self.params, f"{path}/weights")
         self.vocabulary.to_df(spark).coalesce(1).write.mode("overwrite").parquet(f"{path}/labels")
         meta = {
+            "model_id": uuid.uuid4().hex,
             "format_version": FORMAT_VERSION,
             "network": self.network_config,
             "n_classes": self.n_classes,
@@ -139,6 +145,9 @@ class TextClassifierModel:
         if not store.is_complete(spark, f"{path}/labels"):
             raise ValueError(f"the model at {path} has no saved label map")
         meta = store.read_json(spark, f"{path}/metadata")
+        cached = _LOADED.get((path, meta.get("model_id")))
+        if cached is not None:
+            return cached
         if meta.get("format_version") != FORMAT_VERSION:
             raise ValueError(f"the model at {path} has format {meta.get('format_version')}, expected {FORMAT_VERSION}")
         vocab = Vocabulary.collect(spark.read.parquet(f"{path}/labels"))
@@ -146,8 +155,13 @@ class TextClassifierModel:
             raise ValueError(f"label map of {path} names {len(vocab)} classes, the head has {meta['n_classes']}")
         params = store.read_tensors(spark, f"{path}/weights")
         extra = {k: v for k, v in meta.items() if k not in (
-            "format_version", "network", "n_classes", "max_length", "tokenizer", "trainable_params", "total_params")}
-        return cls(meta["network"], params, vocab, meta["max_length"], extra)
+            "model_id", "format_version", "network", "n_classes", "max_length", "tokenizer", "trainable_params",
+            "total_params")}
+        model = cls(meta["network"], params, vocab, meta["max_length"], extra)
+        if len(_LOADED) >= 4:
+            _LOADED.pop(next(iter(_LOADED)))
+        _LOADED[(path, meta.get("model_id"))] = model
+        return model
 
 
 class _BackgroundWriter:
