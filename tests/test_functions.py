@@ -3,8 +3,6 @@
 import math
 
 import pytest
-from pyspark.sql import functions as F
-
 from textloom.functions import (
     argmax,
     as_text,
@@ -84,4 +82,3 @@ def test_functions_stay_in_the_jvm(spark):
     df = spark.createDataFrame([("a b",)], "t string")
     plan = df.select(pad_ids(truncate_ids(hashed_ids(word_tokens(as_text("t"))))))._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "ArrowEval" not in plan
-    assert F is not None

@@ -27,7 +27,6 @@ from textloom.sources.csv_content import (
     TEST_COLUMNS,
     ParsedCsv,
     header_line,
-    missing_columns,
     parse_labelled_files,
     parse_test_files,
     read_text_csv,
