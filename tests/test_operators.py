@@ -171,3 +171,9 @@ def test_positions_with_a_hot_first_key_spread_over_buckets(spark, monkeypatch):
     hot = buckets.where(F.col("b").isNotNull()).groupBy("b").count().collect()
     assert len(hot) >= 6
     assert max(r["count"] for r in hot) < 0.4 * len(rows)
+
+
+def test_positions_refuse_repeated_keys(spark):
+    df = spark.createDataFrame([(1,), (1,), (2,)], "k int")
+    with pytest.raises(ValueError, match="unique"):
+        global_positions(df, ["k"]).collect()

@@ -115,6 +115,9 @@ def global_positions(
     if total <= SMALL_ROWS:
         # A proven-small table: number its keys in one task and broadcast the
         # positions back, so wide rows never move.
+        key_rows = keyed.select(*keys)
+        if key_rows.distinct().count() != total:
+            raise ValueError("ordering keys must be unique")
         ranks = keyed.select(*[F.col(k).alias(f"_r{i}") for i, k in enumerate(keys)]).withColumn(
             out, (F.row_number().over(Window.orderBy(*[f"_r{i}" for i in range(len(keys))])) - 1).cast("bigint"))
         cond = [keyed[k].eqNullSafe(ranks[f"_r{i}"]) for i, k in enumerate(keys)]
