@@ -133,3 +133,27 @@ def test_user_encoder_ignores_padding(spark):
     a = featurize_with_encoder(short, make_encoder, 4, length=4).first()["features"]
     b = featurize_with_encoder(long, make_encoder, 4, length=9).first()["features"]
     assert np.allclose(a, b)
+
+
+def test_gradient_sums_are_the_same_through_a_two_level_tree(spark, monkeypatch):
+    from textloom.model import distributed
+    from textloom.model.features import model_ids
+
+    train, _ = _toy_tables(spark)
+    net = SoftmaxHead(2, dim=64)
+    params = net.init_params(0)
+    params["WT"] += np.random.default_rng(1).normal(size=params["WT"].shape)
+    rows = train.select(train.row_pos.alias("key"), (train.row_pos % 2).cast("int").alias("label_id"),
+                        model_ids("text").alias("ids")).repartition(12)
+    distributed.ship_package(spark)
+    bc = spark.sparkContext.broadcast(params)
+    one = distributed.gradient_sums(rows, net.config(), bc, 0)
+    monkeypatch.setattr(distributed, "TREE_FANIN", 4)
+    two = distributed.gradient_sums(rows, net.config(), bc, 0)
+    assert one[2] == two[2] and one[1] == pytest.approx(two[1])
+    for name in one[0]:
+        a = dict(zip(one[0][name][0], one[0][name][1].tolist()))
+        b = dict(zip(two[0][name][0], two[0][name][1].tolist()))
+        assert a.keys() == b.keys()
+        for k in a:
+            assert np.allclose(a[k], b[k], rtol=1e-12, atol=1e-15)

@@ -5,13 +5,14 @@ streaming inputs alike.  A gradient step is one job: every task sums the
 gradients of its rows (only the input buckets its rows touch), and a grouped
 vector sum over ``(tensor, row)`` adds the partial sums of all tasks before
 the result (one model's worth of numbers) reaches the driver: partial sums
-are hash-partitioned on ``(tensor, row)`` and added up by a second Arrow
-task, a two-level tree reduce whose width follows
-``spark.sql.shuffle.partitions``.
+are hash-partitioned on ``(tensor, block)`` and added up by a second Arrow
+task; with many map tasks a salted first level adds up groups of about
+sqrt(tasks) partial sums per block before that, as a tree aggregate does.
 """
 
 from __future__ import annotations
 
+import math
 import os
 import tempfile
 import zipfile
@@ -19,6 +20,7 @@ import zipfile
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from textloom.model.features import bag_of_ids
@@ -30,6 +32,8 @@ from textloom.model.networks import network_from_config
 GRADIENT_SCHEMA = "tensor string, block int, n_cols int, rows binary, data binary"
 LOSS_TENSOR = "__loss__"
 BLOCK_ROWS = 1024
+# Above this many map tasks, partial sums are added up in two levels.
+TREE_FANIN = 64
 
 _SHIPPED: set[int] = set()
 
@@ -145,6 +149,14 @@ def gradient_sums(
 
     partial = rows.select(ids_col, label_col, key_col).mapInArrow(task, GRADIENT_SCHEMA)
     n_reduce = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_map = rows.rdd.getNumPartitions()
+    if n_map > TREE_FANIN:
+        # Two-level tree: first add up the partial sums of about sqrt(n_map)
+        # map tasks per block, then the few results per block.
+        fanout = max(2, int(math.sqrt(n_map)))
+        salted = partial.withColumn("_salt", F.pmod(F.spark_partition_id(), F.lit(fanout)))
+        partial = salted.repartition(n_reduce, "tensor", "block", "_salt").drop("_salt").mapInArrow(
+            _sum_blocks_task, GRADIENT_SCHEMA)
     summed = partial.repartition(n_reduce, "tensor", "block").mapInArrow(_sum_blocks_task, GRADIENT_SCHEMA)
     grads = _decode(summed.toArrow())
     loss, count = 0.0, 0
