@@ -38,7 +38,7 @@ from pyspark.sql import functions as F
 from textloom.functions.scores import argmax, row_cross_entropy
 from textloom.functions.tokens import MAX_LENGTH
 from textloom.model import store
-from textloom.model.distributed import gradient_sums, score_rows, ship_package
+from textloom.model.distributed import broadcast_params, gradient_sums, score_rows, ship_package
 from textloom.model.features import model_ids
 from textloom.model.networks import NETWORKS, network_from_config
 from textloom.operators.labels import Vocabulary, decode_labels, encode_labels
@@ -108,7 +108,7 @@ class TextClassifierModel:
         ``max_length - 2`` tokens count."""
         spark = df.sparkSession
         ship_package(spark)
-        bc = spark.sparkContext.broadcast(self.params)
+        bc = broadcast_params(spark, self.params)
         with_ids = spread(df).withColumn("_ids", model_ids(text_col, self.max_length))
         return score_rows(with_ids, self.network_config, bc, "_ids", out)
 
@@ -288,7 +288,7 @@ class TextClassifier:
         empty = {"eval_loss": float("nan"), "accuracy": float("nan"), "f1_weighted": float("nan"), "n_rows": 0}
         if dev is None:
             return empty
-        bc = spark.sparkContext.broadcast(params)
+        bc = broadcast_params(spark, params)
         scored = score_rows(dev.select("key", "label_id", F.col("ids").alias("_ids")), net.config(), bc, "_ids")
         rows = scored.select("label_id", argmax("logits").alias("pred_id"),
                              row_cross_entropy("logits", "label_id").alias("loss"))
@@ -401,7 +401,7 @@ class TextClassifier:
         for epoch in range(start, self.epochs + 1):
             steps = self._epoch_buckets(epoch)
             for s in range(self.steps_per_epoch):
-                bc = spark.sparkContext.broadcast(params)
+                bc = broadcast_params(spark, params)
                 salt = (self.seed * 1_000_003 + epoch * 10_007 + s) & 0x7FFFFFFFFFFFFFFF
                 step_rows = enc_train.where(F.col("bucket").isin(steps[s]))
                 grads, loss, count = gradient_sums(step_rows, net.config(), bc, salt)

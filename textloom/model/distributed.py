@@ -35,9 +35,23 @@ BLOCK_ROWS = 1024
 # Above this many map tasks, partial sums are added up in two levels.
 TREE_FANIN = 64
 
+# Largest set of weights sent to executors as a broadcast.
+MAX_BROADCAST_BYTES = 2 << 30
+
 _SHIPPED: set[int] = set()
 
 
+def broadcast_params(spark: SparkSession, params: dict[str, np.ndarray]):
+    """Broadcast model weights after checking their size."""
+    size = sum(int(np.asarray(v).nbytes) for v in params.values())
+    if size > MAX_BROADCAST_BYTES:
+        raise ValueError(
+            f"model weights take {size / 2**30:.1f} GiB, above the {MAX_BROADCAST_BYTES / 2**30:.0f} GiB "
+            "broadcast limit; use fewer feature buckets or classes"
+        )
+    return spark.sparkContext.broadcast(params)
+
+
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable by Python workers (once per context)."""
     sc = spark.sparkContext

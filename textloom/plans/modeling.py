@@ -195,7 +195,7 @@ def adapter_gradient_step(spark: SparkSession, root: str) -> DataFrame:
     """One full-batch gradient of the adapter and head at their seeded start
     (dropout on, as in training) over all encoded train rows: per tensor its
     shape, norm and largest entry, with the mean loss."""
-    from textloom.model.distributed import gradient_sums
+    from textloom.model.distributed import broadcast_params, gradient_sums
     from textloom.operators.labels import Vocabulary
 
     ship_package(spark)
@@ -205,7 +205,7 @@ def adapter_gradient_step(spark: SparkSession, root: str) -> DataFrame:
     net = est.network(len(vocab))
     rows = est.encode(train, vocab, "text", "label", "row_pos", "null")
     params = net.init_params(est.seed)
-    bc = spark.sparkContext.broadcast(params)
+    bc = broadcast_params(spark, params)
     grads, loss, count = gradient_sums(rows, net.config(), bc, salt=est.seed)
     out = []
     for name, value in params.items():
