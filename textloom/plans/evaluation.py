@@ -35,13 +35,23 @@ def scored_rows(spark: SparkSession, root: str) -> DataFrame:
     return M.distinct_eval_rows(per_row, KEYS)
 
 
-def _cells(spark: SparkSession, root: str) -> DataFrame:
+def _row_cells(spark: SparkSession, root: str) -> DataFrame:
+    """Each distinct row as a cell of one row: metrics aggregate these
+    straight into per-class and per-group sums, without first building the
+    confusion table (one shuffle less)."""
     rows = scored_rows(spark, root)
-    return rows.groupBy(*GROUP, "label_id", "pred_id").agg(
-        F.count("*").alias("n_rows"), F.sum("loss").alias("loss_sum"), F.max("step").alias("max_step")
+    return rows.select(
+        *GROUP, "label_id", "pred_id", F.lit(1).cast("bigint").alias("n_rows"),
+        F.col("loss").alias("loss_sum"), F.col("step").alias("max_step"),
     )
 
 
+def _cells(spark: SparkSession, root: str) -> DataFrame:
+    """Confusion cells: distinct rows per (run, epoch, true, predicted)."""
+    rows = scored_rows(spark, root)
+    return rows.groupBy(*GROUP, "label_id", "pred_id").agg(F.count("*").alias("n_rows"))
+
+
 def argmax_predictions(spark: SparkSession, root: str) -> DataFrame:
     """Predicted class id of every distinct logged row."""
     return scored_rows(spark, root).select(*KEYS, "label_id", "pred_id")
@@ -49,19 +59,19 @@ def argmax_predictions(spark: SparkSession, root: str) -> DataFrame:
 
 def eval_accuracy(spark: SparkSession, root: str) -> DataFrame:
     """Accuracy per run and epoch."""
-    return M.cell_summary(_cells(spark, root).drop("loss_sum", "max_step"), GROUP).select(
+    return M.cell_summary(_row_cells(spark, root).drop("loss_sum", "max_step"), GROUP).select(
         *GROUP, "n_rows", "n_correct", "accuracy"
     )
 
 
 def eval_cross_entropy(spark: SparkSession, root: str) -> DataFrame:
     """Mean softmax cross-entropy per run and epoch (NaN with non-finite scores)."""
-    return M.cell_summary(_cells(spark, root), GROUP).select(*GROUP, "n_rows", "eval_loss")
+    return M.cell_summary(_row_cells(spark, root), GROUP).select(*GROUP, "n_rows", "eval_loss")
 
 
 def class_report(spark: SparkSession, root: str) -> DataFrame:
     """Per-class counts and F1 per run and epoch."""
-    return M.class_report(_cells(spark, root), GROUP).select(
+    return M.class_report(_row_cells(spark, root), GROUP).select(
         *GROUP, "class_id", "n_true", "n_pred", "n_correct", "f1"
     )
 
@@ -73,17 +83,17 @@ def confusion_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def eval_weighted_f1(spark: SparkSession, root: str) -> DataFrame:
     """Support-weighted F1 per run and epoch."""
-    return M.weighted_f1(M.class_report(_cells(spark, root), GROUP), GROUP)
+    return M.weighted_f1(M.class_report(_row_cells(spark, root), GROUP), GROUP)
 
 
 def eval_metrics(spark: SparkSession, root: str) -> DataFrame:
     """Accuracy and weighted F1 per run and epoch."""
-    return M.evaluation(_cells(spark, root).drop("max_step"), GROUP).select(*GROUP, "accuracy", "f1_weighted")
+    return M.evaluation(_row_cells(spark, root).drop("max_step"), GROUP).select(*GROUP, "accuracy", "f1_weighted")
 
 
 def history(spark: SparkSession, root: str) -> DataFrame:
     """Per run and epoch: n_rows, accuracy, f1_weighted, eval_loss, last step, is_best."""
-    metrics = M.evaluation(_cells(spark, root), GROUP)
+    metrics = M.evaluation(_row_cells(spark, root), GROUP)
     return M.mark_best(metrics, ["run_id"]).select(
         *GROUP, "n_rows", "accuracy", "f1_weighted", "eval_loss", "step", "is_best"
     )
