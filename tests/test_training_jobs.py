@@ -63,3 +63,11 @@ def test_model_roundtrip_is_exact(spark, root):
     out = modeling.model_roundtrip(spark, root)
     assert out.where("label_before <> label_after or max_abs_diff <> 0").count() == 0
     assert out.count() == inputs.test_texts(spark, root).count()
+
+
+def test_score_drift_shares_sum_to_one(spark, root):
+    rows = modeling.score_drift(spark, root).collect()
+    assert sum(r["train_share"] for r in rows) == pytest.approx(1.0)
+    assert sum(r["test_share"] for r in rows) == pytest.approx(1.0)
+    assert sum(r["n_test"] for r in rows) == inputs.test_texts(spark, root).count()
+    assert all(r["share_change"] == pytest.approx(r["test_share"] - r["train_share"]) for r in rows)

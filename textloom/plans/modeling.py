@@ -11,7 +11,7 @@ from __future__ import annotations
 import logging
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from textloom.model.classifier import TextClassifier, TextClassifierModel, TrainingStopped
@@ -263,3 +263,25 @@ def dev_class_quality(spark: SparkSession, root: str) -> DataFrame:
         (F.col("n_correct") / F.col("n_pred")).alias("precision"),
         (F.col("n_correct") / F.col("n_true")).alias("recall"), "f1",
     )
+
+
+def score_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Class make-up of the test predictions against the train labels: for
+    every class name, its share of train rows and of test predictions and
+    the difference, to spot deliveries whose mix has shifted."""
+    from textloom.functions.text import as_text
+
+    model = TextClassifierModel.load(spark, trained_model_dir(spark, root))
+    predicted = model.transform(inputs.test_texts(spark, root).select("row_pos", "text"))
+    test = predicted.groupBy("label").agg(F.count("*").alias("n_test"))
+    train = inputs.train_texts(spark, root).groupBy(as_text("label").alias("label")).agg(
+        F.count("*").alias("n_train"))
+    both = train.join(test, "label", "full_outer").fillna(0, ["n_train", "n_test"])
+    # One row per class name, so the totals window sees only a handful of rows.
+    everything = Window.partitionBy()
+    out = both.select(
+        "label", "n_train", "n_test",
+        (F.col("n_train") / F.sum("n_train").over(everything)).alias("train_share"),
+        (F.col("n_test") / F.sum("n_test").over(everything)).alias("test_share"),
+    )
+    return out.withColumn("share_change", F.col("test_share") - F.col("train_share"))
