@@ -71,3 +71,12 @@ def test_score_drift_shares_sum_to_one(spark, root):
     assert sum(r["test_share"] for r in rows) == pytest.approx(1.0)
     assert sum(r["n_test"] for r in rows) == inputs.test_texts(spark, root).count()
     assert all(r["share_change"] == pytest.approx(r["test_share"] - r["train_share"]) for r in rows)
+
+
+def test_epoch_time_report_counts_every_train_row_once_per_epoch(spark, root):
+    rows = modeling.epoch_time_report(spark, root).orderBy("epoch").collect()
+    n_train = inputs.train_texts(spark, root).count()
+    assert [r["epoch"] for r in rows] == list(range(1, modeling.EPOCHS + 1))
+    assert all(r["train_rows"] == n_train for r in rows)
+    assert all(r["steps"] == modeling.classifier().steps_per_epoch for r in rows)
+    assert all(r["seconds"] > 0 and r["rows_per_second"] > 0 for r in rows)

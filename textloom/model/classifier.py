@@ -27,6 +27,7 @@ from __future__ import annotations
 import logging
 import math
 import threading
+import time
 import uuid
 from dataclasses import dataclass, field
 
@@ -400,6 +401,7 @@ class TextClassifier:
         writer = _BackgroundWriter()
         for epoch in range(start, self.epochs + 1):
             steps = self._epoch_buckets(epoch)
+            began, epoch_rows = time.monotonic(), 0
             for s in range(self.steps_per_epoch):
                 bc = broadcast_params(spark, params)
                 salt = (self.seed * 1_000_003 + epoch * 10_007 + s) & 0x7FFFFFFFFFFFFFFF
@@ -407,10 +409,13 @@ class TextClassifier:
                 grads, loss, count = gradient_sums(step_rows, net.config(), bc, salt)
                 bc.unpersist()
                 self._step(net, params, adam, grads, count, total_steps)
+                epoch_rows += count
                 log.info("epoch %d step %d: train loss %.5f over %d rows", epoch, s,
                          loss / count if count else float("nan"), count)
             metrics = self._evaluate(spark, net, params, enc_dev)
-            history.append({"epoch": epoch, **metrics})
+            # Train rows seen, steps and wall time (steps plus dev scoring) of the epoch.
+            history.append({"epoch": epoch, **metrics, "train_rows": int(epoch_rows),
+                            "steps": self.steps_per_epoch, "seconds": time.monotonic() - began})
             log.info("epoch %d: %s", epoch, metrics)
             if checkpoint_dir:
                 # Snapshots, since the next steps update the arrays in place.

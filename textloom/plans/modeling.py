@@ -285,3 +285,14 @@ def score_drift(spark: SparkSession, root: str) -> DataFrame:
         (F.col("n_test") / F.sum("n_test").over(everything)).alias("test_share"),
     )
     return out.withColumn("share_change", F.col("test_share") - F.col("train_share"))
+
+
+def epoch_time_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per epoch of the shared training run: train rows seen, gradient steps,
+    wall seconds (steps and dev scoring) and rows per second, to size a
+    cluster for the full data.  Epochs restored from a checkpoint keep the
+    figures recorded when they ran."""
+    _, _, result = train_run(spark, root)
+    rows = [(h["epoch"], h.get("train_rows"), h.get("steps"), h.get("seconds")) for h in result.history]
+    df = spark.createDataFrame(rows, "epoch int, train_rows bigint, steps int, seconds double")
+    return df.withColumn("rows_per_second", F.col("train_rows") / F.col("seconds"))

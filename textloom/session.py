@@ -43,7 +43,7 @@ def stable_name(*parts: object) -> str:
 
 # Bumped whenever the layout of saved models, checkpoints or job outputs
 # changes, so that a job never resumes from files of another layout.
-STORAGE_VERSION = 3
+STORAGE_VERSION = 4
 
 
 def job_dir(spark: SparkSession, job: str, *inputs: object) -> str:
