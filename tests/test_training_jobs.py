@@ -80,3 +80,22 @@ def test_epoch_time_report_counts_every_train_row_once_per_epoch(spark, root):
     assert all(r["train_rows"] == n_train for r in rows)
     assert all(r["steps"] == modeling.classifier().steps_per_epoch for r in rows)
     assert all(r["seconds"] > 0 and r["rows_per_second"] > 0 for r in rows)
+
+
+def test_dev_class_quality_matches_counts_of_the_predictions(spark, root):
+    model = TextClassifierModel.load(spark, modeling.trained_model_dir(spark, root))
+    known = set(model.vocabulary.labels)
+    # Missing labels count as the missing-value class, as everywhere else.
+    dev = inputs.dev_texts(spark, root).select("row_pos", "text", as_text("label").alias("gold"))
+    pairs = [(r["gold"], r["label"]) for r in model.transform(dev).collect() if r["gold"] in known]
+    report = {r["label"]: r for r in modeling.dev_class_quality(spark, root).collect()}
+    for name in {g for g, _ in pairs} | {p for _, p in pairs}:
+        support = sum(g == name for g, _ in pairs)
+        n_pred = sum(p == name for _, p in pairs)
+        n_correct = sum(g == p == name for g, p in pairs)
+        row = report[name]
+        assert (row["support"], row["n_pred"], row["n_correct"]) == (support, n_pred, n_correct)
+        if n_pred:
+            assert row["precision"] == pytest.approx(n_correct / n_pred)
+        if support:
+            assert row["recall"] == pytest.approx(n_correct / support)

@@ -14,12 +14,15 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from textloom.functions.scores import argmax
+from textloom.functions.text import as_text
 from textloom.model.classifier import TextClassifier, TextClassifierModel, TrainingStopped
 from textloom.model.distributed import ship_package
 from textloom.model.features import featurize
 from textloom.model.networks import LowRankAdapter
 from textloom.model.store import is_complete
-from textloom.operators.labels import first_rows
+from textloom.operators.labels import decode_labels, encode_labels, first_rows
+from textloom.operators.metrics import class_report, confusion_cells
 from textloom.operators.sampling import sample_per_class
 from textloom.plans import inputs
 from textloom.session import job_dir, run_dir, spread
@@ -248,10 +251,6 @@ def featurize_texts(spark: SparkSession, root: str) -> DataFrame:
 def dev_class_quality(spark: SparkSession, root: str) -> DataFrame:
     """Per-class quality of the trained model on dev rows of known classes:
     support, predicted rows, correct rows, precision, recall and F1."""
-    from textloom.functions.text import as_text
-    from textloom.operators.labels import encode_labels
-    from textloom.operators.metrics import class_report, confusion_cells
-
     model = TextClassifierModel.load(spark, trained_model_dir(spark, root))
     dev = inputs.dev_texts(spark, root).select("row_pos", "text", as_text("label").alias("gold"))
     known = encode_labels(dev, model.vocabulary, "gold", on_unseen="drop").withColumnRenamed("label_id", "gold_id")
@@ -260,8 +259,9 @@ def dev_class_quality(spark: SparkSession, root: str) -> DataFrame:
     names = model.vocabulary.to_df(spark).withColumnRenamed("label_id", "class_id")
     return report.join(F.broadcast(names), "class_id", "left").select(
         "class_id", "label", F.col("n_true").alias("support"), "n_pred", "n_correct",
-        (F.col("n_correct") / F.col("n_pred")).alias("precision"),
-        (F.col("n_correct") / F.col("n_true")).alias("recall"), "f1",
+        # A class never predicted (or never true) has no precision (recall).
+        F.try_divide("n_correct", "n_pred").cast("double").alias("precision"),
+        F.try_divide("n_correct", "n_true").cast("double").alias("recall"), "f1",
     )
 
 
@@ -269,11 +269,11 @@ def score_drift(spark: SparkSession, root: str) -> DataFrame:
     """Class make-up of the test predictions against the train labels: for
     every class name, its share of train rows and of test predictions and
     the difference, to spot deliveries whose mix has shifted."""
-    from textloom.functions.text import as_text
-
     model = TextClassifierModel.load(spark, trained_model_dir(spark, root))
-    predicted = model.transform(inputs.test_texts(spark, root).select("row_pos", "text"))
-    test = predicted.groupBy("label").agg(F.count("*").alias("n_test"))
+    # Count predictions per class id, then name the handful of aggregate rows.
+    scored = model.scores(inputs.test_texts(spark, root).select("row_pos", "text"))
+    per_id = scored.groupBy(argmax("logits").alias("label_id")).agg(F.count("*").alias("n_test"))
+    test = decode_labels(per_id, model.vocabulary, "label_id", "label").drop("label_id")
     train = inputs.train_texts(spark, root).groupBy(as_text("label").alias("label")).agg(
         F.count("*").alias("n_train"))
     both = train.join(test, "label", "full_outer").fillna(0, ["n_train", "n_test"])
