@@ -281,8 +281,9 @@ def score_drift(spark: SparkSession, root: str) -> DataFrame:
     everything = Window.partitionBy()
     out = both.select(
         "label", "n_train", "n_test",
-        (F.col("n_train") / F.sum("n_train").over(everything)).alias("train_share"),
-        (F.col("n_test") / F.sum("n_test").over(everything)).alias("test_share"),
+        # An empty side (no test rows yet) has no shares rather than an error.
+        F.try_divide(F.col("n_train"), F.sum("n_train").over(everything)).cast("double").alias("train_share"),
+        F.try_divide(F.col("n_test"), F.sum("n_test").over(everything)).cast("double").alias("test_share"),
     )
     return out.withColumn("share_change", F.col("test_share") - F.col("train_share"))
 
