@@ -66,21 +66,13 @@ def test_sample_per_class_caps_exactly_and_ignores_partitioning(spark):
     assert sorted(r[0] for r in a.select("row_pos").collect()) != sorted(r[0] for r in c.select("row_pos").collect())
 
 
-@pytest.mark.parametrize("small", [100_000, 10])
-def test_global_positions_are_a_dense_order(spark, monkeypatch, small):
-    from textloom.operators import ordering
-
-    monkeypatch.setattr(ordering, "SMALL_ROWS", small)
+def test_global_positions_are_a_dense_order(spark):
     df = spark.range(0, 1000).select((F.col("id") * 7919 % 1000).alias("k")).repartition(5)
-    got = sorted((r["k"], r["position"]) for r in global_positions(df, ["k"], partitions=4).collect())
+    got = sorted((r["k"], r["position"]) for r in global_positions(df, ["k"]).collect())
     assert got == [(i, i) for i in range(1000)]
 
 
-@pytest.mark.parametrize("small", [100_000, 10])
-def test_shuffle_is_a_permutation_independent_of_partitioning(spark, monkeypatch, small):
-    from textloom.operators import ordering
-
-    monkeypatch.setattr(ordering, "SMALL_ROWS", small)
+def test_shuffle_is_a_permutation_independent_of_partitioning(spark):
     df = spark.range(0, 500).withColumnRenamed("id", "row_pos")
     a = {r["row_pos"]: r["position"] for r in shuffle_positions(df, "row_pos", 42).collect()}
     b = {r["row_pos"]: r["position"] for r in shuffle_positions(df.repartition(3), "row_pos", 42).collect()}
@@ -156,24 +148,21 @@ def test_driver_vocabulary_equals_distributed(spark):
         L.Vocabulary.first_seen(df, limit=2)
 
 
-def test_positions_with_a_hot_first_key_spread_over_buckets(spark, monkeypatch):
-    from textloom.operators import ordering
-    from textloom.operators.ordering import _buckets
-
-    monkeypatch.setattr(ordering, "SMALL_ROWS", 10)
+def test_positions_with_a_hot_first_key(spark):
     # Made-up records: one file holds most of them, names share a long prefix.
     rows = [("file-000001.csv", i) for i in range(3000)] + [(f"file-{j:06d}.csv", 1) for j in range(2, 300)]
     df = spark.createDataFrame(rows, "f string, r int").repartition(4)
-    got = sorted((r["f"], r["r"], r["position"]) for r in global_positions(df, ["f", "r"], partitions=8).collect())
+    got = sorted((r["f"], r["r"], r["position"]) for r in global_positions(df, ["f", "r"]).collect())
     assert [p for _, _, p in got] == list(range(len(rows)))
-    keyed = df.select(F.col("f").alias("_k0"), F.col("r").alias("_k1"))
-    buckets = keyed.select(_buckets(8, False, keyed, ["_k0", "_k1"]).alias("b"))
-    hot = buckets.where(F.col("b").isNotNull()).groupBy("b").count().collect()
-    assert len(hot) >= 6
-    assert max(r["count"] for r in hot) < 0.4 * len(rows)
 
 
-def test_positions_refuse_repeated_keys(spark):
-    df = spark.createDataFrame([(1,), (1,), (2,)], "k int")
-    with pytest.raises(ValueError, match="unique"):
-        global_positions(df, ["k"]).collect()
+@pytest.mark.parametrize("copies", [1, 3000])
+def test_repeated_keys_get_neighbouring_positions(spark, copies):
+    df = spark.createDataFrame([(1,), (None,), (2,)], "k int").withColumn(
+        "n", F.explode(F.sequence(F.lit(1), F.lit(copies))))
+    got = sorted((r["position"], r["k"] or 0) for r in global_positions(df, ["k"]).collect())
+    assert got == list(enumerate([0] * copies + [1] * copies + [2] * copies))
+
+
+def test_positions_of_an_empty_table(spark):
+    assert global_positions(spark.range(0), ["id"]).collect() == []

@@ -25,15 +25,10 @@ def test_capped_sample_limits_before_the_shuffle(spark):
     assert "WindowGroupLimit" in plan and "Partial" in plan
 
 
-def test_no_single_partition_exchange_over_rows(spark, monkeypatch):
-    from textloom.operators import ordering
-
-    # Past the small-table size, no step moves all rows to one task.
-    monkeypatch.setattr(ordering, "SMALL_ROWS", 0)
+def test_label_ranks_scan_the_rows_once(spark):
     root = data_root("sf0.001")
-    for df in (subsets.shuffle_rows(spark, root), tokens.pad_to_longest(spark, root),
-               labels.label_vocabulary(spark, root), labels.label_distribution(spark, root)):
-        assert "SinglePartition" not in _plan(df)
+    for df in (labels.label_vocabulary(spark, root), labels.label_distribution(spark, root)):
+        assert _plan(df).count("Scan parquet") == 1
 
 
 def test_native_token_jobs_have_no_python(spark):

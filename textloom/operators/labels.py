@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from textloom.functions.text import MISSING_TOKENS, as_text, is_missing
-from textloom.operators.ordering import global_positions
 
 # Largest vocabulary joined as a broadcast.
 BROADCAST_CLASSES = 100_000
@@ -33,8 +32,8 @@ def label_vocabulary(df: DataFrame, label_col: str = "label", order_col: str = "
     """
     names = df.select(as_text(label_col).alias("label"), F.col(order_col).alias("_first"))
     firsts = names.groupBy("label").agg(F.min("_first").alias("_first"))
-    ranked = global_positions(firsts, ["_first", "label"], "_id")
-    return ranked.select("label", F.col("_id").cast("int").alias("label_id"))
+    rank = F.row_number().over(Window.orderBy("_first", "label"))
+    return firsts.select("label", (rank - 1).cast("int").alias("label_id"))
 
 
 class Vocabulary:
@@ -144,8 +143,7 @@ def label_distribution(df: DataFrame, label_col: str = "label") -> DataFrame:
     (most first) then by label in code-point order."""
     kept = df.where(~is_missing(label_col, MISSING_TOKENS))
     counts = kept.groupBy(F.col(label_col).alias("label")).agg(F.count("*").alias("n_rows"))
-    ranked = global_positions(counts, [-F.col("n_rows"), F.col("label")], "_pos")
-    return ranked.withColumn("rank", (F.col("_pos") + 1).cast("int")).drop("_pos")
+    return counts.withColumn("rank", F.row_number().over(Window.orderBy(F.desc("n_rows"), "label")).cast("int"))
 
 
 def class_shares(df: DataFrame, split_col: str = "split", label_col: str = "label") -> DataFrame:

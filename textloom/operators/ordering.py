@@ -1,140 +1,48 @@
 """Global row numbers without sending every row to one task.
 
-Rows are first given a bucket by a fixed, monotone function of the ordering
-key: equal-width slices of a hash prefix for random orders, or range bounds
-taken once from a small sample of whole keys (sorted on the driver) and
-found by a compiled binary search otherwise.  The bucket
-counts (one row per bucket) come from a partial aggregate and become
-offsets on the driver; one shuffle on the bucket then sorts each bucket and
-numbers its rows.  A row's position is its bucket's offset plus its number
-inside the bucket.  Because the bucket is a pure function of the key, counts
-and rows always agree, even when a task is retried or recomputed.  A table
-whose row count is at most ``SMALL_ROWS`` skips the buckets: its keys alone
-are numbered in one task and joined back as a broadcast.
+Rows are spread over the tasks by ranges of the ordering key, sorted within
+each task, and written once to the shared checkpoint folder with their number
+inside the task.  Counting rows per task gives each task's offset, one row per
+task, and a row's position is its offset plus its number.  The source is read
+once to write the rows (and once by Spark's own range sampling).
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-# Hex digits of a hash key used to place a row in a bucket.
-_HEX_DIGITS = 8
-# Up to this many rows, keys are numbered in one task (a size checked by a
-# count first) instead of by buckets.
-SMALL_ROWS = 100_000
-
-
-def _cols(order: Sequence[Column | str]) -> list[Column]:
-    return [F.col(c) if isinstance(c, str) else c for c in order]
-
-
-def _sort_key(value):
-    """Python ordering that matches Spark's ascending order of one key value
-    (nulls first, NaN last, strings by code point)."""
-    if value is None:
-        return (0, 0)
-    if isinstance(value, float) and math.isnan(value):
-        return (2, 0)
-    if isinstance(value, tuple):
-        return (1, tuple(_sort_key(v) for v in value))
-    return (1, value)
-
-
-def _literal(value, dtype: T.DataType) -> Column:
-    """A literal of ``dtype``; struct values are built field by field."""
-    if isinstance(dtype, T.StructType):
-        if value is None:
-            return F.lit(None).cast(dtype)
-        return F.struct(*[_literal(v, f.dataType).alias(f.name) for v, f in zip(value, dtype.fields)])
-    return F.lit(value).cast(dtype)
-
-
-def _bucket_of(key: Column, bounds: list[Column]) -> Column:
-    """Number of ``bounds`` (sorted) at or below ``key``: a balanced tree of
-    CASE expressions, so a row costs log2(len(bounds)) compiled comparisons."""
-
-    def search(lo: int, hi: int) -> Column:
-        if lo >= hi:
-            return F.lit(lo)
-        mid = (lo + hi) // 2
-        return F.when(key >= bounds[mid], search(mid + 1, hi)).otherwise(search(lo, mid))
-
-    return search(0, len(bounds))
-
-
-def _buckets(n_buckets: int, hashed: bool, keyed: DataFrame, keys: list[str], total: int | None = None) -> Column:
-    if hashed:
-        head = F.conv(F.substring(F.col(keys[0]), 1, _HEX_DIGITS), 16, 10).cast("double")
-        return F.floor(head * n_buckets / float(16 ** _HEX_DIGITS)).cast("int")
-    if n_buckets <= 1:
-        return F.lit(0)
-    # Range bounds from a sample of whole keys (about 20 per bucket), sorted on
-    # the driver and then held fixed as literals in the plan.
-    total = keyed.count() if total is None else total
-    if total == 0:
-        return F.lit(0)
-    fraction = min(1.0, 20.0 * n_buckets / total)
-    sample = keyed.select(*keys).sample(False, fraction, seed=17).collect()
-    ordered = sorted((tuple(r) for r in sample), key=lambda t: tuple(_sort_key(v) for v in t))
-    picks = [ordered[(i * len(ordered)) // n_buckets] for i in range(1, n_buckets) if ordered]
-    distinct = []
-    for p in picks:
-        if not distinct or p != distinct[-1]:
-            distinct.append(p)
-    if not distinct:
-        return F.lit(0)
-    types = [keyed.schema[k].dataType for k in keys]
-    key = F.struct(*[F.col(k).alias(f"f{i}") for i, k in enumerate(keys)])
-    bounds = [F.struct(*[_literal(v, t).alias(f"f{i}") for i, (v, t) in enumerate(zip(b, types))])
-              for b in distinct]
-    return _bucket_of(key, bounds).cast("int")
-
-
-def global_positions(
-    df: DataFrame,
-    order: Sequence[Column | str],
-    out: str = "position",
-    partitions: int | None = None,
-    hashed: bool = False,
-) -> DataFrame:
-    """Add ``out``: 0-based position of each row in ``order`` (keys unique).
 
-    ``hashed`` says the first key is a uniform lower-case hex hash, so
-    buckets are slices of its prefix and no sampling job is needed.
+from textloom.session import settle
+
+# monotonically_increasing_id() holds the partition above this bit and the
+# row's number within the partition below it.
+_ROW_BITS = 33
+
+
+def global_positions(df: DataFrame, order: Sequence[Column | str], out: str = "position") -> DataFrame:
+    """Add ``out``: the 0-based position of each row in ``order``.
+
+    Rows with equal keys get neighbouring positions, in no set order; give a
+    unique last key where that matters.
     """
-    cols = _cols(order)
-    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    keys = [f"_k{i}" for i in range(len(cols))]
-    keyed = df.select("*", *[c.alias(k) for c, k in zip(cols, keys)])
-    total = keyed.count()
-    if total <= SMALL_ROWS:
-        # A proven-small table: number its keys in one task and broadcast the
-        # positions back, so wide rows never move.
-        key_rows = keyed.select(*keys)
-        if key_rows.distinct().count() != total:
-            raise ValueError("ordering keys must be unique")
-        ranks = keyed.select(*[F.col(k).alias(f"_r{i}") for i, k in enumerate(keys)]).withColumn(
-            out, (F.row_number().over(Window.orderBy(*[f"_r{i}" for i in range(len(keys))])) - 1).cast("bigint"))
-        cond = [keyed[k].eqNullSafe(ranks[f"_r{i}"]) for i, k in enumerate(keys)]
-        return keyed.join(F.broadcast(ranks), cond).drop(*keys, *[f"_r{i}" for i in range(len(keys))])
-    keyed = keyed.withColumn("_bucket", _buckets(n, hashed, keyed, keys, total))
-    counts = keyed.groupBy("_bucket").count().collect()
-    offsets, running = {}, 0
-    for r in sorted(counts, key=lambda r: r["_bucket"]):
-        offsets[r["_bucket"]] = running
-        running += r["count"]
-    offset_map = F.create_map(*[x for b, o in offsets.items() for x in (F.lit(b), F.lit(o).cast("bigint"))]) \
-        if offsets else F.create_map().cast("map<int,bigint>")
-    w = Window.partitionBy("_bucket").orderBy(*keys)
-    numbered = keyed.repartition(n, "_bucket").withColumn("_rn", F.row_number().over(w))
-    return numbered.withColumn(
-        out, (F.coalesce(F.element_at(offset_map, F.col("_bucket")), F.lit(0)) + F.col("_rn") - 1).cast("bigint")
-    ).drop("_bucket", "_rn", *keys)
+    keys = [f"_k{i}" for i in range(len(order))]
+    keyed = df.select("*", *[(F.col(c) if isinstance(c, str) else c).alias(k) for c, k in zip(order, keys)])
+    placed = settle(
+        keyed.repartitionByRange(*keys).sortWithinPartitions(*keys).drop(*keys)
+        .withColumn("_row", F.monotonically_increasing_id())
+    )
+    part = F.shiftright("_row", _ROW_BITS).alias("_part")
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = placed.groupBy(part).agg(F.count("*").alias("_n")).select(
+        "_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    local = F.col("_row").bitwiseAND(F.lit((1 << _ROW_BITS) - 1))
+    return (
+        placed.withColumn("_part", part).join(F.broadcast(offsets), "_part")
+        .withColumn(out, (F.col("_offset") + local).cast("bigint"))
+        .drop("_part", "_row", "_offset")
+    )
 
 
 def seeded_key(seed: int, key: Column | str, salt: str = "") -> Column:
@@ -149,7 +57,7 @@ def seeded_key(seed: int, key: Column | str, salt: str = "") -> Column:
 
 def shuffle_positions(df: DataFrame, key: str, seed: int = 42, out: str = "position") -> DataFrame:
     """A seeded random permutation of the rows, numbered 0..n-1."""
-    return global_positions(df, [seeded_key(seed, key, "shuffle"), F.col(key)], out, hashed=True)
+    return global_positions(df, [seeded_key(seed, key, "shuffle"), F.col(key)], out)
 
 
 def assign_batches(

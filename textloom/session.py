@@ -7,7 +7,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _SUBDIR = "textloom"
 
@@ -58,6 +58,16 @@ def run_dir(spark: SparkSession, job: str, *inputs: object) -> str:
     return f"{job_dir(spark, job, *inputs)}/run-{uuid.uuid4().hex}"
 
 
+def settle(df: DataFrame) -> DataFrame:
+    """``df`` written once to the shared checkpoint folder.
+
+    Later steps read the written rows: they do not recompute them, and a lost
+    executor takes none of them along.
+    """
+    work_dir(df.sparkSession)  # names the checkpoint folder
+    return df.checkpoint()
+
+
 def is_local_path(path: str) -> bool:
     return path.startswith("file:") or "://" not in path
 
