@@ -19,8 +19,9 @@ from textloom.session import run_dir, settle
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that neither the fixed limits nor the rules learned from ``labels`` reject."""
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet").select("doc_id", "quality")
-    labelled = docs.select("doc_id", "text").join(labels, "doc_id")
-    rules = quality_rules.learn_rules(settle(quality_rules.with_statistics(labelled).drop("text")))
+    # Only the statistics meet the labels; no text is shuffled for them.
+    measured = settle(quality_rules.with_statistics(docs.select("doc_id", "text")).drop("text"))
+    rules = quality_rules.learn_rules(measured.join(labels, "doc_id"))
     return quality_rules.keep_good(docs, rules)
 
 
