@@ -147,7 +147,7 @@ def learn_rules(
     names = list(FEATURES)
     rows = settle(labelled.where(F.col(label_col).isNotNull()).select(
         *[F.col(n).cast("double").alias(n) for n in names], (F.col(label_col) == 0).alias("_bad"),
-        (F.pmod(F.xxhash64(*names), F.lit(3)) > 0).alias("_grow"),
+        (F.pmod(F.xxhash64(*labelled.columns), F.lit(3)) > 0).alias("_grow"),
     ))
     points = [i / bins for i in range(1, bins)]
     summary = rows.agg(F.count("*").alias("n"), *[

@@ -39,7 +39,7 @@ _BEFORE = 40
 class NoveltyScan:
     """Finds the spans (start, end, kind) of one text after another."""
 
-    def __init__(self, min_bytes_per_char: float = 0.6):
+    def __init__(self, min_bytes_per_char: float = 0.8):
         self.least = min_bytes_per_char
         known = zstandard.ZstdCompressionDict(IDENTIFIERS.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
         self.size = lambda text, z=zstandard.ZstdCompressor(level=3, dict_data=known): len(z.compress(text.encode()))
