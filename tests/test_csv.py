@@ -94,3 +94,15 @@ def test_write_then_read_is_lossless(spark):
         F.col("row_pos").cast("long"), F.col("id").cast("long"), "text"
     )
     assert sorted(tuple(r) for r in back.collect()) == sorted(rows)
+
+
+# Made-up file with a carriage return inside a field and with broken records.
+def test_lone_carriage_returns_stay_and_broken_records_are_kept_whole(spark):
+    from textloom.sources.csv_content import parse_labelled_files
+
+    content = 'text,label\r\nab\rcd,x\r\nfoo,"lab"junk\n"a ""b""\nc",y\n"open,z\nlast,w'
+    files = spark.createDataFrame([("f", "train", content)], "file_name string, kind string, content string")
+    parsed = parse_labelled_files(files)
+    assert [tuple(r) for r in parsed.rows.orderBy("record_no").select("text", "label").collect()] == [
+        ("ab\rcd", "x"), ('a "b"\nc', "y"), ("last", "w")]
+    assert [r["record"] for r in parsed.quarantine.orderBy("record_no").collect()] == ['foo,"lab"junk', '"open,z']

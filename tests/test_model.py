@@ -6,6 +6,7 @@ import tempfile
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from textloom.model.classifier import TextClassifier, TextClassifierModel, TrainingStopped
 from textloom.model.features import bag_of_ids
@@ -107,7 +108,8 @@ def test_loading_needs_folder_and_label_map(spark):
     path = tempfile.mkdtemp(prefix="model-") + "/m"
     model.save(spark, path)
     import os
-    os.remove(os.path.join(path, "labels", "_SUCCESS"))
+    (version,) = os.listdir(path)
+    os.remove(os.path.join(path, version, "labels", "_SUCCESS"))
     with pytest.raises(ValueError, match="label map"):
         TextClassifierModel.load(spark, path)
 
@@ -157,3 +159,45 @@ def test_gradient_sums_are_the_same_through_a_two_level_tree(spark, monkeypatch)
         assert a.keys() == b.keys()
         for k in a:
             assert np.allclose(a[k], b[k], rtol=1e-12, atol=1e-15)
+
+
+def test_changed_rows_are_trained_anew(spark):
+    train, dev = _toy_tables(spark)
+    est = TextClassifier(epochs=2, steps_per_epoch=2, feature_dim=256)
+    folder = tempfile.mkdtemp(prefix="ckpt-")
+    losses = [[h["eval_loss"] for h in est.fit(rows, dev, checkpoint_dir=folder).history]
+              for rows in (train, train.withColumn("text", F.lit("same")), train.repartition(2))]
+    assert losses[0] != losses[1] and losses[0] == losses[2]
+
+
+def test_best_epoch_is_kept_without_a_checkpoint_folder(spark, monkeypatch):
+    train, dev = _toy_tables(spark)
+    est = TextClassifier(epochs=3, steps_per_epoch=1, feature_dim=64)
+    seen = []
+
+    def rising(spark, net, params, rows):
+        seen.append({k: v.copy() for k, v in params.items()})
+        return {"eval_loss": float(len(seen)), "accuracy": 0.0, "f1_weighted": 0.0, "n_rows": 1}
+
+    monkeypatch.setattr(est, "_evaluate", rising)
+    result = est.fit(train, dev)
+    assert result.best_epoch == 1
+    assert all((result.model.params[k] == v).all() for k, v in seen[0].items())
+
+
+def test_a_save_that_breaks_off_leaves_the_old_model(spark, monkeypatch):
+    from textloom.model import store
+
+    train, _ = _toy_tables(spark)
+    model = TextClassifier(epochs=1, steps_per_epoch=1, feature_dim=64).fit(train).model
+    path = tempfile.mkdtemp(prefix="model-") + "/m"
+    model.save(spark, path)
+    before = TextClassifierModel.load(spark, path)
+
+    def broken(*args):
+        raise OSError("disk full")
+
+    monkeypatch.setattr(store, "write_json", broken)
+    with pytest.raises(OSError):
+        model.save(spark, path)
+    assert TextClassifierModel.load(spark, path) is before

@@ -43,7 +43,7 @@ from textloom.model.distributed import broadcast_params, gradient_sums, score_ro
 from textloom.model.features import model_ids
 from textloom.model.networks import NETWORKS, network_from_config
 from textloom.operators.labels import Vocabulary, decode_labels, encode_labels
-from textloom.session import path_exists, spread
+from textloom.session import content_id, input_splits, spread, stable_name
 from textloom.sources.checks import require_columns
 
 log = logging.getLogger(__name__)
@@ -120,8 +120,24 @@ class TextClassifierModel:
         scored = self.scores(df, text_col).withColumn("label_id", argmax("logits"))
         return decode_labels(scored.drop(out), self.vocabulary, "label_id", out)
 
+    @staticmethod
+    def _latest(spark: SparkSession, path: str) -> str | None:
+        """The newest complete version in a model folder."""
+        done = [v for v in store.list_children(spark, path) if v.startswith("version=")
+                and store.is_complete(spark, f"{path}/{v}/metadata")]
+        return f"{path}/{max(done)}" if done else None
+
+    @classmethod
+    def exists(cls, spark: SparkSession, path: str) -> bool:
+        return cls._latest(spark, path) is not None
+
     def save(self, spark: SparkSession, path: str) -> None:
-        """Write the model folder: weights, label map, then metadata last."""
+        """Write a new version into the model folder, its metadata last.
+
+        A version counts once its metadata is complete, so a save that breaks
+        off leaves the model before it in use.
+        """
+        path = f"{path}/version={time.time_ns():020d}"
         trainable, total = self.param_counts()
         store.write_tensors(spark, self.params, f"{path}/weights")
         self.vocabulary.to_df(spark).coalesce(1).write.mode("overwrite").parquet(f"{path}/labels")
@@ -141,8 +157,9 @@ class TextClassifierModel:
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> TextClassifierModel:
         """Read a model folder; a missing folder or label map is an error."""
-        if not path_exists(spark, path) or not store.is_complete(spark, f"{path}/metadata"):
-            raise FileNotFoundError(f"no saved model at {path}")
+        folder, path = path, cls._latest(spark, path)
+        if path is None:
+            raise FileNotFoundError(f"no saved model at {folder}")
         if not store.is_complete(spark, f"{path}/labels"):
             raise ValueError(f"the model at {path} has no saved label map")
         meta = store.read_json(spark, f"{path}/metadata")
@@ -201,6 +218,13 @@ class _Adam:
     t: int = 0
 
 
+def _best(history: list[dict]) -> dict:
+    """The epoch with the lowest dev loss, the earliest on ties; losses that
+    are no number come last."""
+    return min(history, key=lambda h: (math.isnan(h["eval_loss"]), 0.0 if math.isnan(h["eval_loss"]) else h["eval_loss"],
+                                       h["epoch"]))
+
+
 class TextClassifier:
     """Estimator of a :class:`TextClassifierModel` from labelled text rows."""
 
@@ -348,13 +372,16 @@ class TextClassifier:
             "bucket", F.pmod(F.xxhash64(F.lit(self.seed), F.col("key")), F.lit(self.buckets)).cast("int")
         )
         if checkpoint_dir:
+            # Other rows or settings start afresh beside what is there.
+            data = content_id(*[df.select(key_col, text_col, label_col) for df in (train, dev) if df is not None])
+            checkpoint_dir = f"{checkpoint_dir}/{stable_name(data, sorted(self.settings().items()))}"
             # Written once, partitioned by bucket: each step reads only its
             # buckets, and the table outlives lost executors and restarts.
             enc_path = f"{checkpoint_dir}/encoded_train"
             if not store.is_complete(spark, enc_path):
                 # Each bucket is spread over a few tasks (sub-buckets), so every
                 # task writes files for few buckets and no task holds a whole one.
-                width = max(enc_train.rdd.getNumPartitions(), spark.sparkContext.defaultParallelism, self.buckets)
+                width = max(input_splits(train), spark.sparkContext.defaultParallelism, self.buckets)
                 fanout = max(1, width // self.buckets)
                 sub = F.pmod(F.xxhash64(F.col("key"), F.lit(7)), F.lit(fanout))
                 enc_train.repartition(width, "bucket", sub).write.mode("overwrite").partitionBy("bucket").parquet(
@@ -362,7 +389,7 @@ class TextClassifier:
             enc_train = spark.read.parquet(enc_path)
         else:
             enc_train = enc_train.repartition(
-                max(enc_train.rdd.getNumPartitions(), spark.sparkContext.defaultParallelism), "key"
+                max(input_splits(train), spark.sparkContext.defaultParallelism), "key"
             ).persist(StorageLevel.MEMORY_AND_DISK)
         n_train = enc_train.count()
         log.info("train rows encoded: %d", n_train)
@@ -417,6 +444,8 @@ class TextClassifier:
             history.append({"epoch": epoch, **metrics, "train_rows": int(epoch_rows),
                             "steps": self.steps_per_epoch, "seconds": time.monotonic() - began})
             log.info("epoch %d: %s", epoch, metrics)
+            if not checkpoint_dir and _best(history)["epoch"] == epoch:
+                best_params = {k: v.copy() for k, v in params.items()}
             if checkpoint_dir:
                 # Snapshots, since the next steps update the arrays in place.
                 snap = _Adam({k: v.copy() for k, v in adam.m.items()}, {k: v.copy() for k, v in adam.v.items()}, adam.t)
@@ -430,15 +459,12 @@ class TextClassifier:
                 raise TrainingStopped(f"stopped after epoch {epoch}")
 
         writer.wait()
-        best = min(history, key=lambda h: (math.isnan(h["eval_loss"]), h["eval_loss"] if not
-                                           math.isnan(h["eval_loss"]) else 0.0, h["epoch"]))
-        best_epoch = best["epoch"]
+        best_epoch = _best(history)["epoch"]
         if checkpoint_dir and best_epoch != history[-1]["epoch"]:
             saved = store.read_tensors(spark, f"{self._epoch_dir(checkpoint_dir, best_epoch)}/weights")
             params = {k: saved[k] for k in params}
-        elif not checkpoint_dir and best_epoch != history[-1]["epoch"]:
-            log.warning("no checkpoint folder: returning the last epoch, not the best one")
-            best_epoch = history[-1]["epoch"]
+        elif not checkpoint_dir:
+            params = best_params
         enc_train.unpersist()
         if enc_dev is not None:
             enc_dev.unpersist()

@@ -25,6 +25,7 @@ from pyspark.sql import types as T
 
 from textloom.model.features import bag_of_ids
 from textloom.model.networks import network_from_config
+from textloom.session import input_splits
 
 # Partial gradient sums travel as binary blocks: the touched row indexes of
 # one block of a tensor (int32) and their values (float64, row-major).  Raw
@@ -163,7 +164,7 @@ def gradient_sums(
 
     partial = rows.select(ids_col, label_col, key_col).mapInArrow(task, GRADIENT_SCHEMA)
     n_reduce = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    n_map = rows.rdd.getNumPartitions()
+    n_map = input_splits(rows)
     if n_map > TREE_FANIN:
         # Two-level tree: first add up the partial sums of about sqrt(n_map)
         # map tasks per block, then the few results per block.
@@ -181,13 +182,17 @@ def gradient_sums(
 
 
 def _sum_blocks_task(batches):
-    """Reduce side: add up the partial sums of the same tensor rows."""
-    tables = [pa.Table.from_batches([rb]) for rb in batches if rb.num_rows]
-    if not tables:
-        return
-    for name, (rows, values) in _decode(pa.concat_tables(tables)).items():
-        keys, sums = _sum_by_row(rows, values)
-        batch = _block_batch(name, keys, sums)
+    """Reduce side: add up the partial sums of the same tensor rows as they
+    arrive, so that memory holds one sum and not all parts."""
+    sums = {}
+    for rb in batches:
+        for name, (rows, values) in _decode(rb).items():
+            if name in sums:
+                rows = np.concatenate([sums[name][0], rows])
+                values = np.concatenate([sums[name][1], values])
+            sums[name] = _sum_by_row(rows, values)
+    for name, (keys, total) in sums.items():
+        batch = _block_batch(name, keys, total)
         if batch is not None:
             yield batch
 

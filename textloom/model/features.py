@@ -20,10 +20,10 @@ from textloom.functions.tokens import ID_SPACE, MAX_LENGTH, hashed_ids, word_tok
 FEATURE_DIM = ID_SPACE
 
 
-def model_ids(text: Column | str, max_length: int = MAX_LENGTH) -> Column:
+def model_ids(text: Column | str, max_length: int | None = MAX_LENGTH) -> Column:
     """Ids the encoder sees: the first ``max_length - 2`` tokens of the text,
-    missing texts read as 'nan'."""
-    return hashed_ids(word_tokens(as_text(text)), limit=max_length - 2)
+    or all of them if it is None; missing texts are read as 'nan'."""
+    return hashed_ids(word_tokens(as_text(text)), limit=None if max_length is None else max_length - 2)
 
 
 class SparseRows:
@@ -96,7 +96,7 @@ def sub_batches(batch: SparseRows, width: int, budget: int = 1 << 21):
         lo = hi
 
 
-def featurize(df, text_col: str = "text", dim: int = FEATURE_DIM, max_length: int = 512):
+def featurize(df, text_col: str = "text", dim: int = FEATURE_DIM, max_length: int | None = 512):
     """Add the frozen encoder's vector of each text as ``feature_indices`` and
     ``feature_values`` (sparse, width ``dim``, unit L2 norm; empty for a text
     without tokens).  A narrow Arrow map, no shuffle."""

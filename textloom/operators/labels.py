@@ -1,8 +1,8 @@
 """Class names, the first-seen label vocabulary, and label encoding.
 
-The vocabulary is small (one row per class), so once built it is collected
-with a row limit and joined back as a broadcast; a vocabulary above the limit
-is joined with an ordinary shuffle join instead.
+A vocabulary is a table with one row per class.  Encoding joins it as a table,
+so it may have any size; a model head needs it on the driver, as a
+``Vocabulary`` with a limit on its rows.
 """
 
 from __future__ import annotations
@@ -101,7 +101,7 @@ def encode_labels(
     how = "inner" if on_unseen == "drop" else "left"
     out = named.join(side, "_class", how)
     if on_unseen == "error":
-        missing = unseen_labels(df, vocab, label_col).limit(20).collect()
+        missing = unseen_labels(df, vocab, label_col).collect()
         if missing:
             names = ", ".join(repr(r["label"]) for r in missing)
             raise ValueError(f"labels not in the vocabulary: {names}")

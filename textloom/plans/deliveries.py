@@ -21,7 +21,7 @@ from textloom.operators.ordering import global_positions, shuffle_positions
 from textloom.operators.sampling import sample_per_class
 from textloom.plans import inputs
 from textloom.plans.modeling import EPOCHS, trained_model_dir, write_submission
-from textloom.session import job_dir, path_exists, run_dir, stable_name
+from textloom.session import job_dir, run_dir, stable_name
 from textloom.sources.csv_content import (
     LABELLED_COLUMNS,
     TEST_COLUMNS,
@@ -47,7 +47,7 @@ def keep_side_tables(spark: SparkSession, parsed: ParsedCsv, base: str) -> None:
     and log each rejected file with the columns it lacks."""
     parsed.quarantine.write.mode("overwrite").parquet(f"{base}/quarantine")
     parsed.rejected.write.mode("overwrite").parquet(f"{base}/rejected")
-    for r in spark.read.parquet(f"{base}/rejected").limit(100).collect():
+    for r in spark.read.parquet(f"{base}/rejected").select("file_name", "error").toLocalIterator():
         log.error("rejected %s: %s", r["file_name"], r["error"])
     n = spark.read.parquet(f"{base}/quarantine").count()
     if n:
@@ -159,15 +159,14 @@ def train_from_csv(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
-def predict_from_csv(spark: SparkSession, root: str) -> DataFrame:
+def predict_from_csv(spark: SparkSession, root: str, model_dir: str | None = None) -> DataFrame:
     """The prediction job on raw files: parse the test files, score them with
-    the saved model, write id,label and log the first five rows."""
+    the model saved in ``model_dir`` (by default that of the folder's shared
+    run), write id,label and log the first five rows."""
     parsed = parse_test_files(_files(spark, root, ("test",)))
     base = run_dir(spark, "predict_from_csv", root)
     keep_side_tables(spark, parsed, base)
-    csv_model = job_dir(spark, "train_from_csv", root) + "/model"
-    model_dir = csv_model if path_exists(spark, f"{csv_model}/metadata") else trained_model_dir(spark, root)
-    model = TextClassifierModel.load(spark, model_dir)
+    model = TextClassifierModel.load(spark, model_dir or trained_model_dir(spark, root))
     records = _ordered_records(parsed.rows)
     scored = model.transform(records.select("row_pos", "file_name", "record_no", "id", "text"))
     # Score once: the table of scored records feeds both the CSV and the result.

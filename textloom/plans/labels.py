@@ -27,8 +27,8 @@ def label_vocabulary(spark: SparkSession, root: str) -> DataFrame:
     return L.label_vocabulary(inputs.train_texts(spark, root))
 
 
-def _train_vocab(spark: SparkSession, root: str) -> L.Vocabulary:
-    return L.Vocabulary.first_seen(inputs.train_texts(spark, root))
+def _train_vocab(spark: SparkSession, root: str) -> DataFrame:
+    return L.label_vocabulary(inputs.train_texts(spark, root))
 
 
 def encode_train_labels(spark: SparkSession, root: str) -> DataFrame:

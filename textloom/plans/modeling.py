@@ -20,12 +20,11 @@ from textloom.model.classifier import TextClassifier, TextClassifierModel, Train
 from textloom.model.distributed import ship_package
 from textloom.model.features import featurize
 from textloom.model.networks import LowRankAdapter
-from textloom.model.store import is_complete
 from textloom.operators.labels import decode_labels, encode_labels, first_rows
 from textloom.operators.metrics import class_report, confusion_cells
 from textloom.operators.sampling import sample_per_class
 from textloom.plans import inputs
-from textloom.session import job_dir, run_dir, spread
+from textloom.session import content_id, job_dir, run_dir, spread
 from textloom.sources.checks import require_columns
 from textloom.sources.csv_content import read_text_csv, write_text_csv
 
@@ -39,11 +38,17 @@ def classifier(kind: str = "head", epochs: int = EPOCHS) -> TextClassifier:
     return TextClassifier(kind=kind, epochs=epochs)
 
 
+def _run_folder(spark: SparkSession, root: str, kind: str = "head") -> str:
+    """Where the shared run lives: changed rows or settings make a new one."""
+    data = content_id(inputs.train_texts(spark, root), inputs.dev_texts(spark, root))
+    return job_dir(spark, f"train_{kind}", data, sorted(classifier(kind).settings().items()))
+
+
 def train_run(spark: SparkSession, root: str, kind: str = "head"):
     """Train (or resume) the shared run of a data folder; save its best model
     and history.  Returns (model folder, history DataFrame, result)."""
     est = classifier(kind)
-    base = job_dir(spark, f"train_{kind}", root, sorted(est.settings().items()))
+    base = _run_folder(spark, root, kind)
     model_dir, history_dir = f"{base}/model", run_dir(spark, "train_history", root)
     train, dev = inputs.train_texts(spark, root), inputs.dev_texts(spark, root)
     result = est.fit(train, dev, checkpoint_dir=f"{base}/checkpoints")
@@ -56,8 +61,8 @@ def train_run(spark: SparkSession, root: str, kind: str = "head"):
 
 def trained_model_dir(spark: SparkSession, root: str) -> str:
     """Folder of the saved model of the shared run, training it if needed."""
-    model_dir = job_dir(spark, "train_head", root, sorted(classifier().settings().items())) + "/model"
-    if not is_complete(spark, f"{model_dir}/metadata"):
+    model_dir = _run_folder(spark, root) + "/model"
+    if not TextClassifierModel.exists(spark, model_dir):
         train_run(spark, root)
     return model_dir
 
@@ -243,7 +248,7 @@ def parameter_counts(spark: SparkSession, root: str) -> DataFrame:
 def featurize_texts(spark: SparkSession, root: str) -> DataFrame:
     """The frozen encoder's fixed-width vector of every train, dev and test text."""
     rows = spread(inputs.all_splits(spark, root).select("split", "row_pos", "text"))
-    return featurize(rows, "text", TextClassifier().feature_dim).select(
+    return featurize(rows, "text", TextClassifier().feature_dim, max_length=None).select(
         "split", "row_pos", "feature_indices", "feature_values"
     )
 

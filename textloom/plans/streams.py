@@ -43,8 +43,9 @@ def streaming_eval_metrics(spark: SparkSession, root: str) -> DataFrame:
 
 def streaming_score(spark: SparkSession, root: str) -> DataFrame:
     """Test rows scored as they arrive, appended to a Parquet table."""
-    base = job_dir(spark, "streaming_score", root)
-    model = TextClassifierModel.load(spark, trained_model_dir(spark, root))
+    model_dir = trained_model_dir(spark, root)
+    base = job_dir(spark, "streaming_score", root, model_dir)
+    model = TextClassifierModel.load(spark, model_dir)
     rows = _stream(spark, root, "test_texts").select("row_pos", "id", "text")
     jobs.start_scoring(rows, model, f"{base}/out", f"{base}/checkpoint").awaitTermination()
     return spark.read.parquet(f"{base}/out").select("row_pos", "id", "logits", "label_id", "label")

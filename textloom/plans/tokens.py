@@ -112,20 +112,19 @@ def batch_padding_cost(spark: SparkSession, root: str) -> DataFrame:
 
 def encode_corpus(spark: SparkSession, root: str) -> DataFrame:
     """Train and dev ready for training: class ids from the train vocabulary,
-    512 token ids and masks; persisted for reuse by every epoch."""
-    vocab = L.Vocabulary.first_seen(inputs.train_texts(spark, root))
+    512 token ids and masks."""
+    vocab = L.label_vocabulary(inputs.train_texts(spark, root))
     rows = spread(inputs.labelled_splits(spark, root))
     encoded = L.encode_labels(rows, vocab, "label", on_unseen="null").select(
         "split", "row_pos", "label_id", _sequence().alias("_seq")
     )
-    out = encoded.select(
+    return encoded.select(
         "split",
         "row_pos",
         "label_id",
         pad_ids("_seq", MAX_LENGTH).alias("input_ids"),
         attention_mask("_seq", MAX_LENGTH).alias("attention_mask"),
     )
-    return out.persist()
 
 
 # Equivalent SQL (DuckDB) stating what the jobs above return.

@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 import hashlib
-import os
 import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 _SUBDIR = "textloom"
 
@@ -68,42 +68,54 @@ def settle(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def is_local_path(path: str) -> bool:
-    return path.startswith("file:") or "://" not in path
+def content_id(*tables: DataFrame) -> str:
+    """A short name that changes when any row of the tables does; their order
+    and partitioning do not matter."""
+    sums = []
+    for df in tables:
+        value = F.xxhash64(*df.columns).cast("decimal(38,0)")
+        sums.append(tuple(df.agg(F.count("*"), F.sum(value)).first()))
+    return stable_name(*sums)
 
 
-def local_path(path: str) -> str:
-    return path[len("file:"):] if path.startswith("file:") else path
+def _status(spark: SparkSession, path: str):
+    """The entry at ``path`` on its own file system, or null if there is none."""
+    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.getFileStatus(jpath) if fs.exists(jpath) else None
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    """True if ``path`` exists on its file system (local, HDFS, object store)."""
-    if is_local_path(path):
-        return os.path.exists(local_path(path))
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(jpath))
+    """True if ``path`` exists; without a scheme it is one of the default file system."""
+    return _status(spark, path) is not None
 
 
 def is_file(spark: SparkSession, path: str) -> bool:
     """True if ``path`` is a plain file rather than a folder."""
-    if is_local_path(path):
-        return os.path.isfile(local_path(path))
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(jpath) and fs.getFileStatus(jpath).isFile())
+    status = _status(spark, path)
+    return status is not None and status.isFile()
 
 
-def spread(df):
-    """The rows of ``df`` over at least every core before heavy per-row work
-    (tokenizing, hashing, scoring).  A small input read as one split would
-    otherwise run in one task; an input that already has enough partitions,
-    as any large one does, and a streaming input are returned unchanged."""
+def input_splits(df: DataFrame) -> int:
+    """About how many tasks read the files of ``df``, from their sizes alone.
+
+    No part of ``df`` is run; without files (rows held by Spark) it is 0.
+    """
+    spark = df.sparkSession
+    width = spark.conf.get("spark.sql.files.maxPartitionBytes").lower().rstrip("b")
+    units = {"k": 10, "m": 20, "g": 30}
+    size = int(width[:-1]) << units[width[-1]] if width[-1] in units else int(width)
+    total = sum(_status(spark, f).getLen() for f in df.inputFiles()[:10_000])
+    return -(-total // size)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """The rows of ``df`` over every core before heavy per-row work.
+
+    Small files are read as one split and would be one task; larger inputs,
+    rows held by Spark and streams are returned unchanged.
+    """
     if df.isStreaming:
         return df
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    return df.repartition(cores) if 0 < input_splits(df) < cores else df

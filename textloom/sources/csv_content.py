@@ -28,10 +28,13 @@ from textloom.functions.text import MISSING_TOKENS, missing_to_null
 # A quoted field: "..." where "" stands for one quote.  Possessive loops keep
 # Java's regex engine from recursing once per character of long texts.
 _QUOTED = r'"[^"]*+(?:""[^"]*+)*+"'
-_PLAIN = r"[^,\r\n]*+"
+# A carriage return without a line feed is part of the text.
+_PLAIN = r'(?!")(?:[^,\r\n]++|\r(?!\n|\z))*+'
 _FIELD = rf"(?:{_QUOTED}|{_PLAIN})"
+_RECORD = rf"{_FIELD}(?:,{_FIELD})*+"
 # One record without its line end (group 1), then LF, CRLF or end of input.
-RECORD_PATTERN = rf"({_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)"
+# Each starts where the last one ended; a line that is no record is taken whole.
+RECORD_PATTERN = rf"\G({_RECORD}(?=\r?\n|\z)|[^\n]*?(?=\r?\n|\z))(?:\r?\n|\z)"
 # Applied to ',' + record: group 1 is a quoted field's inside, group 2 a plain field.
 FIELD_PATTERN = r'(?:,)(?:"([^"]*+(?:""[^"]*+)*+)"(?=,|\z)|([^,]*+))'
 
@@ -133,7 +136,7 @@ def parse_csv_files(
         "_raw",
         csv_fields("_raw").alias("_fields"),
     )
-    ragged = F.size("_fields") != F.size("_header")
+    ragged = (F.size("_fields") != F.size("_header")) | ~F.col("_raw").rlike(rf"\A{_RECORD}\z")
     quarantine = records.where(ragged).select(
         name_col,
         *carry,
@@ -166,9 +169,9 @@ def parse_test_files(files: DataFrame, carry: Sequence[str] = ()) -> ParsedCsv:
     return ParsedCsv(rows=rows, quarantine=parsed.quarantine, rejected=parsed.rejected)
 
 
-def require_no_rejects(parsed: ParsedCsv, limit: int = 20) -> None:
+def require_no_rejects(parsed: ParsedCsv) -> None:
     """Raise naming each file that lacks a required column (strict loading)."""
-    bad = parsed.rejected.limit(limit).collect()
+    bad = parsed.rejected.select("file_name", "error").collect()
     if bad:
         lines = "; ".join(f"{r['file_name']}: {r['error']}" for r in bad)
         raise ValueError(f"CSV files without required columns: {lines}")
