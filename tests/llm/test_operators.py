@@ -223,7 +223,7 @@ def test_language_identification(spark, docs):
 def test_quality_classifier_on_held_out_rows(spark, docs):
     rows = [(f"w{i % 13} w{i % 7} plain text here {i}" if i % 3 else f"buy$$$ w{i % 13} now### {i}", int(i % 3 > 0), i) for i in range(600)]
     df = spark.createDataFrame(rows, "text string, quality int, n int")
-    model = quality_classifier.train(df.where("n < 400"), "quality")
+    model = quality_classifier.train(df.select("text", "n"), df.where("n < 400").select("n", "quality"), "quality", id_col="n")
     held = df.where("n >= 400")
     got = held.select("quality", quality_classifier.predict(held, model)).collect()
     assert np.mean([(s >= 0.5) == bool(q) for q, s in got]) > 0.97

@@ -130,12 +130,16 @@ def fit(x: Features, labels: np.ndarray, n_columns: int, factors: int = 8, epoch
     return model
 
 
-def train(df: DataFrame, label_col: str, text_col: str = "text", metadata: Sequence[str] = (), max_rows: int = 12_000,
-          seed: int = 3) -> FactorisationMachine:
-    """Learn from at most ``max_rows`` rows with a label, drawn by the hash of
-    their text; copies of one text are drawn together."""
-    rows = df.where(F.col(label_col).isNotNull()).select(F.col(text_col).alias("text"), *metadata, F.col(label_col).alias("y"))
-    drawn = rows.orderBy(F.xxhash64(F.lit(seed), "text")).limit(max_rows)
+def train(df: DataFrame, labels: DataFrame, label_col: str, id_col: str = "doc_id", text_col: str = "text",
+          metadata: Sequence[str] = (), max_rows: int = 12_000, seed: int = 3) -> FactorisationMachine:
+    """Learn from the texts of at most ``max_rows`` labelled ids, drawn by hash.
+
+    ``labels`` has ``id_col`` and ``label_col`` (0 or 1, null for none).  The
+    ids are drawn first, and so few go to the texts instead of texts to them.
+    """
+    drawn = labels.where(F.col(label_col).isNotNull()).select(F.col(id_col).alias("_id"), F.col(label_col).alias("_y")).orderBy(
+        F.xxhash64(F.lit(seed), "_id"), "_id", "_y").limit(max_rows)
+    drawn = df.join(F.broadcast(drawn), F.col(id_col) == F.col("_id")).select(F.col(text_col), *metadata, "_y")
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
