@@ -62,6 +62,15 @@ class NoveltyScan:
                     found.append((start, 3, end))
         return sorted(found)
 
+    def masked(self, text: str | None, mark: str) -> str | None:
+        """``text`` with ``mark`` in place of its spans, overlapping ones as one."""
+        parts, at = [], 0
+        for start, _, end in self.spans(text):
+            if start >= at:
+                parts += [text[at:start], mark]
+            at = max(at, end)
+        return "".join([*parts, text[at:]]) if parts else text
+
 
 _SPANS = "array<struct<kind:string,start:bigint,end:bigint>>"
 
@@ -89,13 +98,11 @@ def spans_text(spans: Column) -> Column:
 def redact(df: DataFrame, text_col: str = "text", mark: str = "[secret]") -> DataFrame:
     """``df`` with every secret in ``text_col`` replaced by ``mark``; where
     spans overlap, one mark stands for all of them.  Null texts stay null."""
-    step = F.aggregate(
-        secret_spans(F.col(text_col)), F.struct(F.lit("").alias("done"), F.lit(0).cast("bigint").alias("at")),
-        lambda acc, s: F.struct(
-            F.when(s["end"] <= acc["at"], acc["done"])
-            .when(s["start"] < acc["at"], acc["done"])
-            .otherwise(F.concat(acc["done"], F.substring(F.col(text_col), (acc["at"] + 1).cast("int"),
-                                                         (s["start"] - acc["at"]).cast("int")), F.lit(mark))).alias("done"),
-            F.greatest(acc["at"], s["end"]).alias("at")),
-        lambda acc: F.concat(acc["done"], F.substring(F.col(text_col), (acc["at"] + 1).cast("int"), F.lit(2**31 - 1))))
-    return df.withColumn(text_col, step)
+
+    @F.arrow_udf("string")
+    def masked(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        scanner = NoveltyScan()
+        for texts in batches:
+            yield pa.array([scanner.masked(t.as_py(), mark) for t in texts], pa.string())
+
+    return df.withColumn(text_col, masked(F.col(text_col)))
