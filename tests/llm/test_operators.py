@@ -113,9 +113,25 @@ def test_links_are_all_pairs_within_reach(spark):
     centre = int(rng.integers(0, 2**62))
     values = sorted({centre ^ sum(1 << int(b) for b in rng.choice(64, rng.integers(0, 5), replace=False)) for _ in range(80)})
     values = [v - 2**64 if v >= 2**63 else v for v in values]
-    got = {tuple(r) for r in simhash.links(spark.createDataFrame([(v,) for v in values], "fingerprint long")).collect()}
+    prints = spark.createDataFrame([(v,) for v in values], "fingerprint long")
+    got = {tuple(r) for r in simhash.links(prints).collect()}
     near = {(a, b) for a in values for b in values if a < b and bin((a ^ b) % 2**64).count("1") <= 4}
     assert got == near and near
+    for bits in (3, 4):  # crowds are connected by fewer pairs, and by right ones only
+        some = simhash.links(prints, bits, crowded=3)
+        within = {p for p in near if bin((p[0] ^ p[1]) % 2**64).count("1") <= bits}
+        assert {tuple(r) for r in some.collect()} <= within
+        whole = spark.createDataFrame(sorted(within), "a long, b long")
+        assert dict(components(some).collect()) == dict(components(whole).collect())
+
+
+def test_one_row_stays_of_repeated_rows_and_rows_without_id(spark):
+    ship_package(spark)
+    one, other, third = (f"{w} " * 3 + f"tells of {w} and nothing else than {w}" for w in ("rain", "bread", "steel"))
+    df = spark.createDataFrame([(1, one), (1, one), (2, one), (1, other), (None, third), (None, third)], "doc_id int, text string")
+    kept = simhash.keep_one_of_each(df)
+    assert kept.schema == df.schema
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted([(1, one), (1, other), (None, third)], key=str)
 
 
 def test_components_of_a_long_path_and_a_star(spark):
@@ -164,6 +180,10 @@ def test_mix_meets_its_targets(docs, nothing):
     assert mixed.columns == docs.columns
     assert mixed.select(F.sum(count_words(F.col("text")))).first()[0] == sum(r["taken"] for r in rows)
     assert mixing.words_taken(mixing.mix_sources(nothing)).count() == 0
+    twice = docs.unionByName(docs.withColumn("source", F.lit("a")))  # ids repeat, some with another source
+    mixed = mixing.mixed_documents(twice, slot_words=50)
+    assert mixed.select(F.sum(count_words(F.col("text")))).first()[0] == mixing.words_taken(
+        mixing.mix_sources(twice, slot_words=50)).select(F.sum("taken")).first()[0]
 
 
 def test_slots_hold_the_weights_throughout(spark):

@@ -100,9 +100,11 @@ class Mix:
     slices: DataFrame
 
 
-def _numbered_copies(df: DataFrame, id_col: str, text_col: str) -> Column:
-    """Tells rows of the same id apart; equal rows may change places."""
-    return F.row_number().over(Window.partitionBy(id_col).orderBy(F.xxhash64(text_col)))
+def _with_copy(df: DataFrame, id_col: str, content: Column) -> DataFrame:
+    """Add ``_key``, a hash of the id, and ``copy``, which tells rows of one key
+    apart; rows of equal ``content`` may change places."""
+    df = df.withColumns({"_key": F.xxhash64(id_col), "_content": content})
+    return df.withColumn("copy", F.row_number().over(Window.partitionBy("_key").orderBy("_content"))).drop("_content")
 
 
 def mix_sources(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
@@ -117,8 +119,8 @@ def mix_sources(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", s
     source is one of its own.  The same rows give the same mix again.
     """
     sized = df.select(F.col(id_col), F.col(source_col).alias("source"), count_words(F.col(text_col)).alias("size"),
-                      F.xxhash64(text_col).alias("_text"))
-    sized = settle(sized.withColumn("copy", _numbered_copies(sized, id_col, "_text")).drop("_text"))
+                      F.xxhash64(text_col, source_col).alias("_text"))
+    sized = settle(_with_copy(sized, id_col, F.col("_text")).drop("_text", "_key"))
     sources = settle(source_targets(sized, weights, max_repeats))
     rows, words = sources.agg(F.coalesce(F.sum("n"), F.lit(0)), F.coalesce(F.sum("source_size"), F.lit(0))).first()
     documents = sized.join(sources.drop("n"), sized["source"].eqNullSafe(sources["source"])).drop("source")
@@ -148,25 +150,28 @@ def mix_sources(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", s
 
 def words_taken(mix: Mix, id_col: str = "doc_id") -> DataFrame:
     """``mix.documents`` with ``taken``: the words taken of each, repeats counted."""
-    taken = mix.slices.groupBy(id_col, "copy").agg(F.sum(F.col("end") - F.col("start")).alias("taken"))
-    return _attach(mix.documents, taken, id_col).withColumn("taken", F.coalesce("taken", F.lit(0).cast("bigint")))
+    taken = mix.slices.groupBy(F.col(id_col).alias("_id"), F.col("copy").alias("_copy")).agg(
+        F.sum(F.col("end") - F.col("start")).alias("taken"))
+    same = mix.documents[id_col].eqNullSafe(taken["_id"]) & (mix.documents["copy"] == taken["_copy"])
+    return mix.documents.join(taken, same, "left").drop("_id", "_copy").withColumn(
+        "taken", F.coalesce("taken", F.lit(0).cast("bigint")))
 
 
-def _attach(left: DataFrame, right: DataFrame, id_col: str, how: str = "left") -> DataFrame:
-    right = right.withColumnsRenamed({id_col: "_id", "copy": "_copy"})
-    return left.join(right, left[id_col].eqNullSafe(right["_id"]) & (left["copy"] == right["_copy"]), how).drop("_id", "_copy")
-
-
-def mixed_documents(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", **settings) -> DataFrame:
+def mixed_documents(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
+                    **settings) -> DataFrame:
     """The rows of ``df`` that the mix takes, one for each repeat.
 
     Where a source's target ends within a document, the row has the words up
     to there, one space apart.  ``settings`` are those of ``mix_sources``.
     """
-    slices = mix_sources(df, id_col, text_col, **settings).slices
-    upto = slices.groupBy(id_col, "copy", "repeat").agg(F.max("end").alias("_upto"))
-    rows = df.select(F.struct("*").alias("_row"), id_col, text_col)
-    rows = _attach(rows.withColumn("copy", _numbered_copies(rows, id_col, text_col)), upto, id_col, "inner")
-    cut = F.when(F.col("_upto") < count_words(F.col(text_col)), F.array_join(
-        F.slice(split_words(F.col(text_col)), F.lit(1), F.col("_upto").cast("int")), " ")).otherwise(F.col(text_col))
+    slices = mix_sources(df, id_col, text_col, source_col, **settings).slices
+    takes = slices.groupBy(id_col, "copy", "repeat").agg(F.max("end").alias("upto")).groupBy(
+        F.xxhash64(id_col).alias("_key")).agg(F.collect_list(F.struct("copy", "upto")).alias("_takes"))
+    # Numbering and join use the same key, so the texts are shuffled once.
+    rows = _with_copy(df.select(F.struct("*").alias("_row"), F.col(id_col).alias("_id")), "_id",
+                      F.xxhash64(f"_row.{text_col}", f"_row.{source_col}")).join(takes, "_key")
+    rows = rows.select("_row", F.explode(F.filter("_takes", lambda t: t["copy"] == F.col("copy"))["upto"]).alias("_upto"))
+    text = F.col("_row")[text_col]
+    cut = F.when(F.col("_upto") < count_words(text), F.array_join(
+        F.slice(split_words(text), F.lit(1), F.col("_upto").cast("int")), " ")).otherwise(text)
     return rows.select(F.col("_row").withField(text_col, cut).alias("_row")).select("_row.*")
