@@ -9,49 +9,42 @@ on, which are dealt to new groups and packed again.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from textloom.session import settle
 
-#: How the byte-level vocabulary splits a text before merging.
-_PARTS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+#: A lone space between words always starts a token, so a text may be cut there.
+_GAP = re.compile(r"(?<=\S) (?=\S)")
 
 
-class PartTokenizer:
-    """Token ids of whole texts, remembering those of parts seen before.
+class TextTokenizer:
+    """Token ids of whole texts, encoded ``part_chars`` characters or a little
+    more at a time, so that a very long text takes little memory."""
 
-    A byte-level BPE never merges across parts, so a text's ids are those of
-    its parts in order.  The memory is emptied when it holds ``remember``
-    parts.
-    """
-
-    def __init__(self, tokenizer_file: str | None = None, remember: int = 1_000_000, tokenizer_json: str | None = None):
+    def __init__(self, tokenizer_json: str, part_chars: int = 1 << 18):
         from tokenizers import Tokenizer
 
-        self.model = Tokenizer.from_str(tokenizer_json) if tokenizer_json else Tokenizer.from_file(tokenizer_file)
+        self.model = Tokenizer.from_str(tokenizer_json)
         self.model.encode_special_tokens = True
-        self.remember = remember
-        self.known: dict[str, bytes] = {}
+        self.part_chars = part_chars
 
     def ids(self, text: str | None) -> bytes:
         """Little-endian unsigned 32-bit ids."""
-        parts = _PARTS.findall(text or "")
-        known = self.known
-        new = [p for p in set(parts) if p not in known]
-        if new:
-            if len(known) + len(new) > self.remember:
-                known.clear()
-                new = list(set(parts))
-            for part, got in zip(new, self.model.encode_batch(new, add_special_tokens=False)):
-                known[part] = np.array(got.ids, "<u4").tobytes()
-        return b"".join(map(known.__getitem__, parts))
+        text, start, out = text or "", 0, []
+        while start < len(text):
+            gap = _GAP.search(text, start + self.part_chars)
+            end = gap.start() if gap else len(text)
+            encoded = self.model.encode_batch_fast([text[start:end]], add_special_tokens=False)[0]
+            out.append(np.array(encoded.ids, "<u4").tobytes())
+            start = end
+        return b"".join(out)
 
 
 def token_pieces(df: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_col: str = "text",
@@ -69,7 +62,7 @@ def token_pieces(df: DataFrame, tokenizer_file: str, id_col: str = "doc_id", tex
     schema = f"{id_col} {kind}, piece int, start bigint, length bigint, ids binary"
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = PartTokenizer(tokenizer_json=vocabulary.value)
+        tokenizer = TextTokenizer(vocabulary.value)
         end = np.array([end_id], "<u4").tobytes()
         for batch in batches:
             for low in range(0, len(batch), 256):
