@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from textloom.functions.subword import subword_ids
 from textloom.functions.text import MISSING_TOKENS, as_text
 from textloom.functions.tokens import (
     MAX_LENGTH,
@@ -183,3 +184,14 @@ s AS (
 SELECT s.split, s.row_pos, v.label_id, list_resize(seq, 512, 1) AS input_ids,
        list_resize(list_transform(seq, lambda x: 1), 512, 0) AS attention_mask
 FROM s LEFT JOIN vocab v USING (label)"""
+
+
+def tokenize_subword(spark: SparkSession, root: str) -> DataFrame:
+    """Bare subword ids of every text of all splits, by the pretrained
+    tokenizer stored in the table ``tokenizers`` (the latest one saved)."""
+    saved = spark.read.parquet(f"{root}/tokenizers.parquet")
+    latest = saved.orderBy(F.desc("saved_at"), F.desc("tokenizer_id")).select("tokenizer_json").first()
+    if latest is None:
+        raise ValueError("the table tokenizers holds no tokenizer")
+    rows = spread(inputs.all_splits(spark, root).select("split", "row_pos", "text"))
+    return subword_ids(rows, latest["tokenizer_json"]).select("split", "row_pos", "ids")
