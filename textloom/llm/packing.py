@@ -9,43 +9,63 @@ on, which are dealt to new groups and packed again.
 
 from __future__ import annotations
 
-import re
+import os
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from textloom.session import settle
 
-#: A lone space between words always starts a token, so a text may be cut there.
-_GAP = re.compile(r"(?<=\S) (?=\S)")
+#: How the byte-level vocabulary splits a text before merging; it never merges across parts.
+_PARTS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+#: A lone space between words always starts a part, so a text may be cut there.
+_GAP = regex.compile(r"(?<=\S) (?=\S)")
 
 
 class TextTokenizer:
-    """Token ids of whole texts, encoded ``part_chars`` characters or a little
-    more at a time, so that a very long text takes little memory."""
+    """Token ids of whole texts, remembering those of short parts seen before.
 
-    def __init__(self, tokenizer_json: str, part_chars: int = 1 << 18):
+    Texts are read ``chunk`` characters or a little more at a time, and the
+    memory is emptied when it holds ``remember`` parts, so neither a very long
+    text nor very many different words take much room.
+    """
+
+    def __init__(self, tokenizer_json: str, chunk: int = 1 << 18, remember: int = 1 << 18):
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark's tasks already use every core
         from tokenizers import Tokenizer
 
         self.model = Tokenizer.from_str(tokenizer_json)
         self.model.encode_special_tokens = True
-        self.part_chars = part_chars
+        self.chunk, self.remember = chunk, remember
+        self.known: dict[str, bytes] = {}
 
     def ids(self, text: str | None) -> bytes:
         """Little-endian unsigned 32-bit ids."""
         text, start, out = text or "", 0, []
         while start < len(text):
-            gap = _GAP.search(text, start + self.part_chars)
+            gap = _GAP.search(text, start + self.chunk)
             end = gap.start() if gap else len(text)
-            encoded = self.model.encode_batch_fast([text[start:end]], add_special_tokens=False)[0]
-            out.append(np.array(encoded.ids, "<u4").tobytes())
+            out.append(self._chunk_ids(_PARTS.findall(text[start:end])))
             start = end
         return b"".join(out)
 
+    def _chunk_ids(self, parts: list[str]) -> bytes:
+        if len(self.known) > self.remember:
+            self.known.clear()
+        new = list(set(parts).difference(self.known))
+        for part, got in zip(new, self.model.encode_batch_fast(new, add_special_tokens=False)):
+            self.known[part] = np.array(got.ids, "<u4").tobytes()
+        ids = b"".join(map(self.known.__getitem__, parts))
+        for part in new:
+            if len(part) > 64:
+                del self.known[part]
+        return ids
+
 
 def token_pieces(df: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_col: str = "text",
                  capacity: int = 1024, end_id: int = 2) -> DataFrame:
