@@ -290,6 +290,25 @@ def test_ngram_scores(docs, frequent):
         assert got[i]["score"] < 0
 
 
+def test_rare_pairs_of_one_training_text_are_known(spark):
+    ship_package(spark)
+    rng = np.random.default_rng(4)
+    rows = [(i, " ".join(f"w{k}" for k in rng.integers(0, 300, 60))) for i in range(200)]
+    rows += [(i + 100, t) for i, t in rows[100:]]  # passages that training texts share show what a known pair is worth
+    shuffled = " ".join(rng.permutation(rows[7][1].split()))
+    df = spark.createDataFrame([*rows, (1000, rows[7][1]), (1001, shuffled)], "doc_id int, text string")
+    got = {r["doc_id"]: r for r in ngram_model.score_texts(df, F.col("doc_id") < 1000).collect()}
+    assert got[1000]["base_score"] == pytest.approx(got[1001]["base_score"])
+    assert got[1000]["score"] > got[1001]["score"] + 10
+
+
+def test_filter_keeps_every_key_at_any_size():
+    keys = np.random.default_rng(5).integers(1, 1 << 63, 300_000, dtype=np.uint64)
+    levels = ngram_model.levels_of(np.arange(len(keys)) % 5 + 1)
+    got = ngram_model.LevelFilter.of(keys, levels).levels(keys)
+    assert (got >= levels).all() and (got == levels).mean() > 0.97
+
+
 # Made-up chat turns.
 def test_speaker_views(spark):
     turns = [(1, 0, "system", "be kind"), (1, 1, "ann", "hi <|end|>"), (1, 2, "bob", None), (1, 3, "ann", "bye"),

@@ -1,11 +1,15 @@
 """Scoring texts with an n-gram model kept in a log-frequency Bloom filter.
 
 Counts of words and word pairs are rounded to levels that grow by half.  The
-filter holds an n-gram once for each level up to its own, so its count is read
+filter holds a pair once for each level up to its own, so its count is read
 back by asking for one level after another until the answer is no.  A pair's
 probability is mixed with that of the word alone; how much the pair counts
 depends on whether the pair before it was known, which tells copied passages
 from chance meetings.
+
+The filter is as large as the corpus asks and never in one place: it is cut
+into parts by hash.  Texts are dealt into blocks, each block sends its distinct
+words and pairs to their parts, and the parts send the counts back.
 """
 
 from __future__ import annotations
@@ -15,6 +19,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,12 +33,16 @@ _BITS_PER_ENTRY = 10
 _END = np.uint64(0x5EED0FE4D)  # the token after each text's last word
 _PAIR = np.uint64(0x9E3779B97F4A7C15)
 _SHARES = np.array([0.001, 0.01, 0.03, 0.1, 0.2, 0.35, 0.5, 0.65, 0.8, 0.9, 0.97, 0.995])
-_TASK_TOKENS = 4_000_000
+_BLOCK_BYTES = 16 << 20
+_CHUNK_TOKENS = 1 << 20
+_KEY_BYTES = 6
+_COUNT_BYTES = 5
 
 
 def levels_of(counts: np.ndarray) -> np.ndarray:
-    """1 for a count of one, and one more for each growth by half; counts to four stay apart."""
-    return np.minimum(_LEVELS - 1, 1 + np.floor(np.log(np.maximum(counts, 1)) / np.log(_STEP) + 1e-9)).astype(np.int64)
+    """0 for none, 1 for a count of one, and one more for each growth by half; counts to four stay apart."""
+    levels = 1 + np.floor(np.log(np.maximum(counts, 1)) / np.log(_STEP) + 1e-9)
+    return np.where(counts > 0, np.minimum(_LEVELS - 1, levels), 0).astype(np.uint8)
 
 
 def tokens(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -52,163 +61,192 @@ def pairs(rows: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return before, mix(before * _PAIR + words)
 
 
-def _count_blocks(n_parts: int):
-    """Counts of words (order 1) and pairs (order 2) of a task's texts, cut into
-    parts by hash; one row per part and order."""
-
-    def blocks(held: list[list[np.ndarray]]) -> Iterator[pa.RecordBatch]:
-        for order in (1, 2):
-            if held[order - 1]:
-                keys, counts = np.unique(np.concatenate(held[order - 1]), return_counts=True)
-                part = (keys >> np.uint64(40)) % np.uint64(n_parts)
-                by_part = np.argsort(part, kind="stable")
-                keys, counts = keys[by_part], counts[by_part].astype(np.uint32)
-                edges = np.searchsorted(part[by_part], np.arange(n_parts + 1, dtype=np.uint64))
-                full = np.flatnonzero(np.diff(edges))
-                yield pa.RecordBatch.from_arrays([
-                    pa.array(full.astype(np.int64)), pa.array(np.full(len(full), order, np.int32)),
-                    pa.array([keys[edges[p]: edges[p + 1]].tobytes() for p in full], pa.binary()),
-                    pa.array([counts[edges[p]: edges[p + 1]].tobytes() for p in full], pa.binary())],
-                    names=["part", "gram", "keys", "counts"])
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, size = [[], []], 0
-        for batch in batches:
-            for _, rows, words in tokens(batch.column(0)):
-                held[0].append(words)
-                held[1].append(pairs(rows, words)[1])
-                size += len(words)
-                if size > _TASK_TOKENS:
-                    yield from blocks(held)
-                    held, size = [[], []], 0
-        yield from blocks(held)
-
-    return count
-
-
-def _positions(keys: np.ndarray, level: int, bits: np.ndarray) -> Iterator[np.ndarray]:
-    """Where the filter keeps a level of each key; ``bits`` is the size of the key's part."""
-    h = mix(keys + np.uint64(level * 0xD1342543DE82EF95 & (1 << 64) - 1))
-    step = (h >> np.uint64(33)) | np.uint64(1)
-    for k in range(_PROBES):
-        yield (h + np.uint64(k) * step) % bits
-
-
-def _merge(min_count: int, max_part_bytes: int):
-    """Add up the counts of one part and write its piece of the filter."""
-
-    def merge(key, table):
-        keys = np.frombuffer(b"".join(x.as_py() for x in table.column("keys")), np.uint64)
-        counts = np.frombuffer(b"".join(x.as_py() for x in table.column("counts")), np.uint32)
-        keys, place = np.unique(keys, return_inverse=True)
-        counts = np.bincount(place, counts, len(keys)).astype(np.int64)
-        order = key[1].as_py()
-        levels = levels_of(counts)
-        kept = counts >= (min_count if order == 2 else 1)
-        # The piece has a bounded size: where not all fit, the most frequent stay.
-        sizes = np.bincount(levels[kept], levels[kept], _LEVELS)[::-1].cumsum()[::-1]
-        least = int(np.argmax(sizes * _BITS_PER_ENTRY <= 8 * max_part_bytes))
-        kept &= levels >= least
-        n_bits = max(64, int(levels[kept].sum()) * _BITS_PER_ENTRY)
-        bits = np.zeros(n_bits, bool)
-        for level in range(1, int(levels[kept].max(initial=0)) + 1):
-            chosen = keys[kept & (levels >= level)]
-            for at in _positions(chosen, level, np.uint64(n_bits)):
-                bits[at] = True
-        row = {"part": [key[0].as_py()], "gram": [order], "n_bits": [n_bits], "bits": [np.packbits(bits).tobytes()],
-               "keys": [keys.tobytes() if order == 1 else b""], "counts": [counts.tobytes() if order == 1 else b""],
-               "distinct": [len(keys)], "total": [int(counts.sum())],
-               "by_level": [np.bincount(levels, minlength=_LEVELS).tolist()],
-               "sum_by_level": [np.bincount(levels, counts, _LEVELS).astype(np.int64).tolist()]}
-        return pa.table(row, schema=_MERGED)
-
-    return merge
-
-
-_MERGED = pa.schema([("part", pa.int64()), ("gram", pa.int32()), ("n_bits", pa.int64()), ("bits", pa.binary()),
-                     ("keys", pa.binary()), ("counts", pa.binary()), ("distinct", pa.int64()), ("total", pa.int64()),
-                     ("by_level", pa.list_(pa.int64())), ("sum_by_level", pa.list_(pa.int64()))])
+def _grams(texts: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The row and hash of every token, and the hash of the pair that it ends."""
+    rows, words, both = zip(*((first + rows, words, pairs(rows, words)[1]) for first, rows, words in tokens(texts)))
+    return np.concatenate(rows), np.concatenate(words), np.concatenate(both)
 
 
-@dataclass
-class CountFilter:
-    """The pieces of the filter for one n-gram length, end to end.
+def _pack(numbers: np.ndarray, width: int) -> bytes:
+    """The low ``width`` bytes of each number, those of equal rank together:
+    small numbers then take little room once compressed."""
+    return numbers.astype(np.uint64).view(np.uint8).reshape(-1, 8)[:, :width].T.tobytes()
+
 
-    ``means`` is the mean count of each level, so that the counts read back
-    add up to those put in.
+def _unpack(data: bytes, width: int) -> np.ndarray:
+    ranks = np.frombuffer(data, np.uint8).reshape(width, -1)
+    numbers = np.zeros((ranks.shape[1], 8), np.uint8)
+    numbers[:, :width] = ranks.T
+    return numbers.view(np.uint64).ravel()
+
+
+def _ask(n_parts: int):
+    """The distinct words (gram 1) and pairs (gram 2) of a block, and how often
+    its training texts hold them; one row per part and gram.
+
+    Parts are ranges of hashes, at least 512.  A key is sent as its distance from
+    the one before it in its part, and keeps 57 bits of its hash.
     """
 
-    starts: np.ndarray
-    sizes: np.ndarray
+    def ask(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
+        rows, *grams = _grams(table.column("text"))
+        learn = table.column("learn").to_numpy()[rows]
+        sent = []
+        for gram, own in enumerate(grams, 1):
+            keys, place = np.unique(own, return_inverse=True)
+            counts = np.bincount(place, learn, len(keys))
+            part = ((keys >> np.uint64(32)) * np.uint64(n_parts)) >> np.uint64(32)
+            edges = np.searchsorted(part, np.arange(n_parts + 1, dtype=np.uint64))
+            full = np.flatnonzero(np.diff(edges))
+            lowest = ((part << np.uint64(32)) + np.uint64(n_parts - 1)) // np.uint64(n_parts) << np.uint64(32)
+            within = (keys - lowest) >> np.uint64(7)
+            steps = np.diff(within, prepend=np.uint64(0))
+            steps[edges[full]] = within[edges[full]]
+            sent.append(pa.table({
+                "block": pa.array(np.full(len(full), key[0].as_py(), np.int64)), "part": pa.array(full.astype(np.int64)),
+                "gram": pa.array(np.full(len(full), gram, np.int32)),
+                "keys": pa.array([_pack(steps[edges[p]: edges[p + 1]], _KEY_BYTES) for p in full], pa.binary()),
+                "counts": pa.array([_pack(counts[edges[p]: edges[p + 1]], _COUNT_BYTES) for p in full], pa.binary())}))
+        return pa.concat_tables(sent)
+
+    return ask
+
+
+@dataclass
+class LevelFilter:
+    """One part of the filter: each key is in it once for every level up to its own."""
+
     bits: np.ndarray
-    means: np.ndarray
 
-    def counts(self, keys: np.ndarray) -> np.ndarray:
-        """The rounded count of each key, 0 where the first level is missing."""
-        if not len(keys):
-            return np.zeros(0)
-        keys, place = np.unique(keys, return_inverse=True)
-        part = ((keys >> np.uint64(40)) % np.uint64(len(self.sizes))).astype(np.int64)
-        level, asked = np.zeros(len(keys), np.int64), np.arange(len(keys))
+    @classmethod
+    def of(cls, keys: np.ndarray, levels: np.ndarray) -> LevelFilter:
+        made = cls(np.zeros(max(64, int(levels.sum(dtype=np.int64)) * _BITS_PER_ENTRY), bool))
+        for level in range(1, int(levels.max(initial=0)) + 1):
+            for at in made._positions(keys[levels >= level], level):
+                made.bits[at] = True
+        return made
+
+    def _positions(self, keys: np.ndarray, level: int) -> Iterator[np.ndarray]:
+        h = mix(keys + np.uint64(level * 0xD1342543DE82EF95 & (1 << 64) - 1))
+        step = (h >> np.uint64(33)) | np.uint64(1)
+        for k in range(_PROBES):
+            yield (h + np.uint64(k) * step) % np.uint64(len(self.bits))
+
+    def levels(self, keys: np.ndarray) -> np.ndarray:
+        """The level of each key, 0 where the first one is missing."""
+        level, asked = np.zeros(len(keys), np.uint8), np.arange(len(keys))
         for k in range(1, _LEVELS):
             found = np.ones(len(asked), bool)
-            for at in _positions(keys[asked], k, self.sizes[part[asked]]):
-                bit = self.starts[part[asked]] * 8 + at.astype(np.int64)
-                found &= (self.bits[bit >> 3] >> (7 - (bit & 7)).astype(np.uint8)) & 1 == 1
+            for at in self._positions(keys[asked], k):
+                found &= self.bits[at]
             asked = asked[found]
             if not len(asked):
                 break
             level[asked] = k
-        return self.means[level][place]
+        return level
+
+
+_SUMS = pa.list_(pa.struct([("gram", pa.int32()), ("level", pa.int32()), ("number", pa.int64()), ("total", pa.int64())]))
+_SUMS_SQL = "array<struct<gram:int,level:int,number:bigint,total:bigint>>"
+
+
+def _answer(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
+    """Add up the counts of one part and send each block those it asked for:
+    exact ones of words, levels read from the filter of pairs.  One more row,
+    of a block without texts, has the number and total count of keys by level."""
+    part, gram = (k.as_py() for k in key)
+    sent = [np.cumsum(_unpack(x, _KEY_BYTES)) for x in table.column("keys").to_pylist()]
+    keys, place = np.unique(np.concatenate(sent), return_inverse=True)
+    counts = np.concatenate([_unpack(x, _COUNT_BYTES) for x in table.column("counts").to_pylist()])
+    counts = np.bincount(place, counts, len(keys)).astype(np.int64)
+    levels = levels_of(counts)
+    answers = (counts if gram == 1 else LevelFilter.of(keys, levels).levels(keys))[place]
+    width = _COUNT_BYTES if gram == 1 else 1
+    ends = np.cumsum([0, *(len(k) for k in sent)])
+    number, total = np.bincount(levels), np.bincount(levels, counts)
+    sums = [{"gram": gram, "level": k, "number": int(number[k]), "total": int(total[k])} for k in range(1, len(number)) if number[k]]
+    n = len(sent) + 1
+    return pa.table({
+        "block": pa.array([*table.column("block").to_pylist(), -1 - part], pa.int64()),
+        "part": pa.array(np.full(n, part, np.int64)), "gram": pa.array(np.full(n, gram, np.int32)),
+        "answers": pa.array([*(_pack(answers[a:b], width) for a, b in zip(ends, ends[1:])), b""], pa.binary()),
+        "sums": pa.array([*[None] * (n - 1), sums], _SUMS)})
+
+
+def _read_back(texts: pa.Table, answers: pa.Table) -> pa.Table:
+    """The texts of one block with the level of every token and pair in them."""
+    n, m = texts.num_rows, 0 if texts.num_rows else answers.num_rows
+    columns = {"id": texts.column("id"), "learn": texts.column("learn")}
+    if n:
+        rows, *grams = _grams(texts.column("text"))
+        answers = answers.sort_by("part")
+        got = []
+        for gram, (own, width) in enumerate(zip(grams, (_COUNT_BYTES, 1)), 1):
+            sent = answers.filter(pc.equal(answers.column("gram"), gram)).column("answers").to_pylist()
+            got.append(np.concatenate([_unpack(x, width) for x in sent])[np.unique(own, return_inverse=True)[1]])
+        sizes = np.bincount(rows, minlength=n)
+        ends = pa.py_buffer(np.concatenate([[0], sizes.cumsum()]).astype(np.int64))
+        levels = [pa.Array.from_buffers(pa.large_binary(), n, [None, ends, pa.py_buffer(x)]).cast(pa.binary())
+                  for x in (levels_of(got[0]), got[1].astype(np.uint8))]
+        columns |= {"n_tokens": pa.array(sizes.astype(np.int64)),
+                    "n_known": pa.array(np.bincount(rows, got[0] > 0, n).astype(np.int64)),
+                    "base": pa.array(np.bincount(rows, np.log10(got[0] + 0.1), n)),
+                    "words": levels[0], "pairs": levels[1], "sums": pa.nulls(n, _SUMS)}
+        return pa.table(columns)
+    return pa.table({"id": pa.nulls(m, texts.schema.field("id").type), "learn": pa.nulls(m, pa.bool_()),
+                     "n_tokens": pa.nulls(m, pa.int64()), "n_known": pa.nulls(m, pa.int64()), "base": pa.nulls(m, pa.float64()),
+                     "words": pa.nulls(m, pa.binary()), "pairs": pa.nulls(m, pa.binary()), "sums": answers.column("sums")})
+
+
+def _level_chunks(sizes: pa.Array, words: pa.Array, both: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """The number of tokens of each text, and the levels of words and pairs, for about
+    ``_CHUNK_TOKENS`` tokens at a time."""
+    sizes = sizes.to_numpy()
+    ends, first = np.cumsum([0, *sizes]), 0
+    while first < len(sizes):
+        last = max(first + 1, int(np.searchsorted(ends, ends[first] + _CHUNK_TOKENS, "right")) - 1)
+        yield sizes[first:last], *(np.frombuffer(b"".join(x[first:last].to_pylist()), np.uint8) for x in (words, both))
+        first = last
 
 
 @dataclass
 class NgramModel:
-    words: CountFilter
-    pairs: CountFilter
+    """``means`` has the mean count of each level, for words and for pairs, so
+    that the counts read back add up to those put in."""
+
+    means: np.ndarray
     total: int
     distinct: int
     shares: np.ndarray
-    frequent: np.ndarray
-    frequent_counts: np.ndarray
 
-    def _parts(self, rows: np.ndarray, words: np.ndarray, own: int = 0):
+    def _parts(self, sizes: np.ndarray, words: np.ndarray, both: np.ndarray, own: int = 0):
         """For each token: its probability alone, its share among what follows
         the token before, and the state that sets how the two are mixed.
         ``own`` is taken off the counts, to score a text the model has seen."""
-        before, both = pairs(rows, words)
-        alone = (np.maximum(self.words.counts(words) - own, 0) + 0.1) / (self.total - own + 0.1 * (self.distinct + 1))
-        context, pair = np.maximum(self.words.counts(before) - own, 0), np.maximum(self.pairs.counts(both) - own, 0)
+        count, pair = np.maximum(self.means[0][words] - own, 0), np.maximum(self.means[1][both] - own, 0)
+        alone = (count + 0.1) / (self.total - own + 0.1 * (self.distinct + 1))
+        ends = np.cumsum(sizes)
+        context = np.concatenate([[0.0], count[:-1]])
+        context[ends - sizes] = count[ends - 1]  # a text starts after an end token
         following = np.minimum(pair / np.maximum(context, 1), 1)
         known = np.concatenate([[0.0], (pair / np.maximum(context, 1e-9))[:-1]])  # how sure the last pair was
-        known[before == _END] = 0
+        known[ends - sizes] = 0
         state = np.digitize(known, [1e-9, 0.01, 0.2]) * 4 + np.digitize(context, [2, 8, 100])
         return alone, following, state
 
-    def tune(self, rows: np.ndarray, words: np.ndarray) -> np.ndarray:
+    def tune(self, sizes: np.ndarray, words: np.ndarray, both: np.ndarray) -> np.ndarray:
         """Log likelihood by state and share of the pair, each text left out of its own counts."""
-        alone, following, state = self._parts(rows, words, own=1)
+        alone, following, state = self._parts(sizes, words, both, own=1)
         return np.stack([np.bincount(state, np.log(s * following + (1 - s) * alone), 16) for s in _SHARES], 1)
 
-    def log10(self, rows: np.ndarray, words: np.ndarray, n: int) -> np.ndarray:
-        alone, following, state = self._parts(rows, words)
+    def log10(self, sizes: np.ndarray, words: np.ndarray, both: np.ndarray) -> np.ndarray:
+        alone, following, state = self._parts(sizes, words, both)
         share = self.shares[state]
-        return np.bincount(rows, np.log10(share * following + (1 - share) * alone), n)
-
-
-def _read_filter(rows: list, n_parts: int) -> CountFilter:
-    pieces, sizes, starts = [], np.full(n_parts, 64, np.uint64), np.zeros(n_parts, np.int64)
-    at = 8  # parts without n-grams share an empty piece
-    for r in rows:
-        pieces.append(np.frombuffer(r["bits"], np.uint8))
-        sizes[r["part"]], starts[r["part"]] = r["n_bits"], at
-        at += len(pieces[-1])
-    number, total = (np.sum([r[c] for r in rows], 0) if rows else np.zeros(_LEVELS) for c in ("by_level", "sum_by_level"))
-    return CountFilter(starts, sizes, np.concatenate([np.zeros(8, np.uint8), *pieces]), total / np.maximum(number, 1))
+        return np.add.reduceat(np.log10(share * following + (1 - share) * alone), np.cumsum(sizes) - sizes)
 
 
-def score_texts(df: DataFrame, learn_from: Column, id_col: str = "doc_id", text_col: str = "text", min_pair_count: int = 2,
-                max_filter_bytes: int = 256 << 20, max_frequent: int = 1 << 20, tune_every: int = 16) -> DataFrame:
+def score_texts(df: DataFrame, learn_from: Column, id_col: str = "doc_id", text_col: str = "text",
+                max_frequent: int | None = None, tune_every: int = 16) -> DataFrame:
     """Score every text with a model of those where ``learn_from`` holds.
 
     Returns ``id_col``, ``learned_from``, ``n_tokens``, ``n_known`` (tokens seen
@@ -216,92 +254,51 @@ def score_texts(df: DataFrame, learn_from: Column, id_col: str = "doc_id", text_
     ``score`` (from the model), both log10 probabilities of the whole text and
     its end token.  Null texts are empty.
 
-    Pairs seen fewer than ``min_pair_count`` times are left out of the filter.
-    The filter takes at most ``max_filter_bytes``; a larger corpus keeps its
-    most frequent n-grams.  Exact counts of the ``max_frequent`` most frequent
-    words go to all tasks, and those of the others are joined.  One training
-    text in ``tune_every`` sets how pairs and words are mixed.
+    The model holds every word and pair of the training texts, at any size of
+    the corpus.  One training text in ``tune_every`` sets how pairs and words
+    are mixed.  ``max_frequent`` has no effect and is accepted for older calls.
     """
-    spark = df.sparkSession
     texts = df.select(F.col(text_col).alias("text"), F.col(id_col).alias("id"), F.coalesce(learn_from, F.lit(False)).alias("learn"))
-    n_parts = max(512, df.count() // 256)
-    blocks = texts.where("learn").select("text").mapInArrow(_count_blocks(n_parts), "part bigint, gram int, keys binary, counts binary")
-    merged = settle(blocks.groupBy("part", "gram").applyInArrow(
-        _merge(min_pair_count, max_filter_bytes // (2 * n_parts)),
-        "part bigint, gram int, n_bits bigint, bits binary, keys binary, counts binary, distinct bigint, total bigint, "
-        "by_level array<bigint>, sum_by_level array<bigint>"))
-    sums = merged.drop("keys", "counts").collect()
-    filters = [_read_filter([r for r in sums if r["gram"] == order], n_parts) for order in (1, 2)]
-    own = [r for r in sums if r["gram"] == 1]
-    total, distinct = sum(r["total"] for r in own), sum(r["distinct"] for r in own)
-    by_level = np.sum([r["by_level"] for r in own], 0) if own else np.zeros(_LEVELS)
-    del sums, own
-    least = int(np.argmax(by_level[::-1].cumsum()[::-1] <= max_frequent))
-
-    def words_of(wanted):
-        def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for k, c in zip(batch.column(0), batch.column(1)):
-                    keys, counts = np.frombuffer(k.as_py(), np.int64), np.frombuffer(c.as_py(), np.int64)
-                    kept = wanted(levels_of(counts))
-                    yield pa.RecordBatch.from_arrays([pa.array(keys[kept]), pa.array(counts[kept])], names=["word", "count"])
-
-        return merged.where("gram = 1").select("keys", "counts").mapInArrow(read, "word bigint, count bigint")
-
-    top = words_of(lambda level: level >= least).toArrow()
-    keys, counts = top.column(0).to_numpy().view(np.uint64), top.column(1).to_numpy()
-    order = np.argsort(keys)
-    model = NgramModel(*filters, total, distinct, np.zeros(16), keys[order], counts[order])
-    untuned = spark.sparkContext.broadcast(model)
+    n = max(512, (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // _BLOCK_BYTES)
+    # Blocks follow from the rows alone: a text meets its answers however often it is read.
+    dealt = texts.withColumn("block", F.pmod(F.xxhash64("id", "text"), F.lit(n)))
+    answers = dealt.groupBy("block").applyInArrow(
+        _ask(n), "block bigint, part bigint, gram int, keys binary, counts binary").groupBy("part", "gram").applyInArrow(
+        _answer, f"block bigint, part bigint, gram int, answers binary, sums {_SUMS_SQL}")
+    levelled = settle(dealt.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
+        _read_back, f"id {dict(texts.dtypes)['id']}, learn boolean, n_tokens bigint, n_known bigint, base double, "
+        f"words binary, pairs binary, sums {_SUMS_SQL}"))
+    means, distinct, total = np.zeros((2, _LEVELS)), 0, 0
+    for r in levelled.select(F.inline("sums")).groupBy("gram", "level").agg(F.sum("number").alias("n"), F.sum("total").alias("sum")).collect():
+        means[r["gram"] - 1, r["level"]] = r["sum"] / r["n"]
+        if r["gram"] == 1:
+            distinct, total = distinct + r["n"], total + r["sum"]
+    model = NgramModel(means, total, distinct, np.zeros(16))
+    scored = levelled.where("sums IS NULL").drop("sums")
 
     def tune(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         gain = np.zeros((16, len(_SHARES)))
         for batch in batches:
-            for _, rows, words in tokens(batch.column(0)):
-                gain += untuned.value.tune(rows, words)
+            for levels in _level_chunks(*batch.columns):
+                gain += model.tune(*levels)
         state, share = np.indices(gain.shape)
         yield pa.RecordBatch.from_arrays([pa.array(state.ravel()), pa.array(share.ravel()), pa.array(gain.ravel())],
                                          names=["state", "share", "gain"])
 
-    drawn = texts.where(F.col("learn") & (F.pmod(F.xxhash64("id"), F.lit(tune_every)) == 0)).select("text")
+    learned = scored.where(F.col("learn") & (F.pmod(F.xxhash64("id"), F.lit(tune_every)) == 0)).select("n_tokens", "words", "pairs")
     gains = np.zeros((16, len(_SHARES)))
-    for r in drawn.mapInArrow(tune, "state bigint, share bigint, gain double").groupBy("state", "share").sum("gain").collect():
+    for r in learned.mapInArrow(tune, "state bigint, share bigint, gain double").groupBy("state", "share").sum("gain").collect():
         gains[r[0], r[1]] = r[2]
-    shares = spark.sparkContext.broadcast(_SHARES[gains.argmax(1)])
-    unit = total + 0.1 * (distinct + 1)
+    tuned = NgramModel(means, total, distinct, _SHARES[gains.argmax(1)])
+    unit = float(np.log10(total + 0.1 * (distinct + 1)))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = untuned.value
-        model.shares = shares.value
         for batch in batches:
-            n = len(batch)
-            sums = np.zeros((4, n))
-            rare: list[np.ndarray] = []
-            for first, rows, words in tokens(batch.column(0)):
-                m = int(rows[-1]) + 1
-                at = np.minimum(np.searchsorted(model.frequent, words), max(len(model.frequent) - 1, 0))
-                known = model.frequent[at] == words if len(model.frequent) else np.zeros(len(words), bool)
-                base = np.log10((model.frequent_counts[at[known]] + 0.1) / unit)
-                for k, x in enumerate((np.bincount(rows, minlength=m), np.bincount(rows[known], minlength=m),
-                                       np.bincount(rows[known], base, m), model.log10(rows, words, m))):
-                    sums[k, first: first + m] = x
-                rare += np.split(words[~known].view(np.int64), np.searchsorted(rows[~known], np.arange(1, m)))
-            ends = np.cumsum([0, *map(len, rare)])
-            others = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate([*rare, np.zeros(0, np.int64)])))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(1), batch.column(2), *[pa.array(x.astype(np.int64)) for x in sums[:2]], pa.array(sums[2]),
-                 pa.array(sums[3]), others], names=["id", "learn", "n_tokens", "n_known", "base", "score", "rare"])
-
-    kind = dict(texts.dtypes)["id"]
-    scored = settle(texts.mapInArrow(
-        score, f"id {kind}, learn boolean, n_tokens bigint, n_known bigint, base double, score double, rare array<bigint>"
-    ).withColumn("row", F.monotonically_increasing_id()))
-    # Words that are not among the frequent ones meet their exact counts here.
-    met = scored.select("row", F.explode("rare").alias("word")).groupBy("row", "word").count().withColumnRenamed("count", "times")
-    rare = met.join(words_of(lambda level: level < least), "word", "left").groupBy("row").agg(
-        F.sum(F.when(F.col("count") > 0, F.col("times")).otherwise(0)).alias("also_known"),
-        F.sum(F.col("times") * F.log10((F.coalesce("count", F.lit(0)) + 0.1) / F.lit(unit))).alias("also"))
-    return scored.join(rare, "row", "left").select(
-        F.col("id").alias(id_col), F.col("learn").alias("learned_from"), "n_tokens",
-        (F.col("n_known") + F.coalesce("also_known", F.lit(0))).alias("n_known"), F.lit(total).cast("bigint").alias("train_tokens"),
-        (F.col("base") + F.coalesce("also", F.lit(0.0))).alias("base_score"), "score")
+            scores = [tuned.log10(*levels) for levels in _level_chunks(*(batch.column(c) for c in ("n_tokens", "words", "pairs")))]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:5], pa.array(np.concatenate([*scores, np.zeros(0)]))],
+                                             names=["id", "learn", "n_tokens", "n_known", "base", "score"])
+
+    return scored.mapInArrow(
+        score, f"id {dict(texts.dtypes)['id']}, learn boolean, n_tokens bigint, n_known bigint, base double, score double"
+    ).select(F.col("id").alias(id_col), F.col("learn").alias("learned_from"), "n_tokens", "n_known",
+             F.lit(total).cast("bigint").alias("train_tokens"), (F.col("base") - F.col("n_tokens") * F.lit(unit)).alias("base_score"), "score")
