@@ -302,6 +302,16 @@ def test_rare_pairs_of_one_training_text_are_known(spark):
     assert got[1000]["score"] > got[1001]["score"] + 10
 
 
+def test_scores_do_not_depend_on_ids(spark):
+    ship_package(spark)
+    texts = [" ".join(f"w{(i // 2 * 7 + k * k) % 90}" for k in range(30 + i % 5)) for i in range(40)]
+    scores = []
+    for first in (0, 1000):
+        df = spark.createDataFrame([(first + i, t) for i, t in enumerate(texts)], "doc_id int, text string")
+        scores.append([r["score"] for r in ngram_model.score_texts(df, F.col("doc_id") % 5 != 0).orderBy("doc_id").collect()])
+    assert scores[0] == pytest.approx(scores[1])
+
+
 def test_filter_keeps_every_key_at_any_size():
     keys = np.random.default_rng(5).integers(1, 1 << 63, 300_000, dtype=np.uint64)
     levels = ngram_model.levels_of(np.arange(len(keys)) % 5 + 1)

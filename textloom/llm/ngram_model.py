@@ -246,7 +246,7 @@ class NgramModel:
 
 
 def score_texts(df: DataFrame, learn_from: Column, id_col: str = "doc_id", text_col: str = "text",
-                max_frequent: int | None = None, tune_every: int = 16) -> DataFrame:
+                max_frequent: int | None = None) -> DataFrame:
     """Score every text with a model of those where ``learn_from`` holds.
 
     Returns ``id_col``, ``learned_from``, ``n_tokens``, ``n_known`` (tokens seen
@@ -255,8 +255,8 @@ def score_texts(df: DataFrame, learn_from: Column, id_col: str = "doc_id", text_
     its end token.  Null texts are empty.
 
     The model holds every word and pair of the training texts, at any size of
-    the corpus.  One training text in ``tune_every`` sets how pairs and words
-    are mixed.  ``max_frequent`` has no effect and is accepted for older calls.
+    the corpus, and all training texts set how pairs and words are mixed.
+    ``max_frequent`` has no effect and is accepted for older calls.
     """
     texts = df.select(F.col(text_col).alias("text"), F.col(id_col).alias("id"), F.coalesce(learn_from, F.lit(False)).alias("learn"))
     n = max(512, (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // _BLOCK_BYTES)
@@ -285,7 +285,7 @@ def score_texts(df: DataFrame, learn_from: Column, id_col: str = "doc_id", text_
         yield pa.RecordBatch.from_arrays([pa.array(state.ravel()), pa.array(share.ravel()), pa.array(gain.ravel())],
                                          names=["state", "share", "gain"])
 
-    learned = scored.where(F.col("learn") & (F.pmod(F.xxhash64("id"), F.lit(tune_every)) == 0)).select("n_tokens", "words", "pairs")
+    learned = scored.where("learn").select("n_tokens", "words", "pairs")
     gains = np.zeros((16, len(_SHARES)))
     for r in learned.mapInArrow(tune, "state bigint, share bigint, gain double").groupBy("state", "share").sum("gain").collect():
         gains[r[0], r[1]] = r[2]
