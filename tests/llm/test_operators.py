@@ -1,5 +1,6 @@
 """Each operator against a plain version of itself, on rows made up for the tests."""
 
+import base64
 import os
 import re
 from collections import Counter
@@ -155,6 +156,19 @@ def test_secret_spans_and_redaction(spark, docs):
     assert secret_scan.redact(overlap).first()[0] == "a [secret] b"
 
 
+# The keys below are random bytes made up for the test.
+@pytest.mark.parametrize("size", [1190, 1200, 121, 48])
+@pytest.mark.parametrize("wrap", ["\n", "\r\n", "\\n", '\\n" +\n    "'])
+def test_all_lines_of_a_private_key_are_one_secret(size, wrap):
+    body = base64.b64encode(np.random.default_rng(size).bytes(size)).decode()
+    key = wrap.join(body[i:i + 64] for i in range(0, len(body), 64))
+    prose = "The server reads this file when it starts and keeps it in memory until it stops. " * 3
+    text = f"{prose}\n-----BEGIN RSA PRIVATE KEY-----{wrap}{key}{wrap}-----END RSA PRIVATE KEY-----\n{prose}"
+    masked = secret_scan.NoveltyScan().masked(text, "[secret]")
+    assert masked.count("[secret]") == 1 and masked.startswith(prose) and masked.endswith(prose)
+    assert not any(body[i:i + 4] in masked for i in range(0, len(body), 4))
+
+
 def test_mix_meets_its_targets(docs, nothing):
     mix = mixing.mix_sources(docs, slot_words=50)
     rows = mixing.words_taken(mix).collect()

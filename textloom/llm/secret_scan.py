@@ -3,7 +3,8 @@
 Besides the known forms, long strings near a word such as "password" or "key"
 are measured by zstandard: how many bytes does the string add to its
 surroundings when the compressor already knows common identifiers?  Names and
-prose add few; random keys add nearly their own entropy and are reported.
+prose add few; random keys add nearly their own entropy and are reported.  A key
+wrapped over several lines is one string: the word before it counts for all lines.
 """
 
 from __future__ import annotations
@@ -22,6 +23,11 @@ _ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 _HEX = re.compile(r"[0-9a-f]{24,}")
 _CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
+#: What stands between the lines of a wrapped string, also of one quoted in code.
+_WRAP = r"""(?=[\x20\t"'+,]*[\r\n\\])(?:\\[nr]|[\s"'+,\\]){1,40}"""
+_NEXT_LINE = re.compile(_WRAP)
+#: A last line too short for a candidate: it is padded, or the end mark of a key follows.
+_LAST_LINE = re.compile(_WRAP + r"[A-Za-z0-9+/_-]{1,19}(?:={1,2}(?![A-Za-z0-9+/_=-])|(?=" + _WRAP + "-----END))")
 _SENSITIVE = re.compile(r"passw|pwd|secret|token|key|auth|bearer|credential|private", re.IGNORECASE | re.ASCII)
 #: Names that code and configuration use; the compressor knows them beforehand.
 IDENTIFIERS = (
@@ -51,17 +57,45 @@ class NoveltyScan:
         found += [(m.start(), 1, m.end()) for m in _ACCESS.finditer(text)]
         found += [(m.start(), 2, m.end()) for m in _HEX.finditer(text)]
         known = sorted(found)
-        for m in _CANDIDATE.finditer(text):
-            start, end = m.span()
-            if (re.search("[0-9]", m[0]) and re.search("[A-Za-z]", m[0])
-                    and not any(a < end and start < b for a, _, b in known)
-                    and _SENSITIVE.search(text, max(0, start - _BEFORE), start)):
+        for lines in self._wrapped(text):
+            start, end = lines[0][0], lines[-1][1]
+            free = [(a, b) for a, b in lines if not any(x < b and a < y for x, _, y in known)]
+            if free and (len(free) < len(lines) or _SENSITIVE.search(text, max(0, start - _BEFORE), start)):
                 around = text[max(0, start - _AROUND): start], text[end: end + _AROUND]
-                added = self.size("".join((around[0], m[0], around[1]))) - self.size("".join(around))
-                if added >= self.least * (end - start):
-                    found.append((start, 3, end))
+                found += [(a, 3, b) for a, b in self._novel(text, free, around)]
         return sorted(found)
 
+    @staticmethod
+    def _wrapped(text: str) -> list[list[tuple[int, int]]]:
+        """Candidates as the spans of their lines; no line is longer than the one before."""
+        found: list[list[tuple[int, int]]] = []
+        for m in _CANDIDATE.finditer(text):
+            start, end = m.span()
+            if found:
+                a, b = found[-1][-1]
+                # A quoted line break leaves its letter at the start of the next line.
+                if start - b <= _BEFORE and end - start <= b - a + 1 and _NEXT_LINE.fullmatch(text, b, start):
+                    found[-1].append((start, end))
+                    continue
+            found.append([(start, end)])
+        for lines in found:
+            last = _LAST_LINE.match(text, lines[-1][1])
+            if last:
+                lines.append((_NEXT_LINE.match(text, last.start()).end(), last.end()))
+        return found
+
+    def _novel(self, text: str, lines: list[tuple[int, int]], around: tuple[str, str]) -> list[tuple[int, int]]:
+        """The lines that are new to the compressor, as one span if all of them are."""
+        whole = "".join(text[a:b] for a, b in lines)
+        if not (re.search("[0-9]", whole) and re.search("[A-Za-z]", whole)):
+            return []
+        without = self.size("".join(around))
+        added = [self.size("".join((around[0], text[a:b], around[1]))) - without for a, b in lines]
+        if sum(added) >= self.least * len(whole) and all(2 * n >= self.least * (b - a) for n, (a, b) in zip(added, lines)):
+            return [(lines[0][0], lines[-1][1])]
+        return [(a, b) for n, (a, b) in zip(added, lines)
+                if n >= self.least * (b - a) and re.search("[0-9]", text[a:b]) and re.search("[A-Za-z]", text[a:b])]
+
     def masked(self, text: str | None, mark: str) -> str | None:
         """``text`` with ``mark`` in place of its spans, overlapping ones as one."""
         parts, at = [], 0
