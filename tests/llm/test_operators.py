@@ -326,6 +326,19 @@ def test_scores_do_not_depend_on_ids(spark):
     assert scores[0] == pytest.approx(scores[1])
 
 
+def test_rows_gathered_for_scores_have_a_fixed_bound(docs, monkeypatch):
+    gathered, collect = [], type(docs).collect
+
+    def counted(df):
+        rows = collect(df)
+        gathered.append(len(rows))
+        return rows
+
+    monkeypatch.setattr(type(docs), "collect", counted)
+    ngram_model.score_texts(docs, F.col("doc_id") % 4 != 0)
+    assert gathered and max(gathered) <= 200  # two lengths of n-grams by 100 levels
+
+
 def test_filter_keeps_every_key_at_any_size():
     keys = np.random.default_rng(5).integers(1, 1 << 63, 300_000, dtype=np.uint64)
     levels = ngram_model.levels_of(np.arange(len(keys)) % 5 + 1)
