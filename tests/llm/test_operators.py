@@ -12,7 +12,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 from textloom.llm import (chat, fingerprints, language_id, mixing, ngram_model, packing, quality_classifier, quality_rules,
-                          secret_scan, simhash)
+                          queries, secret_scan, simhash)
 from textloom.llm.components import components
 from textloom.llm.words import count_words, split_words, text_chunks
 from textloom.model.distributed import ship_package
@@ -268,6 +268,15 @@ def test_quality_classifier_on_held_out_rows(spark, docs):
     assert all(0 <= r[0] <= 1 for r in docs.select(quality_classifier.predict(docs, model)).collect())
 
 
+def test_quality_scores_learn_from_metadata(spark, tmp_path):
+    rows = [(i, "the same text", 10 if i % 2 else 5000, i % 2) for i in range(600)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, n_chars long, quality int")
+    df.drop("quality").write.parquet(f"{tmp_path}/documents.parquet")
+    df.select("doc_id", "quality").write.parquet(f"{tmp_path}/labels.parquet")
+    got = queries.quality_scores(spark, str(tmp_path)).where("held_out").collect()
+    assert got and all(r["predicted"] == r["doc_id"] % 2 for r in got)
+
+
 def test_pairwise_terms_equal_the_sum_over_pairs():
     rng = np.random.default_rng(3)
     model = quality_classifier.FactorisationMachine(0.5, rng.normal(size=6), rng.normal(size=(2, 6)))

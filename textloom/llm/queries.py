@@ -70,10 +70,10 @@ def languages(spark: SparkSession, root: str) -> DataFrame:
 
 def quality_scores(spark: SparkSession, root: str) -> DataFrame:
     """How likely each document is of good quality, learned from two thirds of the labels."""
-    docs = _table(spark, root, "documents").select("doc_id", "text", (_remainder(3) == 1).alias("held_out"))
+    docs = _table(spark, root, "documents").select("doc_id", "text", "n_chars", (_remainder(3) == 1).alias("held_out"))
     labels = _table(spark, root, "labels").where(_remainder(3) != 1)
-    model = quality_classifier.train(docs, labels, "quality")
-    scored = docs.select("doc_id", "held_out", quality_classifier.predict(docs, model).alias("score"))
+    model = quality_classifier.train(docs, labels, "quality", metadata=["n_chars"])
+    scored = docs.select("doc_id", "held_out", quality_classifier.predict(docs, model, metadata=["n_chars"]).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 
