@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from textloom.llm import chat, language_id, mixing, ngram_model, packing, quality_classifier, quality_rules, secret_scan, simhash
+from textloom.llm import (chat, language_id, mixing, ngram_model, packing, phrases, quality_classifier, quality_rules, secret_scan,
+                          simhash)
 from textloom.model.distributed import ship_package
 from textloom.session import settle
 
@@ -87,3 +88,9 @@ def corpus_scores(spark: SparkSession, root: str) -> DataFrame:
 def speaker_views(spark: SparkSession, root: str) -> DataFrame:
     """Each conversation rendered from the side of each speaker."""
     return chat.speaker_views(_table(spark, root, "conversations"))
+
+
+def collocations(spark: SparkSession, root: str) -> DataFrame:
+    """The 2000 phrases of each language that hold together most."""
+    return phrases.collocations(_table(spark, root, "documents")).select(
+        "lang", "rank", "phrase", "a", "l", "r", "n", "score")
