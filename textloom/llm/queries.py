@@ -8,9 +8,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textloom.llm import (chat, language_id, mixing, ngram_model, packing, phrases, quality_classifier, quality_rules, secret_scan,
-                          simhash)
+                          simhash, token_files)
 from textloom.model.distributed import ship_package
-from textloom.session import settle
+from textloom.session import run_dir, settle
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -94,3 +94,11 @@ def collocations(spark: SparkSession, root: str) -> DataFrame:
     """The 2000 phrases of each language that hold together most."""
     return phrases.collocations(_table(spark, root, "documents")).select(
         "lang", "rank", "phrase", "a", "l", "r", "n", "score")
+
+
+def stored_tokens(spark: SparkSession, root: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Where each document's token ids lie in files written anew, and a checksum of those read back."""
+    folder = run_dir(spark, "token_files", root)
+    vocabulary = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    token_files.write_token_files(_table(spark, root, "documents"), folder, vocabulary)
+    return token_files.read_token_files(spark, folder).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
