@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from textloom.llm import (chat, language_id, mixing, ngram_model, packing, phrases, quality_classifier, quality_rules, secret_scan,
-                          simhash, token_files)
+from textloom.llm import (chat, clusters, language_id, mixing, ngram_model, packing, phrases, quality_classifier, quality_rules,
+                          secret_scan, simhash, token_files)
 from textloom.model.distributed import ship_package
 from textloom.session import run_dir, settle
 
@@ -102,3 +102,8 @@ def stored_tokens(spark: SparkSession, root: str, tokenizer_dir: str | None = No
     vocabulary = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     token_files.write_token_files(_table(spark, root, "documents"), folder, vocabulary)
     return token_files.read_token_files(spark, folder).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def vector_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """The cluster of each embedding, its distance from the centroid, and how tight the clusters are."""
+    return clusters.cluster(clusters.whole_vectors(_table(spark, root, "embeddings"))).drop("v")
