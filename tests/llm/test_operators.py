@@ -213,10 +213,6 @@ def test_packing_round_trip(docs, nothing):
 
     file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     model = Tokenizer.from_file(file)
-    with open(file, encoding="utf-8") as f:
-        in_parts = packing.TextTokenizer(f.read(), chunk=5, remember=9)
-    for text in [*TEXTS, "a  b \n c\n\n d   e \x1c f\u00a0 g's 12 3"]:
-        assert np.frombuffer(in_parts.ids(text), "<u4").tolist() == model.encode(text or "", add_special_tokens=False).ids
     pieces = packing.token_pieces(docs, file, capacity=64)
     got = {}
     for r in pieces.collect():

@@ -9,63 +9,17 @@ on, which are dealt to new groups and packed again.
 
 from __future__ import annotations
 
-import os
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from textloom.llm.subwords import token_ids, tokenizer_of
 from textloom.session import settle
 
-#: How the byte-level vocabulary splits a text before merging; it never merges across parts.
-_PARTS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-#: A lone space between words always starts a part, so a text may be cut there.
-_GAP = regex.compile(r"(?<=\S) (?=\S)")
-
-
-class TextTokenizer:
-    """Token ids of whole texts, remembering those of short parts seen before.
-
-    Texts are read ``chunk`` characters or a little more at a time, and the
-    memory is emptied when it holds ``remember`` parts, so neither a very long
-    text nor very many different words take much room.
-    """
-
-    def __init__(self, tokenizer_json: str, chunk: int = 1 << 18, remember: int = 1 << 18):
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark's tasks already use every core
-        from tokenizers import Tokenizer
-
-        self.model = Tokenizer.from_str(tokenizer_json)
-        self.model.encode_special_tokens = True
-        self.chunk, self.remember = chunk, remember
-        self.known: dict[str, bytes] = {}
-
-    def ids(self, text: str | None) -> bytes:
-        """Little-endian unsigned 32-bit ids."""
-        text, start, out = text or "", 0, []
-        while start < len(text):
-            gap = _GAP.search(text, start + self.chunk)
-            end = gap.start() if gap else len(text)
-            out.append(self._chunk_ids(_PARTS.findall(text[start:end])))
-            start = end
-        return b"".join(out)
-
-    def _chunk_ids(self, parts: list[str]) -> bytes:
-        if len(self.known) > self.remember:
-            self.known.clear()
-        new = list(set(parts).difference(self.known))
-        for part, got in zip(new, self.model.encode_batch_fast(new, add_special_tokens=False)):
-            self.known[part] = np.array(got.ids, "<u4").tobytes()
-        ids = b"".join(map(self.known.__getitem__, parts))
-        for part in new:
-            if len(part) > 64:
-                del self.known[part]
-        return ids
-
 
 def token_pieces(df: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_col: str = "text",
                  capacity: int = 1024, end_id: int = 2) -> DataFrame:
@@ -82,23 +36,21 @@ def token_pieces(df: DataFrame, tokenizer_file: str, id_col: str = "doc_id", tex
     schema = f"{id_col} {kind}, piece int, start bigint, length bigint, ids binary"
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = TextTokenizer(vocabulary.value)
-        end = np.array([end_id], "<u4").tobytes()
+        tokenizer = tokenizer_of(vocabulary.value)
         for batch in batches:
-            for low in range(0, len(batch), 256):
-                part = batch.slice(low, 256)
+            for first, all_ids, sizes in token_ids(tokenizer, batch.column(1), block=1 << 21):
+                stops = np.cumsum(sizes + 1)
+                data = np.insert(all_ids, np.cumsum(sizes), end_id).astype("<u4").tobytes()
                 rows, pieces, starts, ids = [], [], [], []
-                for row, text in enumerate(part.column(1)):
-                    all_ids = tokenizer.ids(text.as_py()) + end
-                    n = len(all_ids) // 4
-                    edges = [0, *range((n - 1) % capacity + 1, n + 1, capacity)]
+                for row, (low, high) in enumerate(zip([0, *stops.tolist()], stops.tolist()), first):
+                    edges = [0, *range((high - low - 1) % capacity + 1, high - low + 1, capacity)]
                     for k, (a, b) in enumerate(zip(edges, edges[1:])):
                         rows.append(row)
                         pieces.append(k)
                         starts.append(a)
-                        ids.append(all_ids[4 * a: 4 * b])
+                        ids.append(data[4 * (low + a): 4 * (low + b)])
                 yield pa.RecordBatch.from_arrays([
-                    part.column(0).take(pa.array(rows, pa.int64())), pa.array(pieces, pa.int32()),
+                    batch.column(0).take(pa.array(rows, pa.int64())), pa.array(pieces, pa.int32()),
                     pa.array(starts, pa.int64()), pa.array([len(x) // 4 for x in ids], pa.int64()),
                     pa.array(ids, pa.binary())], names=[id_col, "piece", "start", "length", "ids"])
 

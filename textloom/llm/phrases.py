@@ -296,7 +296,7 @@ def collocations(df: DataFrame, least: int = 100, longest: int = 5, top: int = 2
     one is left out.  Phrases rank by score, then count, then text.
     """
     phrases, sizes = count_phrases(df, least, longest, text_col, lang_col)
-    long = phrases.where("size > 1").withColumnRenamed("f", "a").withColumn("words", F.split("phrase", " "))
+    long = phrases.where("size > 1").join(sizes, "lang").withColumnRenamed("f", "a").withColumn("words", F.split("phrase", " "))
     joined = lambda start, length: F.array_join(F.slice("words", start, length), " ")
     # A phrase is as frequent as a longer one around it only if one more word before or after it is, too.
     around = long.where("size > 2").select("lang", "a", F.explode(F.array(
@@ -305,10 +305,10 @@ def collocations(df: DataFrame, least: int = 100, longest: int = 5, top: int = 2
     kept = long.join(around, ["lang", "phrase"], "left").where("most IS NULL OR most < a").drop("most")
 
     cuts = kept.withColumn("k", F.explode(F.sequence(F.lit(1), F.col("size") - 1)))
-    cuts = cuts.select("lang", "phrase", "a", "k", joined(F.lit(1), F.col("k")).alias("first"),
+    cuts = cuts.select("lang", "phrase", "a", "n", "k", joined(F.lit(1), F.col("k")).alias("first"),
                        joined(F.col("k") + 1, F.col("size") - F.col("k")).alias("rest"))
     part = lambda name, f: phrases.select("lang", F.col("phrase").alias(name), F.col("f").alias(f))
-    cuts = cuts.join(part("first", "l"), ["lang", "first"]).join(part("rest", "r"), ["lang", "rest"]).join(sizes, "lang")
+    cuts = cuts.join(part("first", "l"), ["lang", "first"]).join(part("rest", "r"), ["lang", "rest"])
     score = F.expr("(1000 * CAST(a AS DECIMAL(16,0)) * CAST(n AS DECIMAL(16,0)))"
                    " DIV (CAST(l AS DECIMAL(18,0)) * CAST(r AS DECIMAL(18,0)))")
     weakest = cuts.groupBy("lang", "phrase", "a", "n").agg(F.min(F.struct(score.alias("score"), "k", "l", "r")).alias("cut"))
