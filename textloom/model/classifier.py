@@ -5,12 +5,10 @@ Training follows the usual fine-tuning recipe on Spark:
 * class ids come from the first-seen train vocabulary (at least two classes);
 * train rows are encoded once (class id + token ids) and persisted for every
   epoch; dev rows whose class the vocabulary lacks are left out and reported;
-* train rows are spread over fixed hash buckets of their key and written
-  once, partitioned by bucket, next to the checkpoints; each epoch deals a
-  seeded permutation of the buckets to its ``steps_per_epoch`` mini-batches,
-  so a step reads only its buckets and an epoch reads the rows once.  Batch
-  membership depends on (seed, epoch, row key), never on partitions, so
-  retries and cluster sizes give the same model up to float summation order;
+* train rows are written once in a seeded random order, in parts by a hash
+  of their key; each epoch puts the parts in a new order and takes
+  ``rows_per_step`` rows at a time, so a step reads only its parts and an
+  epoch reads every row once.  Several runs may share these rows;
 * every step is one Spark job (gradient sums on executors) followed by an
   AdamW update on the driver (β 0.9/0.999, ε 1e-8, linear decay to zero,
   global gradient norm clipped, no decay on biases);
@@ -29,11 +27,12 @@ import math
 import threading
 import time
 import uuid
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textloom.functions.scores import argmax, row_cross_entropy
@@ -43,7 +42,7 @@ from textloom.model.distributed import broadcast_params, gradient_sums, score_ro
 from textloom.model.features import model_ids
 from textloom.model.networks import NETWORKS, network_from_config
 from textloom.operators.labels import Vocabulary, decode_labels, encode_labels
-from textloom.session import content_id, input_splits, spread, stable_name
+from textloom.session import content_id, input_splits, run_dir, spread, stable_name
 from textloom.sources.checks import require_columns
 
 log = logging.getLogger(__name__)
@@ -82,6 +81,43 @@ class TrainResult:
         )
 
 
+@dataclass
+class TrainingRows:
+    """Encoded train and dev rows that any number of runs may learn from."""
+
+    vocabulary: Vocabulary
+    train: DataFrame  # key, label_id, ids, part, row (from 0 within its part)
+    part_rows: list[int]
+    splits: int  # about how many tasks read all train rows
+    dev: DataFrame | None = None
+    n_dev: int = 0
+    n_dev_unseen: int = 0
+
+    @property
+    def n_train(self) -> int:
+        return sum(self.part_rows)
+
+    def steps(self, seed: int, epoch: int, rows_per_step: int) -> Iterator[DataFrame]:
+        """All train rows, ``rows_per_step`` at a time; the last step takes the rest."""
+        order = np.random.default_rng([seed, epoch]).permutation(len(self.part_rows)).tolist()
+        stops = np.cumsum([self.part_rows[p] for p in order])
+        for low in range(0, self.n_train, rows_per_step):
+            high = min(low + rows_per_step, self.n_train)
+            first, last = np.searchsorted(stops, [low, high - 1], "right")
+            parts, whole, cut = order[first: last + 1], [], F.lit(False)
+            for part, stop in zip(parts, stops[first: last + 1].tolist()):
+                start = stop - self.part_rows[part]
+                if low <= start and stop <= high:
+                    whole.append(part)
+                else:
+                    cut |= (F.col("part") == part) & F.col("row").between(low - start, high - start - 1)
+            yield self.train.where(F.col("part").isin(parts) & (F.col("part").isin(whole) | cut))
+
+    def release(self) -> None:
+        if self.dev is not None:
+            self.dev.unpersist()
+
+
 class TextClassifierModel:
     """A trained network, its label map and its tokenizer settings."""
 
@@ -131,13 +167,16 @@ class TextClassifierModel:
     def exists(cls, spark: SparkSession, path: str) -> bool:
         return cls._latest(spark, path) is not None
 
-    def save(self, spark: SparkSession, path: str) -> None:
-        """Write a new version into the model folder, its metadata last.
+    def save(self, spark: SparkSession, path: str, use: bool = True) -> str:
+        """Write this model into the model folder, its metadata last, and
+        return its name there.
 
-        A version counts once its metadata is complete, so a save that breaks
-        off leaves the model before it in use.
+        With ``use`` it is the one that ``load`` gives from then on: once its
+        metadata is complete, so a save that breaks off leaves the model
+        before it in use.  Without, it waits for :meth:`put_to_use`.
         """
-        path = f"{path}/version={time.time_ns():020d}"
+        name = f"{'version' if use else 'candidate'}={time.time_ns():020d}"
+        path = f"{path}/{name}"
         trainable, total = self.param_counts()
         store.write_tensors(spark, self.params, f"{path}/weights")
         self.vocabulary.to_df(spark).coalesce(1).write.mode("overwrite").parquet(f"{path}/labels")
@@ -153,6 +192,15 @@ class TextClassifierModel:
             **self.extra,
         }
         store.write_json(spark, meta, f"{path}/metadata")
+        return name
+
+    @classmethod
+    def put_to_use(cls, spark: SparkSession, path: str, name: str, why: dict | None = None) -> None:
+        """Make the complete model ``name`` of the folder the one in use, in
+        one step; ``why`` is kept with the change."""
+        if not store.is_complete(spark, f"{path}/{name}/metadata"):
+            raise ValueError(f"{path} holds no complete model {name}")
+        store.write_json(spark, {"uses": name, "why": why}, f"{path}/version={time.time_ns():020d}/metadata")
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> TextClassifierModel:
@@ -160,9 +208,12 @@ class TextClassifierModel:
         folder, path = path, cls._latest(spark, path)
         if path is None:
             raise FileNotFoundError(f"no saved model at {folder}")
+        meta = store.read_json(spark, f"{path}/metadata")
+        if "uses" in meta:
+            path = f"{folder}/{meta['uses']}"
+            meta = store.read_json(spark, f"{path}/metadata")
         if not store.is_complete(spark, f"{path}/labels"):
             raise ValueError(f"the model at {path} has no saved label map")
-        meta = store.read_json(spark, f"{path}/metadata")
         cached = _LOADED.get((path, meta.get("model_id")))
         if cached is not None:
             return cached
@@ -232,11 +283,13 @@ class TextClassifier:
                  learning_rate: float | None = None, weight_decay: float = 0.01, seed: int = 42,
                  feature_dim: int = 1 << 15, hidden: int = 128, rank: int = 16, alpha: float = 32.0,
                  dropout: float = 0.1, max_grad_norm: float = 1.0, max_length: int = MAX_LENGTH,
-                 buckets: int = 64):
+                 parts: int = 32, rows_per_step: int | None = None):
         if kind not in NETWORKS:
             raise ValueError(f"kind must be one of {sorted(NETWORKS)}")
         self.kind = kind
         self.epochs = epochs
+        # ``rows_per_step`` sets the steps of an epoch by their size instead.
+        self.rows_per_step = rows_per_step
         # Defaults per network: the head converges in few large steps, the
         # adapter's low-rank path needs more, smaller ones.
         self.steps_per_epoch = steps_per_epoch or (4 if kind == "head" else 8)
@@ -250,13 +303,13 @@ class TextClassifier:
         self.dropout = dropout
         self.max_grad_norm = max_grad_norm
         self.max_length = max_length
-        # Fixed hash buckets of train rows; every mini-batch is a union of them.
-        self.buckets = max(buckets, self.steps_per_epoch)
+        # Least number of parts of the train rows, which each epoch puts in a new order.
+        self.parts = parts
 
     def settings(self) -> dict:
         """Every setting that changes the trained model."""
         keys = ("kind", "epochs", "steps_per_epoch", "learning_rate", "weight_decay", "seed", "feature_dim",
-                "hidden", "rank", "alpha", "dropout", "max_grad_norm", "max_length", "buckets")
+                "hidden", "rank", "alpha", "dropout", "max_grad_norm", "max_length", "parts", "rows_per_step")
         return {k: getattr(self, k) for k in keys}
 
     def network(self, n_classes: int):
@@ -264,19 +317,53 @@ class TextClassifier:
                                    alpha=self.alpha, dropout=self.dropout)
 
     def encode(self, df: DataFrame, vocab: Vocabulary, text_col: str, label_col: str, key_col: str,
-               on_unseen: str) -> DataFrame:
-        """Rows as (key, label_id, ids) for training and evaluation."""
+               on_unseen: str, **more: Column) -> DataFrame:
+        """Rows as (key, label_id, ids) and ``more`` columns for training and evaluation."""
         rows = spread(df.select(key_col, label_col, text_col)).select(
             F.col(key_col).alias("key"), F.col(label_col).alias("_label"),
-            model_ids(text_col, self.max_length).alias("ids"))
+            model_ids(text_col, self.max_length).alias("ids"), *[c.alias(name) for name, c in more.items()])
         enc = encode_labels(rows, vocab, "_label", on_unseen=on_unseen)
-        return enc.select("key", "label_id", "ids")
+        return enc.select("key", "label_id", "ids", *more)
+
+    def prepare(self, train: DataFrame, dev: DataFrame | None, path: str, text_col: str = "text",
+                label_col: str = "label", key_col: str = "row_pos", **more: Column) -> TrainingRows:
+        """Encode the rows once; the train rows are written to ``path``, or
+        read from there if they are complete, and outlive lost executors.
 
-    def _epoch_buckets(self, epoch: int) -> list[list[int]]:
-        """The row buckets of each step of an epoch: a permutation of all
-        buckets drawn from (seed, epoch), dealt round-robin to the steps."""
-        order = np.random.default_rng([self.seed, epoch]).permutation(self.buckets)
-        return [sorted(int(b) for b in order[s::self.steps_per_epoch]) for s in range(self.steps_per_epoch)]
+        ``more`` columns are written with the train rows.
+        """
+        spark = train.sparkSession
+        ship_package(spark)
+        for df in (train, dev):
+            if df is not None:
+                require_columns(df, text_col, label_col, key_col)
+        vocab = Vocabulary.first_seen(train, label_col, key_col)
+        if len(vocab) < 2:
+            raise ValueError(f"training needs at least two classes, the train rows have {len(vocab)}")
+        if not store.is_complete(spark, path):
+            # Every train label is in the vocabulary built from the same rows.
+            rows = self.encode(train, vocab, text_col, label_col, key_col, "null", **more)
+            parts = max(input_splits(train), spark.sparkContext.defaultParallelism, self.parts)
+            place = F.xxhash64(F.lit(self.seed), F.col("key"))
+            rows = rows.withColumns({"part": F.pmod(place, F.lit(parts)).cast("int"), "_place": place})
+            rows = rows.repartitionById(parts, "part").sortWithinPartitions("part", "_place", "key").drop("_place")
+            row = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
+            rows.withColumn("row", row).write.mode("overwrite").partitionBy("part").parquet(path)
+        rows = spark.read.parquet(path)
+        counts = dict(rows.groupBy("part").count().collect())
+        part_rows = [counts.get(part, 0) for part in range(max(counts) + 1)]
+        out = TrainingRows(vocab, rows, part_rows, input_splits(rows))
+        log.info("train rows encoded: %d", out.n_train)
+        if dev is not None:
+            enc_dev = self.encode(dev, vocab, text_col, label_col, key_col, "null").persist(
+                StorageLevel.MEMORY_AND_DISK)
+            counts = {r[0]: r[1] for r in enc_dev.groupBy(F.col("label_id").isNull()).count().collect()}
+            out.n_dev, out.n_dev_unseen = counts.get(False, 0), counts.get(True, 0)
+            log.info("dev rows encoded: %d scored, %d of unseen classes", out.n_dev, out.n_dev_unseen)
+            out.dev = enc_dev
+            if out.n_dev_unseen:
+                log.warning("%d dev rows have a class the train rows lack; they are not scored", out.n_dev_unseen)
+        return out
 
     # -- optimizer -------------------------------------------------------
     def _step(self, net, params: dict, adam: _Adam, grads: dict, count: int, total_steps: int) -> None:
@@ -356,56 +443,38 @@ class TextClassifier:
     # -- fit -----------------------------------------------------------------
     def fit(self, train: DataFrame, dev: DataFrame | None = None, checkpoint_dir: str | None = None,
             stop_after_epoch: int | None = None, text_col: str = "text", label_col: str = "label",
-            key_col: str = "row_pos") -> TrainResult:
-        spark = train.sparkSession
-        ship_package(spark)
-        require_columns(train, text_col, label_col, key_col)
-        if dev is not None:
-            require_columns(dev, text_col, label_col, key_col)
-        vocab = Vocabulary.first_seen(train, label_col, key_col)
-        if len(vocab) < 2:
-            raise ValueError(f"training needs at least two classes, the train rows have {len(vocab)}")
-        net = self.network(len(vocab))
+            key_col: str = "row_pos", version: str | None = None) -> TrainResult:
+        """Train on ``train`` and keep the best epoch on ``dev``.
 
-        # Every train label is in the vocabulary built from the same rows.
-        enc_train = self.encode(train, vocab, text_col, label_col, key_col, "null").withColumn(
-            "bucket", F.pmod(F.xxhash64(F.lit(self.seed), F.col("key")), F.lit(self.buckets)).cast("int")
-        )
+        With ``checkpoint_dir`` a stopped run goes on when called again with
+        the same rows and settings; others start afresh beside it.  ``version``
+        names the rows, if the caller knows; otherwise they are read to tell.
+        """
+        spark = train.sparkSession
         if checkpoint_dir:
-            # Other rows or settings start afresh beside what is there.
-            data = content_id(*[df.select(key_col, text_col, label_col) for df in (train, dev) if df is not None])
-            checkpoint_dir = f"{checkpoint_dir}/{stable_name(data, sorted(self.settings().items()))}"
-            # Written once, partitioned by bucket: each step reads only its
-            # buckets, and the table outlives lost executors and restarts.
-            enc_path = f"{checkpoint_dir}/encoded_train"
-            if not store.is_complete(spark, enc_path):
-                # Each bucket is spread over a few tasks (sub-buckets), so every
-                # task writes files for few buckets and no task holds a whole one.
-                width = max(input_splits(train), spark.sparkContext.defaultParallelism, self.buckets)
-                fanout = max(1, width // self.buckets)
-                sub = F.pmod(F.xxhash64(F.col("key"), F.lit(7)), F.lit(fanout))
-                enc_train.repartition(width, "bucket", sub).write.mode("overwrite").partitionBy("bucket").parquet(
-                    enc_path)
-            enc_train = spark.read.parquet(enc_path)
-        else:
-            enc_train = enc_train.repartition(
-                max(input_splits(train), spark.sparkContext.defaultParallelism), "key"
-            ).persist(StorageLevel.MEMORY_AND_DISK)
-        n_train = enc_train.count()
-        log.info("train rows encoded: %d", n_train)
-        enc_dev = None
-        n_dev = n_unseen = 0
-        if dev is not None:
-            enc_dev = self.encode(dev, vocab, text_col, label_col, key_col, "null").persist(
-                StorageLevel.MEMORY_AND_DISK)
-            counts = {r[0]: r[1] for r in enc_dev.groupBy(F.col("label_id").isNull()).count().collect()}
-            n_dev, n_unseen = counts.get(False, 0), counts.get(True, 0)
-            log.info("dev rows encoded: %d scored, %d of unseen classes", n_dev, n_unseen)
-            enc_dev = enc_dev.where(F.col("label_id").isNotNull())
-            if n_unseen:
-                log.warning("%d dev rows have a class the train rows lack; they are not scored", n_unseen)
+            require_columns(train, text_col, label_col, key_col)
+            version = version or content_id(
+                *[df.select(key_col, text_col, label_col) for df in (train, dev) if df is not None])
+            checkpoint_dir = f"{checkpoint_dir}/{stable_name(version, sorted(self.settings().items()))}"
+        rows = self.prepare(train, dev, f"{checkpoint_dir or run_dir(spark, 'training')}/encoded_train", text_col,
+                            label_col, key_col)
+        try:
+            return self.fit_rows(rows, checkpoint_dir, stop_after_epoch)
+        finally:
+            rows.release()
+
+    def fit_rows(self, rows: TrainingRows, checkpoint_dir: str | None = None,
+                 stop_after_epoch: int | None = None) -> TrainResult:
+        """Train on rows that :meth:`prepare` wrote; ``checkpoint_dir`` is for
+        these rows and settings alone."""
+        spark, vocab = rows.train.sparkSession, rows.vocabulary
+        net = self.network(len(vocab))
+        enc_dev = rows.dev.where("label_id IS NOT NULL") if rows.dev is not None else None
+        rows_per_step = self.rows_per_step or max(1, -(-rows.n_train // self.steps_per_epoch))
+        n_steps = -(-rows.n_train // rows_per_step)
+        step_splits = -(-rows.splits // n_steps)
 
-        total_steps = self.epochs * self.steps_per_epoch
+        total_steps = self.epochs * n_steps
         params = net.init_params(self.seed)
         adam = _Adam({k: np.zeros_like(v) for k, v in params.items()},
                      {k: np.zeros_like(v) for k, v in params.items()})
@@ -427,13 +496,11 @@ class TextClassifier:
 
         writer = _BackgroundWriter()
         for epoch in range(start, self.epochs + 1):
-            steps = self._epoch_buckets(epoch)
             began, epoch_rows = time.monotonic(), 0
-            for s in range(self.steps_per_epoch):
+            for s, step_rows in enumerate(rows.steps(self.seed, epoch, rows_per_step)):
                 bc = broadcast_params(spark, params)
                 salt = (self.seed * 1_000_003 + epoch * 10_007 + s) & 0x7FFFFFFFFFFFFFFF
-                step_rows = enc_train.where(F.col("bucket").isin(steps[s]))
-                grads, loss, count = gradient_sums(step_rows, net.config(), bc, salt)
+                grads, loss, count = gradient_sums(step_rows, net.config(), bc, salt, n_map=step_splits)
                 bc.unpersist()
                 self._step(net, params, adam, grads, count, total_steps)
                 epoch_rows += count
@@ -442,7 +509,7 @@ class TextClassifier:
             metrics = self._evaluate(spark, net, params, enc_dev)
             # Train rows seen, steps and wall time (steps plus dev scoring) of the epoch.
             history.append({"epoch": epoch, **metrics, "train_rows": int(epoch_rows),
-                            "steps": self.steps_per_epoch, "seconds": time.monotonic() - began})
+                            "steps": n_steps, "seconds": time.monotonic() - began})
             log.info("epoch %d: %s", epoch, metrics)
             if not checkpoint_dir and _best(history)["epoch"] == epoch:
                 best_params = {k: v.copy() for k, v in params.items()}
@@ -453,9 +520,6 @@ class TextClassifier:
                               {k: v.copy() for k, v in params.items()}, snap, [dict(h) for h in history], vocab, net)
             if stop_after_epoch is not None and epoch == stop_after_epoch and epoch < self.epochs:
                 writer.wait()
-                enc_train.unpersist()
-                if enc_dev is not None:
-                    enc_dev.unpersist()
                 raise TrainingStopped(f"stopped after epoch {epoch}")
 
         writer.wait()
@@ -465,11 +529,8 @@ class TextClassifier:
             params = {k: saved[k] for k in params}
         elif not checkpoint_dir:
             params = best_params
-        enc_train.unpersist()
-        if enc_dev is not None:
-            enc_dev.unpersist()
         trainable, total = net.param_counts()
         model = TextClassifierModel(net.config(), params, vocab, self.max_length,
                                     {"best_epoch": best_epoch, "seed": self.seed})
-        return TrainResult(model, history, best_epoch, n_train, n_dev, n_unseen, checkpoint_dir or "",
+        return TrainResult(model, history, best_epoch, rows.n_train, rows.n_dev, rows.n_dev_unseen, checkpoint_dir or "",
                            {"trainable_params": trainable, "total_params": total})

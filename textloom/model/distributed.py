@@ -124,47 +124,61 @@ def gradient_sums(
     ids_col: str = "ids",
     label_col: str = "label_id",
     key_col: str = "key",
+    n_map: int | None = None,
 ) -> tuple[dict[str, np.ndarray], float, int]:
-    """Summed gradients, summed loss and row count over ``rows`` (one job)."""
+    """Summed gradients, summed loss and row count over ``rows`` (one job).
+
+    ``n_map`` is about how many tasks read the rows, if the caller knows.
+    """
+    sums = _gradient_sums(rows.select(ids_col, label_col, key_col), network_config, params_bc, salt, n_map)
+    return sums.get(0, ({}, 0.0, 0))
+
+
+def fold_gradient_sums(rows: DataFrame, network_config: dict, params_bc, salt: int, n_map: int | None = None
+                       ) -> dict[int, tuple[dict[str, np.ndarray], float, int]]:
+    """As :func:`gradient_sums` for several models in one job: model ``k`` of
+    the broadcast list learns from the rows whose ``fold`` is not ``k``."""
+    return _gradient_sums(rows.select("ids", "label_id", "key", "fold"), network_config, params_bc, salt, n_map)
+
+
+def _gradient_sums(rows: DataFrame, network_config: dict, params_bc, salt: int, n_map: int | None) -> dict[int, tuple]:
+    """Sums of each model by its number; the columns are ids, class id, key and perhaps fold."""
 
     def task(batches):
         net = network_from_config(network_config)
-        params = params_bc.value
-        total = None
-        touched: dict[str, list] = {}
-        loss = 0.0
-        count = 0
-        for rb in batches:
-            if rb.num_rows == 0:
-                continue
-            y = rb.column(label_col).to_numpy(zero_copy_only=False).astype(np.int64)
-            keys = rb.column(key_col).to_numpy(zero_copy_only=False).astype(np.int64)
-            feats = bag_of_ids(rb.column(ids_col), net.dim)
-            grads, rows_used, part = net.gradients(params, feats, y, keys, salt)
-            loss += part
-            count += rb.num_rows
-            if total is None:
-                total = grads
-            else:
-                for name in total:
-                    total[name] += grads[name]
-            for name, idx in rows_used.items():
-                touched.setdefault(name, []).append(idx)
-        if total is None:
-            return
-        for name, value in total.items():
-            if name in touched:
-                idx = np.unique(np.concatenate(touched[name]))
-            else:
-                idx = np.arange(value.shape[0])
-            batch = _block_batch(name, idx, value[idx])
-            if batch is not None:
-                yield batch
-        yield _block_batch(LOSS_TENSOR, np.zeros(1, np.int64), np.array([[loss, float(count)]]))
-
-    partial = rows.select(ids_col, label_col, key_col).mapInArrow(task, GRADIENT_SCHEMA)
+        models = params_bc.value if isinstance(params_bc.value, list) else [params_bc.value]
+        total: list = [None] * len(models)
+        touched: list[dict[str, list]] = [{} for _ in models]
+        loss, count = np.zeros(len(models)), np.zeros(len(models))
+        for whole in batches:
+            for fold, rb in _by_fold(whole):
+                y = rb.column(1).to_numpy(zero_copy_only=False).astype(np.int64)
+                keys = rb.column(2).to_numpy(zero_copy_only=False).astype(np.int64)
+                feats = bag_of_ids(rb.column(0), net.dim)
+                for k, params in enumerate(models):
+                    if k == fold:
+                        continue
+                    grads, rows_used, part = net.gradients(params, feats, y, keys, salt)
+                    loss[k] += part
+                    count[k] += rb.num_rows
+                    if total[k] is None:
+                        total[k] = grads
+                    else:
+                        for name in grads:
+                            total[k][name] += grads[name]
+                    for name, idx in rows_used.items():
+                        touched[k].setdefault(name, []).append(idx)
+        for k in np.flatnonzero(count):
+            for name, value in total[k].items():
+                idx = np.unique(np.concatenate(touched[k][name])) if name in touched[k] else np.arange(value.shape[0])
+                batch = _block_batch(f"{k}/{name}", idx, value[idx])
+                if batch is not None:
+                    yield batch
+            yield _block_batch(f"{k}/{LOSS_TENSOR}", np.zeros(1, np.int64), np.array([[loss[k], count[k]]]))
+
+    partial = rows.mapInArrow(task, GRADIENT_SCHEMA)
     n_reduce = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    n_map = input_splits(rows)
+    n_map = input_splits(rows) if n_map is None else n_map
     if n_map > TREE_FANIN:
         # Two-level tree: first add up the partial sums of about sqrt(n_map)
         # map tasks per block, then the few results per block.
@@ -173,12 +187,24 @@ def gradient_sums(
         partial = salted.repartition(n_reduce, "tensor", "block", "_salt").drop("_salt").mapInArrow(
             _sum_blocks_task, GRADIENT_SCHEMA)
     summed = partial.repartition(n_reduce, "tensor", "block").mapInArrow(_sum_blocks_task, GRADIENT_SCHEMA)
-    grads = _decode(summed.toArrow())
-    loss, count = 0.0, 0
-    if LOSS_TENSOR in grads:
-        totals = grads.pop(LOSS_TENSOR)[1].sum(axis=0)
-        loss, count = float(totals[0]), int(round(totals[1]))
-    return grads, loss, count
+    sums: dict[int, tuple] = {}
+    found = _decode(summed.toArrow())
+    for name in [n for n in found if n.endswith(f"/{LOSS_TENSOR}")]:
+        k = name.split("/", 1)[0]
+        loss, count = found.pop(name)[1].sum(axis=0)
+        grads = {n.split("/", 1)[1]: found[n] for n in found if n.startswith(f"{k}/") and not n.endswith(LOSS_TENSOR)}
+        sums[int(k)] = grads, float(loss), int(round(count))
+    return sums
+
+
+def _by_fold(rb: pa.RecordBatch):
+    """The rows of each fold; without that column all rows, of no fold."""
+    if rb.num_rows and rb.num_columns == 3:
+        yield None, rb
+    elif rb.num_rows:
+        folds = rb.column(3).to_numpy()
+        for fold in np.unique(folds):
+            yield int(fold), rb.filter(pa.array(folds == fold))
 
 
 def _sum_blocks_task(batches):

@@ -24,9 +24,10 @@ from textloom.operators.labels import decode_labels, encode_labels, first_rows
 from textloom.operators.metrics import class_report, confusion_cells
 from textloom.operators.sampling import sample_per_class
 from textloom.plans import inputs
-from textloom.session import content_id, job_dir, run_dir, spread
+from textloom.session import job_dir, run_dir, spread, table_version
 from textloom.sources.checks import require_columns
 from textloom.sources.csv_content import read_text_csv, write_text_csv
+from textloom.sources.tables import table_path
 
 log = logging.getLogger(__name__)
 
@@ -38,10 +39,13 @@ def classifier(kind: str = "head", epochs: int = EPOCHS) -> TextClassifier:
     return TextClassifier(kind=kind, epochs=epochs)
 
 
+def _rows_version(spark: SparkSession, root: str) -> str:
+    return table_version(spark, table_path(root, "train_texts"), table_path(root, "dev_texts"))
+
+
 def _run_folder(spark: SparkSession, root: str, kind: str = "head") -> str:
-    """Where the shared run lives: changed rows or settings make a new one."""
-    data = content_id(inputs.train_texts(spark, root), inputs.dev_texts(spark, root))
-    return job_dir(spark, f"train_{kind}", data, sorted(classifier(kind).settings().items()))
+    """Where the shared run lives: replaced tables or other settings make a new one."""
+    return job_dir(spark, f"train_{kind}", _rows_version(spark, root), sorted(classifier(kind).settings().items()))
 
 
 def train_run(spark: SparkSession, root: str, kind: str = "head"):
@@ -51,7 +55,7 @@ def train_run(spark: SparkSession, root: str, kind: str = "head"):
     base = _run_folder(spark, root, kind)
     model_dir, history_dir = f"{base}/model", run_dir(spark, "train_history", root)
     train, dev = inputs.train_texts(spark, root), inputs.dev_texts(spark, root)
-    result = est.fit(train, dev, checkpoint_dir=f"{base}/checkpoints")
+    result = est.fit(train, dev, checkpoint_dir=f"{base}/checkpoints", version=_rows_version(spark, root))
     if result.n_dev_unseen:
         log.warning("%d dev rows were left out: their class is not a train class", result.n_dev_unseen)
     result.model.save(spark, model_dir)

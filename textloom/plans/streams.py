@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from textloom.model.classifier import TextClassifierModel
 from textloom.plans.modeling import trained_model_dir
-from textloom.session import is_file, job_dir
+from textloom.session import is_file, job_dir, table_version
 from textloom.sources.tables import table_path
 from textloom.streaming import jobs
 
@@ -23,9 +23,14 @@ def _stream(spark: SparkSession, root: str, name: str, max_files: int = 1) -> Da
     return reader.parquet(path)
 
 
+def _job(spark: SparkSession, root: str, job: str, table: str, *inputs: object) -> str:
+    """The job's folder; a replaced table is streamed anew into another one."""
+    return job_dir(spark, job, root, table_version(spark, table_path(root, table)), *inputs)
+
+
 def streaming_csv_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Labelled CSV files parsed as they arrive; good records appended."""
-    base = job_dir(spark, "streaming_csv_ingest", root)
+    base = _job(spark, root, "streaming_csv_ingest", "csv_files")
     files = _stream(spark, root, "csv_files").select("file_name", "kind", "content")
     jobs.start_csv_ingest(files, f"{base}/out", f"{base}/checkpoint").awaitTermination()
     return spark.read.parquet(f"{base}/out/records").select(
@@ -35,7 +40,7 @@ def streaming_csv_ingest(spark: SparkSession, root: str) -> DataFrame:
 
 def streaming_eval_metrics(spark: SparkSession, root: str) -> DataFrame:
     """Per-run, per-epoch metrics kept current over the evaluation-row stream."""
-    base = job_dir(spark, "streaming_eval_metrics", root)
+    base = _job(spark, root, "streaming_eval_metrics", "eval_logits")
     logged = _stream(spark, root, "eval_logits")
     jobs.start_eval_metrics(logged, f"{base}/out", f"{base}/checkpoint").awaitTermination()
     return spark.read.parquet(f"{base}/out/metrics")
@@ -44,7 +49,7 @@ def streaming_eval_metrics(spark: SparkSession, root: str) -> DataFrame:
 def streaming_score(spark: SparkSession, root: str) -> DataFrame:
     """Test rows scored as they arrive, appended to a Parquet table."""
     model_dir = trained_model_dir(spark, root)
-    base = job_dir(spark, "streaming_score", root, model_dir)
+    base = _job(spark, root, "streaming_score", "test_texts", model_dir)
     model = TextClassifierModel.load(spark, model_dir)
     rows = _stream(spark, root, "test_texts").select("row_pos", "id", "text")
     jobs.start_scoring(rows, model, f"{base}/out", f"{base}/checkpoint").awaitTermination()

@@ -43,7 +43,7 @@ def stable_name(*parts: object) -> str:
 
 # Bumped whenever the layout of saved models, checkpoints or job outputs
 # changes, so that a job never resumes from files of another layout.
-STORAGE_VERSION = 4
+STORAGE_VERSION = 5
 
 
 def job_dir(spark: SparkSession, job: str, *inputs: object) -> str:
@@ -78,6 +78,19 @@ def content_id(*tables: DataFrame) -> str:
     return stable_name(*sums)
 
 
+def table_version(spark: SparkSession, *paths: str) -> str:
+    """A short name that changes when a file of the tables at ``paths`` is
+    added, removed or replaced; it lists files and reads no rows."""
+    seen = []
+    for path in paths:
+        root = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        files = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listFiles(root, True)
+        while files.hasNext():
+            file = files.next()
+            seen.append((path, file.getPath().toString(), file.getLen(), file.getModificationTime()))
+    return stable_name(*sorted(seen))
+
+
 def _status(spark: SparkSession, path: str):
     """The entry at ``path`` on its own file system, or null if there is none."""
     jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
@@ -96,6 +109,19 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return status is not None and status.isFile()
 
 
+def _file_sizes(spark: SparkSession, files: list[str]) -> int:
+    """Bytes of all ``files``: one listing for each folder they lie in."""
+    wanted = set(files)
+    total = 0
+    for folder in {f.rsplit("/", 1)[0] for f in files}:
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+        fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        for status in fs.listStatus(path):
+            if folder + "/" + status.getPath().toUri().getRawPath().rsplit("/", 1)[1] in wanted:
+                total += status.getLen()
+    return total
+
+
 def input_splits(df: DataFrame) -> int:
     """About how many tasks read the files of ``df``, from their sizes alone.
 
@@ -105,8 +131,7 @@ def input_splits(df: DataFrame) -> int:
     width = spark.conf.get("spark.sql.files.maxPartitionBytes").lower().rstrip("b")
     units = {"k": 10, "m": 20, "g": 30}
     size = int(width[:-1]) << units[width[-1]] if width[-1] in units else int(width)
-    total = sum(_status(spark, f).getLen() for f in df.inputFiles()[:10_000])
-    return -(-total // size)
+    return -(-_file_sizes(spark, df.inputFiles()) // size)
 
 
 def spread(df: DataFrame) -> DataFrame:
