@@ -49,3 +49,9 @@ def row_cross_entropy(logits: Column | str, label_id: Column | str) -> Column:
     return F.when(has_nonfinite(z), F.lit(float("nan"))).otherwise(
         log_sum_exp(z) - F.get(z, y).cast("double")
     )
+
+
+def top_probability(logits: Column | str) -> Column:
+    """The softmax probability of the largest score."""
+    z = _col(logits)
+    return F.exp(F.array_max(z) - log_sum_exp(z))

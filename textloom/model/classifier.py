@@ -269,6 +269,11 @@ class _Adam:
     t: int = 0
 
 
+def zero_moments(params: dict) -> _Adam:
+    """The optimizer's state before the first step."""
+    return _Adam({k: np.zeros_like(v) for k, v in params.items()}, {k: np.zeros_like(v) for k, v in params.items()})
+
+
 def _best(history: list[dict]) -> dict:
     """The epoch with the lowest dev loss, the earliest on ties; losses that
     are no number come last."""
@@ -365,8 +370,17 @@ class TextClassifier:
                 log.warning("%d dev rows have a class the train rows lack; they are not scored", out.n_dev_unseen)
         return out
 
+    def step_size(self, rows: TrainingRows) -> tuple[int, int]:
+        """Rows of each step but the last, and steps of an epoch."""
+        size = self.rows_per_step or max(1, -(-rows.n_train // self.steps_per_epoch))
+        return size, -(-rows.n_train // size)
+
+    def salt(self, epoch: int, step: int) -> int:
+        """What dropout draws from in a step."""
+        return (self.seed * 1_000_003 + epoch * 10_007 + step) & 0x7FFFFFFFFFFFFFFF
+
     # -- optimizer -------------------------------------------------------
-    def _step(self, net, params: dict, adam: _Adam, grads: dict, count: int, total_steps: int) -> None:
+    def update(self, net, params: dict, adam: _Adam, grads: dict, count: int, total_steps: int) -> None:
         adam.t += 1
         if count == 0:
             return
@@ -470,14 +484,12 @@ class TextClassifier:
         spark, vocab = rows.train.sparkSession, rows.vocabulary
         net = self.network(len(vocab))
         enc_dev = rows.dev.where("label_id IS NOT NULL") if rows.dev is not None else None
-        rows_per_step = self.rows_per_step or max(1, -(-rows.n_train // self.steps_per_epoch))
-        n_steps = -(-rows.n_train // rows_per_step)
+        rows_per_step, n_steps = self.step_size(rows)
         step_splits = -(-rows.splits // n_steps)
 
         total_steps = self.epochs * n_steps
         params = net.init_params(self.seed)
-        adam = _Adam({k: np.zeros_like(v) for k, v in params.items()},
-                     {k: np.zeros_like(v) for k, v in params.items()})
+        adam = zero_moments(params)
         history: list[dict] = []
         start = 1
         if checkpoint_dir:
@@ -499,10 +511,9 @@ class TextClassifier:
             began, epoch_rows = time.monotonic(), 0
             for s, step_rows in enumerate(rows.steps(self.seed, epoch, rows_per_step)):
                 bc = broadcast_params(spark, params)
-                salt = (self.seed * 1_000_003 + epoch * 10_007 + s) & 0x7FFFFFFFFFFFFFFF
-                grads, loss, count = gradient_sums(step_rows, net.config(), bc, salt, n_map=step_splits)
+                grads, loss, count = gradient_sums(step_rows, net.config(), bc, self.salt(epoch, s), n_map=step_splits)
                 bc.unpersist()
-                self._step(net, params, adam, grads, count, total_steps)
+                self.update(net, params, adam, grads, count, total_steps)
                 epoch_rows += count
                 log.info("epoch %d step %d: train loss %.5f over %d rows", epoch, s,
                          loss / count if count else float("nan"), count)

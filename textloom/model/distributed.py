@@ -42,9 +42,10 @@ MAX_BROADCAST_BYTES = 2 << 30
 _SHIPPED: set[int] = set()
 
 
-def broadcast_params(spark: SparkSession, params: dict[str, np.ndarray]):
-    """Broadcast model weights after checking their size."""
-    size = sum(int(np.asarray(v).nbytes) for v in params.values())
+def broadcast_params(spark: SparkSession, params: dict[str, np.ndarray] | list[dict[str, np.ndarray]]):
+    """Broadcast the weights of a model, or of several, after checking their size."""
+    models = params if isinstance(params, list) else [params]
+    size = sum(int(np.asarray(v).nbytes) for model in models for v in model.values())
     if size > MAX_BROADCAST_BYTES:
         raise ValueError(
             f"model weights take {size / 2**30:.1f} GiB, above the {MAX_BROADCAST_BYTES / 2**30:.0f} GiB "

@@ -45,6 +45,23 @@ def global_positions(df: DataFrame, order: Sequence[Column | str], out: str = "p
     )
 
 
+def running_sums(df: DataFrame, order: Column, values: Sequence[str]) -> DataFrame:
+    """Replace each of ``values`` by its sum over the rows up to this one in
+    ``order``, a key without ties.
+
+    Rows are sorted in parts by ranges of the key; each part starts from the
+    totals of the parts before it.
+    """
+    placed = settle(df.repartitionByRange(order).sortWithinPartitions(order).withColumn("_part", F.spark_partition_id()))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    # One row per part.
+    offsets = placed.groupBy("_part").agg(*[F.sum(v).alias(f"_{v}") for v in values]).select(
+        "_part", *[F.coalesce(F.sum(f"_{v}").over(before), F.lit(0)).alias(f"_{v}") for v in values])
+    within = Window.partitionBy("_part").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    sums = placed.withColumns({v: F.sum(v).over(within) for v in values}).join(F.broadcast(offsets), "_part")
+    return sums.withColumns({v: F.col(v) + F.col(f"_{v}") for v in values}).select(df.columns)
+
+
 def seeded_key(seed: int, key: Column | str, salt: str = "") -> Column:
     """A uniform pseudo-random sort key of a row, fixed by seed and row key.
 

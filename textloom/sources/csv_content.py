@@ -17,6 +17,7 @@ from having many files.  Everything runs as JVM regex and array functions.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -247,6 +248,55 @@ def read_text_csv(spark: SparkSession, path: str, columns: Sequence[str] | None
     return df
 
 
+def write_csv_file(df: DataFrame, path: str, order_by: Sequence[str], columns: Sequence[str]) -> None:
+    """Write one headed CSV file named ``path``, overwriting, its records in
+    the order of ``order_by``.
+
+    Records are sorted and formatted in distributed parts beside the file.
+    Its file system joins the parts, without moving their bytes where it can,
+    and the finished file takes its name in one step.
+    """
+    spark = df.sparkSession
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    work = f"{path}.parts-{uuid.uuid4().hex}"
+    plain = {**CSV_WRITE_OPTIONS, "header": "false"}
+    df.repartitionByRange(*order_by).sortWithinPartitions(*order_by).select(*columns).write.options(**plain).csv(f"{work}/records")
+    folder = hadoop.fs.Path(f"{work}/records")
+    fs = folder.getFileSystem(conf)
+    parts = sorted((s.getPath() for s in fs.listStatus(folder) if s.getPath().getName().startswith("part-") and s.getLen()),
+                   key=lambda p: p.getName())
+    whole = hadoop.fs.Path(f"{work}/whole")
+    out = fs.create(whole)
+    out.write(bytearray((",".join(columns) + "\n").encode()))
+    try:
+        if parts and fs.getScheme() == "hdfs":
+            out.close()
+            gathered = spark.sparkContext._gateway.new_array(hadoop.fs.Path, len(parts))
+            for i, part in enumerate(parts):
+                gathered[i] = part
+            fs.concat(whole, gathered)
+        else:
+            for part in parts:
+                source = fs.open(part)
+                hadoop.io.IOUtils.copyBytes(source, out, 1 << 20, False)
+                source.close()
+    finally:
+        out.close()
+    replace = spark.sparkContext._gateway.new_array(hadoop.fs.Options.Rename, 1)
+    replace[0] = hadoop.fs.Options.Rename.OVERWRITE
+    hadoop.fs.FileContext.getFileContext(whole.toUri(), conf).rename(whole, hadoop.fs.Path(path), replace)
+    fs.delete(hadoop.fs.Path(work), True)  # made above
+
+
+def read_csv_file(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
+    """The records of one file from :func:`write_csv_file` with ``record_no``,
+    from 1 in file order; missing values are null."""
+    # A file with line breaks in its fields is one partition, so rows are numbered as they stand.
+    rows = read_text_csv(spark, path, columns).select(*[missing_to_null(c).alias(c) for c in columns])
+    return rows.withColumn("record_no", F.monotonically_increasing_id() + 1)
+
+
 def load_csv(
     spark: SparkSession,
     path: str,
