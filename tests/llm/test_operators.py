@@ -247,11 +247,11 @@ def test_language_identification(spark, docs):
     df = spark.createDataFrame([(t * (1 + i), k) for i in range(20) for k, t in kinds.items()] + [(None, "ab"), ("x", None)],
                                "text string, lang string")
     model = language_id.train(df)
-    asked = spark.createDataFrame([("bab ab",), ("dec dc",), (None,), ("12 !?",), ("",)], "text string")
+    asked = spark.createDataFrame([("bab ab",), ("dec dc",), (None,), ("12\u00bd !?\u00b2",), ("",)], "text string")
     got = [tuple(r[0]) for r in asked.select(language_id.predict(asked, model)).collect()]
     assert [g[0] for g in got] == ["ab", "cd", "und", "und", "und"] and all(0 <= g[1] <= 1 for g in got)
-    with pytest.raises(ValueError, match="no labelled"):
-        language_id.train(df.limit(0))
+    unlearned = language_id.train(df.limit(0))
+    assert {tuple(r[0]) for r in asked.select(language_id.predict(asked, unlearned)).collect()} == {("und", 0.0)}
 
 
 def test_quality_classifier_on_held_out_rows(spark, docs):
@@ -264,6 +264,31 @@ def test_quality_classifier_on_held_out_rows(spark, docs):
     assert all(0 <= r[0] <= 1 for r in docs.select(quality_classifier.predict(docs, model)).collect())
 
 
+def test_quality_without_labels_is_neutral(docs, spark):
+    model = quality_classifier.train(docs, spark.createDataFrame([], "doc_id bigint, quality int"), "quality")
+    assert {r[0] for r in docs.select(quality_classifier.predict(docs, model)).collect()} == {0.5}
+
+
+def test_secrets_of_a_long_text_take_little_time():
+    # Check sums made up for the test, ten megabytes of them.
+    import hashlib
+    import time
+
+    line = "".join(f"{hashlib.sha256(bytes([i])).hexdigest()}  file{i}\n" for i in range(250))
+    text = line * (10_000_000 // len(line))
+    began = time.monotonic()
+    spans = secret_scan.NoveltyScan().spans(text)
+    assert len([s for s in spans if s[1] == 2]) == text.count("\n") and time.monotonic() - began < 60
+
+
+def test_rules_do_not_depend_on_other_columns(spark):
+    rows = [(i, f"plain words number {i} with nothing odd in them at all today", 1) for i in range(300)]
+    rows += [(1000 + i, f"## $$ %% {i} ** && ## $$ %% ** ## $$ {i}", 0) for i in range(150)]
+    df = quality_rules.with_statistics(spark.createDataFrame(rows, "doc_id bigint, text string, quality int"))
+    rules = quality_rules.learn_rules(df)
+    assert rules and rules == quality_rules.learn_rules(df.withColumn("other", F.xxhash64("text")))
+
+
 def test_quality_scores_learn_from_metadata(spark, tmp_path):
     rows = [(i, "the same text", 10 if i % 2 else 5000, i % 2) for i in range(600)]
     df = spark.createDataFrame(rows, "doc_id long, text string, n_chars long, quality int")

@@ -8,12 +8,12 @@ probabilities, which has one fixed-width row for each language.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,7 +21,7 @@ from textloom.llm.words import TextChunk, text_chunks
 
 BUCKETS = 1 << 16
 ORDERS = (1, 2, 3, 4)
-_LETTER = re.compile(r"[^\W\d_]")
+_LETTER = regex.compile(r"\p{L}")
 UNKNOWN = "und"
 
 
@@ -73,6 +73,8 @@ class LanguageModel:
     def predict(self, texts: pa.Array) -> tuple[list[str], list[float]]:
         """Language and posterior probability of each text; ``und`` and 0 where
         there is no letter."""
+        if not self.languages:
+            return [UNKNOWN] * len(texts), [0.0] * len(texts)
         total = np.zeros((len(texts), len(self.languages)))
         for chunk in text_chunks(texts):
             for rows, buckets in ngram_buckets(chunk):
@@ -91,7 +93,8 @@ def train(df: DataFrame, text_col: str = "text", lang_col: str = "lang", max_lan
     """Learn from every row with a text and a language.
 
     Only one row of counts per language reaches this process, and no more than
-    ``max_languages`` are accepted, which bounds the matrix.
+    ``max_languages`` are accepted, which bounds the matrix.  A model of no
+    rows knows no language.
     """
     rows = df.where(F.col(text_col).isNotNull() & F.col(lang_col).isNotNull()).select(text_col, lang_col)
     sums = rows.mapInArrow(_counts, "lang string, counts binary").withColumn(
@@ -99,12 +102,10 @@ def train(df: DataFrame, text_col: str = "text", lang_col: str = "lang", max_lan
     # Sums of sums, so that no task meets the counts of all others.
     sums = sums.groupBy("lang", "part").applyInArrow(_add, "lang string, counts binary")
     found = sums.groupBy("lang").applyInArrow(_add, "lang string, counts binary").limit(max_languages + 1).collect()
-    if not found:
-        raise ValueError("no labelled texts to learn from")
     if len(found) > max_languages:
         raise ValueError(f"more than {max_languages} languages")
     found.sort(key=lambda r: r["lang"])
-    counts = np.array([np.frombuffer(r["counts"], np.int64) for r in found]) + smoothing
+    counts = np.array([np.frombuffer(r["counts"], np.int64) for r in found]).reshape(-1, BUCKETS) + smoothing
     return LanguageModel([r["lang"] for r in found], np.log(counts / counts.sum(1, keepdims=True)))
 
 

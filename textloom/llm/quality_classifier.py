@@ -136,6 +136,7 @@ def train(df: DataFrame, labels: DataFrame, label_col: str, id_col: str = "doc_i
 
     ``labels`` has ``id_col`` and ``label_col`` (0 or 1, null for none).  The
     ids are drawn first, and so few go to the texts instead of texts to them.
+    Without any labelled text every score is 0.5.
     """
     drawn = labels.where(F.col(label_col).isNotNull()).select(F.col(id_col).alias("_id"), F.col(label_col).alias("_y")).orderBy(
         F.xxhash64(F.lit(seed), "_id"), "_id", "_y").limit(max_rows)
@@ -150,13 +151,14 @@ def train(df: DataFrame, labels: DataFrame, label_col: str, id_col: str = "doc_i
 
     parts = drawn.mapInArrow(encode, "r binary, c binary, v binary, y binary").collect()
     labels = [np.frombuffer(p["y"]) for p in parts]
+    n_columns = (1 << WORD_BITS) + (_N_STATS + len(metadata)) * _BINS
     if not sum(map(len, labels)):
-        raise ValueError("no labelled texts to learn from")
+        return FactorisationMachine(0.0, np.zeros(n_columns), np.zeros((1, n_columns)))
     first = np.cumsum([0, *map(len, labels)])
     x = Features(np.concatenate([np.frombuffer(p["r"], np.int32) + at for p, at in zip(parts, first)]).astype(np.int64),
                  np.concatenate([np.frombuffer(p["c"], np.int32) for p in parts]),
                  np.concatenate([np.frombuffer(p["v"], np.float32) for p in parts]).astype(np.float64))
-    return fit(x, np.concatenate(labels), (1 << WORD_BITS) + (_N_STATS + len(metadata)) * _BINS, seed=seed)
+    return fit(x, np.concatenate(labels), n_columns, seed=seed)
 
 
 def predict(df: DataFrame, model: FactorisationMachine, text_col: str = "text", metadata: Sequence[str] = ()) -> Column:

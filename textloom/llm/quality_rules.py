@@ -135,9 +135,12 @@ def learn_rules(
     min_precision: float = 0.9,
     min_share: float = 0.002,
     bins: int = 32,
+    id_col: str = "doc_id",
 ) -> list[list[Condition]]:
     """Ordered rules that find the rows labelled 0 among ``labelled``, which
-    carries the columns of ``with_statistics``.
+    carries ``id_col`` and the columns of ``with_statistics``.
+
+    Two thirds of the rows, by their ids, grow the rules and the others prune them.
 
     A rule stays if at least ``min_precision`` of the rows it newly covers in
     the pruning part are labelled 0, and it covers ``min_share`` of all rows.
@@ -147,7 +150,7 @@ def learn_rules(
     names = list(FEATURES)
     rows = settle(labelled.where(F.col(label_col).isNotNull()).select(
         *[F.col(n).cast("double").alias(n) for n in names], (F.col(label_col) == 0).alias("_bad"),
-        (F.pmod(F.xxhash64(*labelled.columns), F.lit(3)) > 0).alias("_grow"),
+        (F.pmod(F.xxhash64(id_col), F.lit(3)) > 0).alias("_grow"),
     ))
     points = [i / bins for i in range(1, bins)]
     summary = rows.agg(F.count("*").alias("n"), *[

@@ -10,6 +10,7 @@ wrapped over several lines is one string: the word before it counts for all line
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -56,10 +57,18 @@ class NoveltyScan:
         found = [(m.start(), 0, m.end()) for m in _ASSIGN.finditer(text) if m.end(2) - m.start(2) >= 6]
         found += [(m.start(), 1, m.end()) for m in _ACCESS.finditer(text)]
         found += [(m.start(), 2, m.end()) for m in _HEX.finditer(text)]
-        known = sorted(found)
+        # Known spans as stretches without overlap, so each line meets one at most.
+        starts, ends = [], []
+        for a, _, b in sorted(found):
+            if ends and a < ends[-1]:
+                ends[-1] = max(ends[-1], b)
+            else:
+                starts.append(a)
+                ends.append(b)
+        is_known = lambda a, b: (i := bisect_right(ends, a)) < len(ends) and starts[i] < b
         for lines in self._wrapped(text):
             start, end = lines[0][0], lines[-1][1]
-            free = [(a, b) for a, b in lines if not any(x < b and a < y for x, _, y in known)]
+            free = [(a, b) for a, b in lines if not is_known(a, b)]
             if free and (len(free) < len(lines) or _SENSITIVE.search(text, max(0, start - _BEFORE), start)):
                 around = text[max(0, start - _AROUND): start], text[end: end + _AROUND]
                 found += [(a, 3, b) for a, b in self._novel(text, free, around)]
