@@ -8,6 +8,7 @@ from textloom.functions.text import as_text
 from textloom.model.classifier import TextClassifierModel
 from textloom.operators.labels import encode_labels
 from textloom.plans import inputs, modeling
+from textloom.session import run_dir
 
 
 @pytest.fixture(scope="module")
@@ -42,6 +43,19 @@ def test_submission_keeps_every_row_and_names_train_classes(spark, root):
     assert {r[0] for r in sub.select("label").distinct().collect()} <= classes
 
 
+def test_a_submission_is_scored_once(spark):
+    scored = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def label(i):
+        scored.add(1)
+        return f"class {i % 3}"
+
+    rows = spark.range(50).repartition(4).select(F.col("id").alias("row_pos"), "id", label("id").alias("label"))
+    written = modeling.write_submission(spark, rows, run_dir(spark, "submission_test") + "/submission")
+    assert written.count() == 50 and scored.value == 50
+
+
 def test_identical_texts_get_identical_scores(spark, root):
     scored = modeling.score_texts(spark, root).join(
         inputs.test_texts(spark, root).select("row_pos", as_text("text").alias("t")), "row_pos")

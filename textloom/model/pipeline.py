@@ -3,15 +3,24 @@
 ``TextClassifierEstimator.fit(train)`` trains with the settings held as
 Params (a dev table, if given, picks the epoch); the fitted
 ``TextClassifierTransformer`` adds ``logits``, ``label_id`` and the predicted
-class name (``predictionCol``).
+class name (``predictionCol``).  A fitted pipeline with it is saved and loaded
+as any other: ``pipeline_model.write().save(path)``, ``PipelineModel.load(path)``.
+``TextTidier`` may stand before it, to make texts that look alike the same.
 """
 
 from __future__ import annotations
 
+import unicodedata
+
+import pandas as pd
 from pyspark import keyword_only
-from pyspark.ml import Estimator, Model
+from pyspark.ml import Estimator, Model, Transformer
 from pyspark.ml.param import Param, Params, TypeConverters
+from pyspark.ml.param.shared import HasInputCol, HasOutputCol
+from pyspark.ml.util import (DefaultParamsReadable, DefaultParamsReader, DefaultParamsWritable, DefaultParamsWriter, MLReadable,
+                             MLReader, MLWritable, MLWriter)
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from textloom.model.classifier import TextClassifier, TextClassifierModel
 
@@ -57,7 +66,7 @@ class TextClassifierEstimator(Estimator, _TextClassifierParams):
         return self._copyValues(model)
 
 
-class TextClassifierTransformer(Model, _TextClassifierParams):
+class TextClassifierTransformer(Model, _TextClassifierParams, MLWritable, MLReadable):
     """Scores text with a trained :class:`TextClassifierModel`."""
 
     def __init__(self, model: TextClassifierModel | None = None) -> None:
@@ -67,14 +76,49 @@ class TextClassifierTransformer(Model, _TextClassifierParams):
     def _transform(self, dataset: DataFrame) -> DataFrame:
         return self.model.transform(dataset, self.getOrDefault(self.textCol), self.getOrDefault(self.predictionCol))
 
-    def save_model(self, path: str) -> None:
-        self.model.save(self.model_spark(), path)
+    def write(self) -> MLWriter:
+        return _Writer(self)
 
-    def model_spark(self):
-        from pyspark.sql import SparkSession
+    @classmethod
+    def read(cls) -> MLReader:
+        return _Reader()
 
-        return SparkSession.getActiveSession()
 
-    @classmethod
-    def load_model(cls, spark, path: str) -> TextClassifierTransformer:
-        return cls(TextClassifierModel.load(spark, path))
+class _Writer(MLWriter):
+    def __init__(self, stage: TextClassifierTransformer) -> None:
+        super().__init__()
+        self.stage = stage
+
+    def saveImpl(self, path: str) -> None:
+        self.stage.model.save(self.sparkSession, f"{path}/model")
+        # The parameters last: without them the stage cannot be loaded.
+        DefaultParamsWriter.saveMetadata(self.stage, path, self.sparkSession)
+
+
+class _Reader(MLReader):
+    def load(self, path: str) -> TextClassifierTransformer:
+        """Fails if the model or its parameters are missing or incomplete."""
+        metadata = DefaultParamsReader.loadMetadata(path, self.sparkSession)
+        stage = TextClassifierTransformer(TextClassifierModel.load(self.sparkSession, f"{path}/model"))
+        stage._resetUid(metadata["uid"])
+        DefaultParamsReader.getAndSetParams(stage, metadata)
+        return stage
+
+
+class TextTidier(Transformer, HasInputCol, HasOutputCol, DefaultParamsReadable, DefaultParamsWritable):
+    """Texts in Unicode's composed form and lower case, with one space for each
+    run of white space and none at either end; a null text stays null."""
+
+    @keyword_only
+    def __init__(self, *, inputCol: str = "text", outputCol: str = "tidy_text") -> None:
+        super().__init__()
+        self._setDefault(inputCol="text", outputCol="tidy_text")
+        self._set(**self._input_kwargs)
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        @F.pandas_udf("string")
+        def composed(texts: pd.Series) -> pd.Series:
+            return texts.map(lambda t: unicodedata.normalize("NFC", t), na_action="ignore")
+
+        spaces = F.regexp_replace(F.lower(composed(self.getInputCol())), r"(?U)\s+", " ")
+        return dataset.withColumn(self.getOutputCol(), F.trim(spaces))

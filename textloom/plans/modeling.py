@@ -97,7 +97,13 @@ def score_texts(spark: SparkSession, root: str) -> DataFrame:
 
 def write_submission(spark: SparkSession, scored: DataFrame, path: str, order_col: str = "row_pos") -> DataFrame:
     """Write ``id,label`` as a headed CSV folder (overwriting), log the first
-    five rows in file order, and return the rows as written."""
+    five rows in file order, and return the rows as written.
+
+    The rows are scored once: the file and the preview come from a stored table.
+    """
+    table = run_dir(scored.sparkSession, "scored", path)
+    scored.select(order_col, "id", "label").write.parquet(table)
+    scored = spark.read.parquet(table)
     write_text_csv(scored, path, [order_col], columns=["id", "label"])
     preview = first_rows(scored.select(order_col, "id", "label"), 5, order_col).orderBy(order_col).collect()
     log.info("first submission rows: %s", [(r["id"], r["label"]) for r in preview])
@@ -121,11 +127,6 @@ def submit(spark: SparkSession, model_path: str, test: DataFrame, out_path: str,
     return write_submission(spark, model.transform(rows), out_path, order_col)
 
 
-def to_submission(scored: DataFrame, id_col: str = "id", label_col: str = "label") -> DataFrame:
-    """Exactly ``id, label``: one row per scored row, repeated ids kept."""
-    return scored.select(F.col(id_col).alias("id"), F.col(label_col).alias("label"))
-
-
 def predict_submission(spark: SparkSession, root: str) -> DataFrame:
     """Score the test rows with the saved model and write the id,label CSV."""
     out = run_dir(spark, "predict_submission", root) + "/submission"
