@@ -9,6 +9,7 @@ on, which are dealt to new groups and packed again.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 
 import numpy as np
@@ -32,11 +33,12 @@ def token_pieces(df: DataFrame, tokenizer_file: str, id_col: str = "doc_id", tex
     """
     with open(tokenizer_file, encoding="utf-8") as f:
         vocabulary = df.sparkSession.sparkContext.broadcast(f.read())  # executors need not have the file
+    job = uuid.uuid4().hex
     kind = dict(df.dtypes)[id_col]
     schema = f"{id_col} {kind}, piece int, start bigint, length bigint, ids binary"
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = tokenizer_of(vocabulary.value)
+        tokenizer = tokenizer_of(vocabulary.value, job)
         for batch in batches:
             for first, all_ids, sizes in token_ids(tokenizer, batch.column(1), block=1 << 21):
                 stops = np.cumsum(sizes + 1)

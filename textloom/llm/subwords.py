@@ -9,7 +9,6 @@ words in order.
 from __future__ import annotations
 
 import os
-import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -79,7 +78,7 @@ class SubwordTokenizer:
     words, by 64-bit hashes.
     """
 
-    def __init__(self, tokenizer_json: str, remember: int = 1 << 21):
+    def __init__(self, tokenizer_json: str, remember: int = 1 << 20):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark's tasks already use every core
         from tokenizers import Tokenizer
 
@@ -167,16 +166,16 @@ class SubwordTokenizer:
         return out, np.diff(np.concatenate([[0], stops])[np.searchsorted(starts, edges)])
 
 
-_READY: dict[int, SubwordTokenizer] = {}
+_READY: dict[str, SubwordTokenizer] = {}
 
 
-def tokenizer_of(tokenizer_json: str) -> SubwordTokenizer:
-    """The tokenizer of a file's content, kept with its words from task to task."""
-    key = zlib.crc32(tokenizer_json.encode())
-    if key not in _READY:
+def tokenizer_of(tokenizer_json: str, job: str) -> SubwordTokenizer:
+    """The tokenizer of a job, kept with its words from task to task; another
+    job's starts anew."""
+    if job not in _READY:
         _READY.clear()
-        _READY[key] = SubwordTokenizer(tokenizer_json)
-    return _READY[key]
+        _READY[job] = SubwordTokenizer(tokenizer_json)
+    return _READY[job]
 
 
 def token_ids(tokenizer: SubwordTokenizer, texts: pa.Array, block: int = 1 << 22) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:

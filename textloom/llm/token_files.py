@@ -10,6 +10,7 @@ whose first bit is noted, so blocks are decoded side by side.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 
 import numpy as np
@@ -104,10 +105,11 @@ def write_token_files(df: DataFrame, path: str, tokenizer_file: str, id_col: str
     spark = df.sparkSession
     with open(tokenizer_file, encoding="utf-8") as f:
         vocabulary = spark.sparkContext.broadcast(f.read())  # executors need not have the file
+    job = uuid.uuid4().hex
     kind = dict(df.dtypes)[id_col]
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, before = tokenizer_of(vocabulary.value), 0
+        tokenizer, before = tokenizer_of(vocabulary.value, job), 0
         for batch in batches:
             for first, ids, sizes in token_ids(tokenizer, batch.column(1)):
                 ids = np.insert(ids, np.cumsum(sizes), end_id)
