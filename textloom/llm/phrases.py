@@ -2,15 +2,15 @@
 
 Phrases are counted as in a suffix tree that ends after a few words and never
 exists as a whole.  Two passes over the texts count words, then pairs of
-frequent words.  The pairs are the prefixes by which the tree is cut: they are
-dealt to groups that hold a bounded number of suffixes.  A third pass sends
-each suffix that starts with frequent pairs to its prefix's group, where the
-sorted suffixes are the leaves of a subtree, and the count of a longer phrase
-is the total of the leaves below it.
+frequent words by a short hash.  The pairs are the prefixes by which the tree
+is cut: they are dealt to groups that hold a bounded number of suffixes.  A
+third pass sends each suffix that starts with a frequent pair to its prefix's
+group, where the sorted suffixes are the leaves of a subtree, and the count of
+a phrase is the total of the leaves below it.
 
 What the passes know of frequent words and pairs is a table of bits of fixed
-size: a bit that is not set proves that a word is rare, and a rare word that
-shares its bit with a frequent one costs room but changes no count.
+size: a bit that is not set proves that a word or pair is rare, and a rare one
+that shares its hash or bit with others costs room but changes no count.
 """
 
 from __future__ import annotations
@@ -23,13 +23,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from textloom.session import settle
+from textloom.session import input_splits, settle
 
 #: Folds A to Z, turns tabs to spaces and every character that ends a piece to a full stop.
 _FOLD = bytes.maketrans(bytes(range(65, 91)) + b",;:!?\n\x0b\x0c\r\t", bytes(range(97, 123)) + b"......... ")
 _SPREAD = 1_000_003
 _BITS = 26
 _SLOTS = 1 << (_BITS - 15)
+_PAIR_BITS = 40
+_PAIR_MASK = (1 << _PAIR_BITS) - 1
 
 
 def _word_lists(text: bytes, size: int = 1 << 20) -> Iterator[list[bytes]]:
@@ -139,21 +141,53 @@ def _word_rows(table: _Words, numbers: np.ndarray) -> list[pa.Array]:
             pa.concat_arrays([pa.array(counts[seen]), totals["n_sum"].combine_chunks()])]
 
 
-def _pair_rows(table: _Words, numbers: np.ndarray) -> list[pa.Array]:
-    first, second = numbers[:-1], numbers[1:]
-    both = (first > 0) & (second > 0)
-    pairs, counts = np.unique(first[both] << 32 | second[both], return_counts=True)
-    return [*table.columns(pairs >> 32, pairs & 0xFFFFFFFF), pa.array(counts)]
+def _pair_rows(n_parts: int) -> Callable:
+    """Counts of pairs by their codes, packed for the tasks that add them up."""
+
+    def rows(table: _Words, numbers: np.ndarray) -> list[pa.Array]:
+        codes = np.array(table.codes)[numbers]
+        both = (numbers[:-1] > 0) & (numbers[1:] > 0)
+        pairs, counts = np.unique((codes[:-1] * _SPREAD + codes[1:])[both] & _PAIR_MASK, return_counts=True)
+        edges = np.searchsorted(pairs * n_parts >> _PAIR_BITS, np.arange(n_parts + 1))
+        used = np.flatnonzero(np.diff(edges))
+        return [pa.array(used.astype(np.int32)),
+                pa.array([_packed(pairs[edges[p]: edges[p + 1]], counts[edges[p]: edges[p + 1]]) for p in used], pa.binary())]
+
+    return rows
+
+
+def _packed(codes: np.ndarray, counts: np.ndarray) -> bytes:
+    """Steps between ascending codes, then counts: first the lowest byte of
+    all numbers, then the next, so that the shuffle compresses the zeros."""
+    return np.concatenate([np.diff(codes, prepend=0), counts]).astype("<i8").view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def _unpacked(data: bytes) -> tuple[np.ndarray, np.ndarray]:
+    steps, counts = np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view("<i8").reshape(2, -1)
+    return np.cumsum(steps), counts
+
+
+def _add_pairs(least: int) -> Callable:
+    """Codes of a part of all pairs that occur ``least`` times or more."""
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = [_unpacked(data.as_py()) for batch in batches for data in batch.column(1)]
+        if parts:
+            codes, which = np.unique(np.concatenate([c for c, _ in parts]), return_inverse=True)
+            counts = np.bincount(which, np.concatenate([n for _, n in parts])).astype(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(codes[counts >= least]), pa.array(counts[counts >= least])], names=["code", "n"])
+
+    return add
 
 
 def _suffix_rows(longest: int, pairs: np.ndarray, first_group: np.ndarray, n_groups: np.ndarray) -> Callable:
-    """Counts of the suffixes of three words or more, each cut where a pair is known to be rare."""
+    """Counts of the suffixes of two words or more, each cut where a pair is known to be rare."""
 
     def rows(table: _Words, numbers: np.ndarray) -> list[pa.Array]:
         codes = np.array(table.codes)[numbers]
         pair = codes[:-1] * _SPREAD + codes[1:]
         goes_on = (numbers[:-1] > 0) & (numbers[1:] > 0) & _has(pairs, pair)
-        starts = np.flatnonzero(goes_on[: len(numbers) - longest + 1] & goes_on[1: len(numbers) - longest + 2])
+        starts = np.flatnonzero(goes_on[: len(numbers) - longest + 1])
         going, path, words = np.ones(len(starts), bool), numbers[starts], [numbers[starts]]
         for k in range(1, longest):
             going = going & goes_on[starts + k - 1]
@@ -202,7 +236,10 @@ def _deal(loads: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray, int]:
 
 
 def _subtrees(longest: int, least: int) -> Callable:
-    """Phrases of three words or more from sorted suffixes, as they stream by."""
+    """Phrases of two words or more from sorted suffixes, as they stream by.
+
+    A pair may have suffixes in several groups, so all its totals are given.
+    """
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         path: list = [None] * (longest + 1)  # language, then words
@@ -212,7 +249,7 @@ def _subtrees(longest: int, least: int) -> Callable:
         def close(depth: int) -> None:
             """End the nodes below ``depth``: their leaves also count for the nodes above."""
             for at in range(longest, depth, -1):
-                if at > 2 and path[at] is not None and totals[at] >= least:
+                if at > 1 and path[at] is not None and (totals[at] >= least or at == 2 and totals[at]):
                     found.append((path[0], b" ".join(path[1: at + 1]), at, totals[at]))
                 totals[at - 1] += totals[at]
                 totals[at] = 0
@@ -261,26 +298,25 @@ def count_phrases(df: DataFrame, least: int = 100, longest: int = 5, text_col: s
         F.col("word").isNull() | (F.col("n") >= least)))
     frequent = _bits(words.where("word IS NOT NULL"), _code("word"))
 
-    counted = _count(texts, "lang string, w1 binary, w2 binary, n bigint", _pair_rows, frequent, 2)
-    pairs = settle(counted.groupBy("lang", "w1", "w2").agg(F.sum("n").alias("n")).where(F.col("n") >= least))
-    pair_code = _code("w1") * _SPREAD + _code("w2")
-    slot = F.shiftright(pair_code.bitwiseAND(F.lit((1 << _BITS) - 1)), 15)
+    width = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n_parts = max(width, input_splits(df))
+    counted = _count(texts, "part int, pairs binary", _pair_rows(n_parts), frequent, 2)
+    pairs = settle(counted.repartitionById(n_parts, "part").mapInArrow(_add_pairs(least), "code bigint, n bigint"))
+    slot = F.shiftright(F.col("code").bitwiseAND(F.lit((1 << _BITS) - 1)), 15)
     loads = np.zeros(_SLOTS, np.int64)
     for at, load in pairs.groupBy(slot).agg(F.sum("n")).collect():  # at most 2048 rows
         loads[at] = load
-    width = int(spark.conf.get("spark.sql.shuffle.partitions"))
     first_group, n_groups, all_groups = _deal(loads, max(1, min(group_suffixes, int(loads.sum()) // width)))
 
     leaf = ["lang", *[f"w{k + 1}" for k in range(longest)]]
     schema = "group int, lang string, " + ", ".join(f"{w} binary" for w in leaf[1:]) + ", n bigint"
-    suffixes = _count(texts, schema, _suffix_rows(longest, _bits(pairs, pair_code), first_group, n_groups), frequent, longest)
+    suffixes = _count(texts, schema, _suffix_rows(longest, _bits(pairs, F.col("code")), first_group, n_groups), frequent, longest)
     longer = suffixes.repartitionById(all_groups, "group").drop("group").sortWithinPartitions(*leaf).mapInArrow(
         _subtrees(longest, least), "lang string, phrase binary, size int, f bigint")
 
     text = lambda c: c.cast("string").alias("phrase")
     phrases = words.where("word IS NOT NULL").select("lang", text(F.col("word")), F.lit(1).alias("size"), F.col("n").alias("f"))
-    phrases = phrases.unionByName(pairs.select(
-        "lang", text(F.concat("w1", F.lit(b" "), "w2")), F.lit(2).alias("size"), F.col("n").alias("f")))
+    longer = longer.groupBy("lang", "phrase", "size").agg(F.sum("f").alias("f")).where(F.col("f") >= least)
     phrases = phrases.unionByName(longer.select("lang", text(F.col("phrase")), "size", "f"))
     return settle(phrases), words.where("word IS NULL").select("lang", "n")
 
