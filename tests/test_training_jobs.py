@@ -113,3 +113,25 @@ def test_dev_class_quality_matches_counts_of_the_predictions(spark, root):
             assert row["precision"] == pytest.approx(n_correct / n_pred)
         if support:
             assert row["recall"] == pytest.approx(n_correct / support)
+
+
+def test_head_reports_the_kept_epoch(spark, root):
+    (row,) = modeling.fit_head(spark, root).collect()
+    (best,) = modeling.train_classifier(spark, root).where("is_best").collect()
+    train = inputs.train_texts(spark, root)
+    assert row["n_train"] == train.count() and row["n_classes"] == train.select(as_text("label")).distinct().count()
+    assert all(row[k] == pytest.approx(best[k], rel=1e-9) for k in ("accuracy", "f1_weighted", "eval_loss"))
+
+
+def test_adapter_learns_and_counts_its_parameters(spark, root):
+    (row,) = modeling.fit_adapter(spark, root).collect()
+    assert row["rank"] == 16 and row["trainable_params"] < row["total_params"]
+    assert row["accuracy"] >= 0.6 and row["n_train"] == inputs.train_texts(spark, root).count()
+
+
+def test_gradient_step_covers_all_rows(spark, root):
+    rows = {r["tensor"]: r for r in modeling.adapter_gradient_step(spark, root).collect()}
+    assert set(rows) == {"AT", "B", "H", "b"}
+    # The low-rank path starts at zero, so only its outer half and the head have a slope.
+    assert rows["AT"]["grad_norm"] == 0 and all(rows[t]["grad_norm"] > 0 for t in ("B", "H", "b"))
+    assert {r["n_rows"] for r in rows.values()} == {inputs.train_texts(spark, root).count()}
