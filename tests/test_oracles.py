@@ -4,12 +4,14 @@ import pytest
 
 from tests.conftest import data_root
 from tests.oracle import assert_same
+from textloom.plans import cleaning as C
 from textloom.plans import evaluation as E
 from textloom.plans import labels as L
 from textloom.plans import subsets as S
 from textloom.plans import tokens as T
 
 CASES = [
+    (C.settle_labels, C.SETTLE_LABELS_SQL),
     (L.as_text_labels, L.AS_TEXT_LABELS_SQL),
     (L.missing_text_fill, L.MISSING_TEXT_FILL_SQL),
     (L.label_vocabulary, L.LABEL_VOCABULARY_SQL),
