@@ -208,6 +208,42 @@ def test_slots_hold_the_weights_throughout(spark):
     assert abs(first.count(0) - 62.5) <= 3 and abs(first.count(1) - 25) <= 3
 
 
+def test_mixed_rows_stand_in_slot_order(spark):
+    df = spark.range(4000).select(F.col("id").alias("doc_id"), F.lit("w " * 10).alias("text"),
+                                  F.element_at(F.array(*map(F.lit, "abc")), (F.col("id") % 3 + 1).cast("int")).alias("source"))
+    mixed = [r["source"] for r in mixing.mixed_documents(df, slot_words=100).collect()]
+    for k in range(0, len(mixed) - 500, 500):
+        part = mixed[k:k + 500]
+        assert abs(part.count("a") - 312) <= 25 and abs(part.count("b") - 125) <= 25
+    mix = mixing.mix_sources(df, slot_words=100)
+    dealt = {(r["doc_id"], r["slot"]) for r in mix.slices.collect()}
+    assert {(r["doc_id"], s) for r in mixing.words_taken(mix).collect() for s in r["slots"]} == dealt
+
+
+def test_sequences_rebuild_every_text(docs, nothing):
+    from tokenizers import Tokenizer
+
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    model = Tokenizer.from_file(file)
+    rows = packing.packed_sequences(docs.unionByName(docs), file, capacity=64).collect()
+    texts, sequences = {}, {}
+    for r in rows:
+        ids = np.frombuffer(r["ids"], "<u4").tolist()
+        texts.setdefault((r["doc_id"], r["copy"]), {})[r["start"]] = ids
+        sequences.setdefault(r["sequence_id"], {})[r["offset"]] = ids
+    assert len(texts) == 2 * len(TEXTS)
+    for (doc, _), parts in texts.items():
+        assert [x for _, ids in sorted(parts.items()) for x in ids] == [
+            *model.encode(TEXTS[doc] or "", add_special_tokens=False).ids, 2]
+    for parts in sequences.values():
+        end = 0
+        for offset, ids in sorted(parts.items()):
+            assert offset == end
+            end += len(ids)
+        assert end <= 64
+    assert packing.packed_sequences(nothing, file).count() == 0
+
+
 def test_packing_round_trip(docs, nothing):
     from tokenizers import Tokenizer
 
@@ -241,6 +277,16 @@ def test_best_fit_and_its_bound():
     assert packing.fewest_bins(np.array([51] * 7), 100) == 7
 
 
+def test_ngrams_are_made_of_characters():
+    texts = [None, "", "aB\u00e9", "\u0436\u0437\u0438\u0439", "\u8a9e", "x\U0001d4b3y", "abcdefgh"]
+    chunk, = text_chunks(pa.array(texts))
+    rows, codes = language_id.characters(chunk)
+    want = [(i, c) for i, t in enumerate(texts) for c in (t or "").replace("B", "b")]
+    assert [(r, int(c).to_bytes(4, "little").rstrip(b"\0").decode()) for r, c in zip(rows.tolist(), codes)] == want
+    counts = [np.bincount(r, minlength=len(texts)).tolist() for r, _ in language_id.ngram_buckets(chunk)]
+    assert counts == [[max(0, len(t or "") - n + 1) for t in texts] for n in (1, 2, 3, 4)]
+
+
 def test_language_identification(spark, docs):
     ship_package(spark)
     kinds = {"ab": "ba na ab bab ", "cd": "dc ce cd ded "}

@@ -1,6 +1,6 @@
 """Language identification by naive Bayes over hashed character n-grams.
 
-A text is the counts of its n-grams of one to four UTF-8 bytes, hashed to a
+A text is the counts of its n-grams of one to four characters, hashed to a
 fixed number of buckets.  Training adds up these counts for each language over
 all labelled texts; scoring looks the n-grams up in the matrix of log
 probabilities, which has one fixed-width row for each language.
@@ -8,6 +8,7 @@ probabilities, which has one fixed-width row for each language.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -18,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from textloom.llm.words import TextChunk, text_chunks
+from textloom.session import input_splits
 
 BUCKETS = 1 << 16
 ORDERS = (1, 2, 3, 4)
@@ -25,20 +27,36 @@ _LETTER = regex.compile(r"\p{L}")
 UNKNOWN = "und"
 
 
+def characters(chunk: TextChunk) -> tuple[np.ndarray, np.ndarray]:
+    """The row and a number of each character of a chunk: its UTF-8 bytes, the
+    letters A to Z folded."""
+    data = chunk.lower()
+    first = (data & 0xC0) != 0x80
+    first[chunk.offsets[:-1][np.diff(chunk.offsets) > 0]] = True  # no character goes on from one text to the next
+    upto = np.concatenate([[0], np.cumsum(first)])[chunk.offsets]
+    rows = np.repeat(np.arange(len(chunk.offsets) - 1), np.diff(upto))
+    starts = np.flatnonzero(first)
+    codes = data[starts].astype(np.uint32)
+    sizes = np.diff(starts, append=len(data))
+    for k in range(1, 4):
+        longer = np.flatnonzero(sizes > k)
+        codes[longer] |= data[starts[longer] + k].astype(np.uint32) << np.uint32(8 * k)
+    return rows, codes
+
+
 def ngram_buckets(chunk: TextChunk) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For each n-gram length: the row and the bucket of every n-gram that
     lies within one text."""
-    data = chunk.lower().astype(np.uint32)
-    rows = np.repeat(np.arange(len(chunk.offsets) - 1), np.diff(chunk.offsets))
-    packed = data
+    rows, codes = characters(chunk)
+    packed = codes
     for n in ORDERS:
-        if n > len(data):
+        if n > len(codes):
             return
         if n > 1:
-            packed = (packed[:-1] << np.uint32(8)) | data[n - 1:]
+            packed = packed[:-1] * np.uint32(0x01000193) + codes[n - 1:]
         inside = rows[: len(packed)] == rows[n - 1:]
-        hashed = ((packed ^ np.uint32(n * 0x9E3779B1 & 0xFFFFFFFF)) * np.uint32(0x85EBCA6B)) >> np.uint32(16)
-        yield rows[: len(packed)][inside], hashed[inside]
+        hashed = (packed ^ (packed >> np.uint32(15)) ^ np.uint32(n * 0x9E3779B1 & 0xFFFFFFFF)) * np.uint32(0x85EBCA6B)
+        yield rows[: len(packed)][inside], (hashed >> np.uint32(16))[inside]
 
 
 def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -97,9 +115,10 @@ def train(df: DataFrame, text_col: str = "text", lang_col: str = "lang", max_lan
     rows knows no language.
     """
     rows = df.where(F.col(text_col).isNotNull() & F.col(lang_col).isNotNull()).select(text_col, lang_col)
+    # Sums of sums, so that no task meets the counts of all others: both steps add up about the root of their number.
+    parts = max(16, math.isqrt(input_splits(df)))
     sums = rows.mapInArrow(_counts, "lang string, counts binary").withColumn(
-        "part", F.pmod(F.monotonically_increasing_id(), F.lit(16)))
-    # Sums of sums, so that no task meets the counts of all others.
+        "part", F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(parts)))
     sums = sums.groupBy("lang", "part").applyInArrow(_add, "lang string, counts binary")
     found = sums.groupBy("lang").applyInArrow(_add, "lang string, counts binary").limit(max_languages + 1).collect()
     if len(found) > max_languages:

@@ -149,29 +149,34 @@ def mix_sources(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", s
 
 
 def words_taken(mix: Mix, id_col: str = "doc_id") -> DataFrame:
-    """``mix.documents`` with ``taken``: the words taken of each, repeats counted."""
+    """``mix.documents`` with ``taken``, the words taken of each, repeats counted,
+    and ``slots``, the slots that take them, in order."""
     taken = mix.slices.groupBy(F.col(id_col).alias("_id"), F.col("copy").alias("_copy")).agg(
-        F.sum(F.col("end") - F.col("start")).alias("taken"))
+        F.sum(F.col("end") - F.col("start")).alias("taken"), F.array_sort(F.collect_list("slot")).alias("slots"))
     same = mix.documents[id_col].eqNullSafe(taken["_id"]) & (mix.documents["copy"] == taken["_copy"])
-    return mix.documents.join(taken, same, "left").drop("_id", "_copy").withColumn(
-        "taken", F.coalesce("taken", F.lit(0).cast("bigint")))
+    return mix.documents.join(taken, same, "left").drop("_id", "_copy").withColumns({
+        "taken": F.coalesce("taken", F.lit(0).cast("bigint")), "slots": F.coalesce("slots", F.array().cast("array<double>"))})
 
 
 def mixed_documents(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
                     **settings) -> DataFrame:
-    """The rows of ``df`` that the mix takes, one for each repeat.
+    """The rows of ``df`` that the mix takes, one for each repeat, in the order
+    of the slots they begin in: any stretch of them holds the sources close to
+    their weights.
 
     Where a source's target ends within a document, the row has the words up
     to there, one space apart.  ``settings`` are those of ``mix_sources``.
     """
     slices = mix_sources(df, id_col, text_col, source_col, **settings).slices
-    takes = slices.groupBy(id_col, "copy", "repeat").agg(F.max("end").alias("upto")).groupBy(
-        F.xxhash64(id_col).alias("_key")).agg(F.collect_list(F.struct("copy", "upto")).alias("_takes"))
+    takes = slices.groupBy(id_col, "copy", "repeat").agg(
+        F.max("end").alias("upto"), F.min("slot").alias("slot")).groupBy(
+        F.xxhash64(id_col).alias("_key")).agg(F.collect_list(F.struct("copy", "upto", "slot")).alias("_takes"))
     # Numbering and join use the same key, so the texts are shuffled once.
     rows = _with_copy(df.select(F.struct("*").alias("_row"), F.col(id_col).alias("_id")), "_id",
                       F.xxhash64(f"_row.{text_col}", f"_row.{source_col}")).join(takes, "_key")
-    rows = rows.select("_row", F.explode(F.filter("_takes", lambda t: t["copy"] == F.col("copy"))["upto"]).alias("_upto"))
+    rows = rows.select("_row", F.explode(F.filter("_takes", lambda t: t["copy"] == F.col("copy"))).alias("_take")).select(
+        "_row", "_take.upto", "_take.slot").orderBy("slot")
     text = F.col("_row")[text_col]
-    cut = F.when(F.col("_upto") < count_words(text), F.array_join(
-        F.slice(split_words(text), F.lit(1), F.col("_upto").cast("int")), " ")).otherwise(text)
+    cut = F.when(F.col("upto") < count_words(text), F.array_join(
+        F.slice(split_words(text), F.lit(1), F.col("upto").cast("int")), " ")).otherwise(text)
     return rows.select(F.col("_row").withField(text_col, cut).alias("_row")).select("_row.*")

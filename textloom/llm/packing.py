@@ -154,3 +154,19 @@ def pack(pieces: DataFrame, length_col: str = "length", capacity: int = 1024, gr
     for part in done[1:]:
         result = result.unionByName(part)
     return result
+
+
+def packed_sequences(df: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_col: str = "text",
+                     capacity: int = 1024) -> DataFrame:
+    """The texts of ``df`` as sequences of at most ``capacity`` tokens: the
+    ``ids`` of each piece with its ``sequence_id`` and ``offset``.
+
+    ``copy`` tells the rows of ``df`` apart, for ids that repeat.  The pieces of
+    a sequence, put together by offset, are its tokens; those of a copy by
+    ``start`` are its text's.
+    """
+    rows = df.select(F.struct(F.col(id_col), F.monotonically_increasing_id().alias("copy")).alias("row"), text_col)
+    pieces = settle(token_pieces(rows, tokenizer_file, "row", text_col, capacity).select(
+        "row.*", "piece", "start", "length", "ids", F.monotonically_increasing_id().alias("piece_id")))
+    # Only lengths take part in packing; the ids are shuffled once.
+    return pack(pieces.drop("ids"), capacity=capacity).join(pieces.select("piece_id", "ids"), "piece_id").drop("piece_id")

@@ -24,9 +24,9 @@ def _remainder(n: int) -> Column:
 
 
 def mixed_sources(spark: SparkSession, root: str) -> DataFrame:
-    """Words that a 5:2:1 mix of the sources takes from each document."""
+    """Words that a 5:2:1 mix of the sources takes from each document, and in which slots of the mix."""
     taken = mixing.words_taken(mixing.mix_sources(_table(spark, root, "documents")))
-    return taken.select("doc_id", "size", "source_size", "target", "taken")
+    return taken.select("doc_id", "size", "source_size", "target", "taken", "slots")
 
 
 def packed_documents(spark: SparkSession, root: str, tokenizer_dir: str | None = None) -> DataFrame:
