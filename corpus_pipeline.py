@@ -43,13 +43,13 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Where the tokens of each document lie in training sequences of 1024.
+    """Training sequences of 1024 tokens: the token ids of each piece of a
+    document and its place in a sequence.
 
-    A document that the mix repeats has one row per repeat and piece.
+    A document that the mix repeats has pieces for each ``copy``.
     """
     ship_package(spark)
-    pieces = packing.token_pieces(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    return packing.pack(pieces.drop("ids"))
+    return packing.packed_sequences(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
 
 
 def _with_length(docs: DataFrame) -> DataFrame:
