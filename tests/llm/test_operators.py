@@ -433,3 +433,16 @@ def test_speaker_views(spark):
     assert view["text"] == ("<|system|>\nbe kind<|end|>\n<|assistant|>\nhi < |end|><|end|>\n<|user name=bob|>\n<|end|>\n")
     assert [view["text"][a:b] for a, b in view["mask"]] == ["hi < |end|><|end|>\n"]
     assert by_view[1, "bob", 1]["mask"] == []
+
+
+def test_every_part_of_a_long_dialogue_has_its_context(spark):
+    # Turns made up for the test.
+    rows = [("c", 0, "system", "be kind")] + [("c", i, "ab"[i % 2], f"t{i}") for i in range(1, 9)] + [("d", 5, "a", "alone")]
+    got = chat.speaker_views(spark.createDataFrame(rows, "conv_id string, turn int, role string, text string"), part_turns=4).collect()
+    assert sorted((r["conv_id"], r["speaker"], r["part"], r["n_turns"]) for r in got) == [
+        *[("c", s, p, n) for s in "ab" for p, n in ((0, 4), (1, 4), (2, 1))], ("d", "a", 1, 1)]
+    for r in got:
+        assert r["text"].count("be kind") == (r["conv_id"] == "c") and r["text"].startswith("<|system|>") == (r["conv_id"] == "c")
+        own = [r["text"][m["start"]:m["end"]] for m in r["mask"]]
+        turns = [t for c, i, role, t in rows if c == r["conv_id"] and i // 4 == r["part"] and role == r["speaker"]]
+        assert own == [t + "<|end|>\n" for t in turns]

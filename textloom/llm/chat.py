@@ -28,7 +28,9 @@ def speaker_views(df: DataFrame, conv_col: str = "conv_id", turn_col: str = "tur
     speaker's own words in characters, ends exclusive and with the end mark.
 
     A part holds the turns numbered from ``part * part_turns``, so a long
-    dialogue is several rows that follow each other.  Turns go by number, then
+    dialogue is several rows that follow each other.  Each of them begins with
+    the first turn of ``context_roles``, which ``n_turns`` counts only in the part that
+    it belongs to.  Turns go by number, then
     speaker and text; equal rows are one turn, and turns without a number
     come in a last part without a number.  Speakers in ``context_roles`` are
     shown to all and never trained on.  A null speaker is called "unknown" and
@@ -42,6 +44,13 @@ def speaker_views(df: DataFrame, conv_col: str = "conv_id", turn_col: str = "tur
     speakers = turns.where(~F.col("role").isin(*context_roles)).select(
         F.col("_conv").alias("_of"), F.col("role").alias("speaker")).distinct()
     parts = turns.groupBy("_conv", "part").agg(F.sort_array(F.collect_list(F.struct("turn", "role", "text"))).alias("turns"))
+    opening = turns.where(F.col("role").isin(*context_roles)).groupBy(F.col("_conv").alias("_in")).agg(
+        F.min(F.struct(F.col("turn").isNull(), "turn", "role", "text")).alias("_first")).select(
+        "_in", F.struct("_first.turn", "_first.role", "_first.text").alias("_opening"))
+    parts = parts.join(opening, F.col("_conv").eqNullSafe(F.col("_in")), "left").withColumns({
+        "n_turns": F.size("turns"),
+        "turns": F.when(F.col("_opening").isNull() | F.exists("turns", lambda t: t.eqNullSafe(F.col("_opening"))), F.col("turns"))
+        .otherwise(F.concat(F.array("_opening"), "turns"))})
     views = parts.join(speakers, F.col("_conv").eqNullSafe(F.col("_of")))
     speaker = F.col("speaker")
     shown = views.withColumn("_shown", F.transform("turns", lambda t: F.struct(
@@ -56,6 +65,6 @@ def speaker_views(df: DataFrame, conv_col: str = "conv_id", turn_col: str = "tur
         return F.struct(end.alias("at"), F.when(t["own"], F.concat(seen["mask"], own)).otherwise(seen["mask"]).alias("mask"))
 
     return shown.select(
-        F.col("_conv").alias(conv_col), "speaker", "part", F.size("turns").alias("n_turns"),
+        F.col("_conv").alias(conv_col), "speaker", "part", "n_turns",
         F.array_join(F.transform("_shown", lambda t: F.concat(t["head"], t["body"])), "").alias("text"),
         F.aggregate("_shown", start, add, lambda seen: seen["mask"]).alias("mask"))
