@@ -62,3 +62,12 @@ def test_landing_folder_restart_neither_loses_nor_repeats(spark):
     want = sorted(tuple(r) for r in batch.rows.select("file_name", "record_no", "text", "label").collect())
     assert got == want
     assert spark.read.parquet(f"{out}/quarantine").where(F.col("file_name") == "train-2.csv").count() == 1
+
+
+def test_small_files_share_a_micro_batch(spark):
+    root = tempfile.mkdtemp(prefix="many-files-")
+    spark.read.parquet(f"{data_root('sf0.001')}/eval_logits.parquet").repartition(6).write.parquet(f"{root}/eval_logits.parquet")
+    got = streams.streaming_eval_metrics(spark, root).select("run_id", "epoch", "accuracy", "f1_weighted")
+    assert _rounded(got.collect()) == _rounded(evaluation.eval_metrics(spark, root).collect())
+    base = streams._job(spark, root, "streaming_eval_metrics", "eval_logits")
+    assert spark.read.text(f"{base}/checkpoint/commits", wholetext=True).count() == 1

@@ -12,12 +12,17 @@ from textloom.sources.tables import table_path
 from textloom.streaming import jobs
 
 
-def _stream(spark: SparkSession, root: str, name: str, max_files: int = 1) -> DataFrame:
+# Bytes of files that a micro-batch takes.  Each batch costs jobs over all state
+# partitions, so their number must not follow the number of files.
+BATCH_BYTES = 1 << 30
+
+
+def _stream(spark: SparkSession, root: str, name: str) -> DataFrame:
     """The table as a file stream: a table folder is streamed as it is; a
     single-file table is picked out of its data folder by name."""
     path = table_path(root, name)
     schema = spark.read.parquet(path).schema
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files)
+    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", BATCH_BYTES)
     if is_file(spark, path):
         return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root)
     return reader.parquet(path)
