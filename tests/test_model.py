@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from textloom.model.classifier import TextClassifier, TextClassifierModel, TrainingStopped
-from textloom.model.features import bag_of_ids
+from textloom.model.features import add_outer, bag_of_ids, row_products, training_products
 from textloom.model.networks import LowRankAdapter, SoftmaxHead
 
 
@@ -44,6 +44,27 @@ def test_gradients_match_finite_differences(net):
             assert grads[name].reshape(-1)[i] == pytest.approx((up - down) / (2 * eps), rel=1e-5, abs=1e-7)
 
 
+def test_products_in_both_directions():
+    rng = np.random.default_rng(5)
+    ids = [list(rng.zipf(1.3, size=rng.integers(0, 40)) % 64) for _ in range(300)]
+    feats = bag_of_ids(pa.array(ids, type=pa.list_(pa.int32())), 64)
+    dense = np.zeros((300, 64))
+    dense[feats.rows, feats.cols] = feats.vals
+    weights, errors = rng.normal(size=(64, 700)), rng.normal(size=(300, 700))
+    assert np.allclose(training_products(feats, weights), dense @ weights)
+    whole = row_products(feats, weights)
+    assert np.allclose(whole, dense @ weights)
+    assert (row_products(feats.take_rows(100, 120), weights) == whole[100:120]).all()
+    target = np.ones((64, 700))
+    assert (add_outer(target, feats, errors) == np.unique(feats.cols)).all()
+    assert np.allclose(target, 1 + dense.T @ errors)
+
+
+def test_without_dev_rows_the_last_epoch_is_kept(spark):
+    train, _ = _toy_tables(spark)
+    assert TextClassifier(epochs=2, steps_per_epoch=1, feature_dim=64).fit(train).best_epoch == 2
+
+
 def test_empty_text_has_zero_features():
     feats = bag_of_ids(pa.array([[], [5, 5, 9]], type=pa.list_(pa.int32())), 16)
     assert list(feats.rows) == [1, 1]
