@@ -60,6 +60,22 @@ def test_products_in_both_directions():
     assert np.allclose(target, 1 + dense.T @ errors)
 
 
+def test_adding_up_partial_sums_keeps_no_copies():
+    """Memory holds the sums and not every part of them."""
+    import tracemalloc
+
+    from textloom.model.distributed import _block_batch, _decode, _sum_blocks_task
+
+    rows = np.arange(0, 2048, 2)
+    part = pa.Table.from_batches([_block_batch("0/WT", rows, np.ones((len(rows), 100)))] * 200).combine_chunks().to_batches()
+    tracemalloc.start()
+    (got,) = _decode(pa.Table.from_batches(_sum_blocks_task(part))).values()
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert (got[0] == rows).all() and (got[1] == 200).all()
+    assert peak < part[0].nbytes / 10
+
+
 def test_without_dev_rows_the_last_epoch_is_kept(spark):
     train, _ = _toy_tables(spark)
     assert TextClassifier(epochs=2, steps_per_epoch=1, feature_dim=64).fit(train).best_epoch == 2

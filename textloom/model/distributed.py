@@ -112,13 +112,6 @@ def _decode(table_or_batch) -> dict[str, tuple[np.ndarray, np.ndarray]]:
             for name, ps in parts.items()}
 
 
-def _sum_by_row(rows: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    order = np.argsort(rows, kind="stable")
-    srows = rows[order]
-    first = np.flatnonzero(np.r_[True, srows[1:] != srows[:-1]])
-    return srows[first], np.add.reduceat(values[order], first, axis=0)
-
-
 def gradient_sums(
     rows: DataFrame,
     network_config: dict,
@@ -212,19 +205,21 @@ def _by_fold(rb: pa.RecordBatch):
 
 
 def _sum_blocks_task(batches):
-    """Reduce side: add up the partial sums of the same tensor rows as they
-    arrive, so that memory holds one sum and not all parts."""
-    sums = {}
+    """Reduce side: add each partial sum to its block as it arrives, read in
+    place, so that memory holds one sum and no copies of the parts."""
+    sums: dict[tuple[str, int], tuple[np.ndarray, np.ndarray]] = {}
     for rb in batches:
-        for name, (rows, values) in _decode(rb).items():
-            if name in sums:
-                rows = np.concatenate([sums[name][0], rows])
-                values = np.concatenate([sums[name][1], values])
-            sums[name] = _sum_by_row(rows, values)
-    for name, (keys, total) in sums.items():
-        batch = _block_batch(name, keys, total)
-        if batch is not None:
-            yield batch
+        for name, block, width, rows, data in zip(*rb.columns):
+            key = name.as_py(), block.as_py()
+            if key not in sums:
+                sums[key] = np.zeros((BLOCK_ROWS, width.as_py())), np.zeros(BLOCK_ROWS, bool)
+            total, touched = sums[key]
+            at = np.frombuffer(rows.as_buffer(), "<i4") - key[1] * BLOCK_ROWS
+            total[at] += np.frombuffer(data.as_buffer(), "<f8").reshape(len(at), -1)
+            touched[at] = True
+    for (name, block), (total, touched) in sums.items():
+        at = np.flatnonzero(touched)
+        yield _block_batch(name, at + block * BLOCK_ROWS, total[at])
 
 
 def class_counts(rows: DataFrame, network_config: dict, params_bc) -> dict[int, tuple[int, int, int, float]]:
