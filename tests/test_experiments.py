@@ -1,5 +1,6 @@
 """Comparing classifiers: exact steps, safe publishing and held-out predictions, on rows made up for the tests."""
 
+import threading
 from datetime import datetime, timezone
 
 import numpy as np
@@ -47,6 +48,19 @@ def test_tuning_counts_steps_and_saves_the_best(spark):
     assert spark.read.parquet(f"{work}/history").groupBy("candidate").count().where("count = 3").count() == 2
 
 
+def test_candidates_are_trained_at_the_same_time(spark, monkeypatch):
+    together, fit_rows = threading.Barrier(2, timeout=60), TextClassifier.fit_rows
+
+    def meet(*args):
+        together.wait()
+        return fit_rows(*args)
+
+    monkeypatch.setattr(TextClassifier, "fit_rows", meet)
+    work = run_dir(spark, "tune_test")
+    got = experiments.tune(rows(spark), rows(spark, 30, first=1000), [(50, 0.01), (1000, 0.0)], f"{work}/named", work)
+    assert [r["rows_per_step"] for r in got.collect()] == [50, 1000]
+
+
 def test_only_a_better_complete_model_comes_into_use(spark, monkeypatch):
     dev = rows(spark, 30, first=1000)
     work = run_dir(spark, "retrain_test")
