@@ -65,8 +65,13 @@ def test_landing_folder_restart_neither_loses_nor_repeats(spark):
 
 
 def test_small_files_share_a_micro_batch(spark):
+    # Evaluation rows made up for the test: two runs whose larger score is right two times in three.
+    logged = spark.range(60).select(
+        (F.col("id") % 2).alias("run_id"), F.lit(1).alias("epoch"), F.col("id").alias("example_id"),
+        (F.col("id") % 3 > 0).cast("int").alias("label_id"), F.array(F.lit(0.5), F.lit(2.0)).alias("logits"),
+        F.lit(10).cast("bigint").alias("step"), F.lit("2026-03-02").cast("timestamp").alias("logged_at"))
     root = tempfile.mkdtemp(prefix="many-files-")
-    spark.read.parquet(f"{data_root('sf0.001')}/eval_logits.parquet").repartition(6).write.parquet(f"{root}/eval_logits.parquet")
+    logged.repartition(6).write.parquet(f"{root}/eval_logits.parquet")
     got = streams.streaming_eval_metrics(spark, root).select("run_id", "epoch", "accuracy", "f1_weighted")
     assert _rounded(got.collect()) == _rounded(evaluation.eval_metrics(spark, root).collect())
     base = streams._job(spark, root, "streaming_eval_metrics", "eval_logits")
