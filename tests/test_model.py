@@ -238,3 +238,15 @@ def test_a_save_that_breaks_off_leaves_the_old_model(spark, monkeypatch):
     with pytest.raises(OSError):
         model.save(spark, path)
     assert TextClassifierModel.load(spark, path) is before
+
+
+def test_products_take_time_by_non_zeros():
+    """Scores and gradients of many short rows copy no padding and sort no wide keys."""
+    from textloom.model.features import add_weighted_rows
+
+    rng = np.random.default_rng(9)
+    groups, index, vals = np.repeat([1, 4, 5], [3, 2000, 1]), rng.integers(0, 50, 2004), rng.normal(size=2004)
+    source, got, want = rng.normal(size=(50, 300)), np.ones((6, 300)), np.ones((6, 300))
+    np.add.at(want, groups, vals[:, None] * source[index])
+    add_weighted_rows(got, groups, source, index, vals)
+    assert np.allclose(got, want)

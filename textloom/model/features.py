@@ -39,6 +39,11 @@ class SparseRows:
         return SparseRows(self.rows[a:b] - lo, self.cols[a:b], self.vals[a:b], hi - lo)
 
 
+def _run_bounds(groups: np.ndarray) -> np.ndarray:
+    """Where each run of equal values starts, and the end of the last."""
+    return np.flatnonzero(np.r_[True, groups[1:] != groups[:-1], True]) if len(groups) else np.zeros(1, np.int64)
+
+
 def bag_of_ids(ids: pa.Array, dim: int = FEATURE_DIM) -> SparseRows:
     """L2-normalised id counts of each row of a list<int> Arrow column."""
     if isinstance(ids, pa.ChunkedArray):
@@ -46,90 +51,57 @@ def bag_of_ids(ids: pa.Array, dim: int = FEATURE_DIM) -> SparseRows:
     n = len(ids)
     lengths = pc.fill_null(pc.list_value_length(ids), 0).to_numpy(zero_copy_only=False).astype(np.int64)
     flat = ids.flatten().to_numpy(zero_copy_only=False).astype(np.int64)
-    rows = np.repeat(np.arange(n, dtype=np.int64), lengths)
-    keys, counts = np.unique(rows * dim + np.mod(flat, dim), return_counts=True)
-    r = keys // dim
-    c = keys % dim
-    v = counts.astype(np.float64)
+    keys = np.repeat(np.arange(n, dtype=np.int64) * dim, lengths) + np.mod(flat, dim)
+    keys.sort()
+    bounds = _run_bounds(keys)
+    r, c = np.divmod(keys[bounds[:-1]], dim)
+    v = np.diff(bounds).astype(np.float64)
     norms = np.sqrt(np.bincount(r, weights=v * v, minlength=n))
     if len(v):
         v = v / norms[r]
     return SparseRows(r, c, v, n)
 
 
-def row_sum(values: np.ndarray, rows: np.ndarray, n: int) -> np.ndarray:
-    """Sum the rows of ``values`` (one per non-zero) into ``n`` output rows;
-    ``rows`` is sorted."""
-    out = np.zeros((n, values.shape[1]), dtype=np.float64)
-    if len(rows):
-        starts = np.flatnonzero(np.r_[True, rows[1:] != rows[:-1]])
-        out[rows[starts]] = np.add.reduceat(values, starts, axis=0)
-    return out
+def add_weighted_rows(target: np.ndarray, groups: np.ndarray, source: np.ndarray, index: np.ndarray,
+                      vals: np.ndarray) -> None:
+    """``target[g]`` += Σ vals · source[index] over each run of equal ``groups`` g.
 
-
-def sub_batches(batch: SparseRows, width: int, budget: int = 1 << 17):
-    """Split a batch so that non-zeros × width stays under ``budget`` cells,
-    which the processor's cache holds."""
-    if batch.n == 0:
-        return
-    per_row = np.bincount(batch.rows, minlength=batch.n)
-    cum = np.cumsum(per_row * max(width, 1))
-    lo = 0
-    while lo < batch.n:
-        base = cum[lo - 1] if lo else 0
-        hi = int(np.searchsorted(cum, base + budget, side="right"))
-        hi = max(hi, lo + 1)
-        hi = min(hi, batch.n)
-        yield lo, hi, batch.take_rows(lo, hi)
-        lo = hi
+    The rows of a run are copied side by side into a buffer that the
+    processor's cache holds, and multiplied there.  A run's sum depends on
+    that run alone, to the last bit.
+    """
+    most = max(1, (1 << 17) // source.shape[1])
+    buffer = np.empty((most, source.shape[1]))
+    bounds = _run_bounds(groups)
+    for g, lo, end in zip(groups[bounds[:-1]].tolist(), bounds[:-1].tolist(), bounds[1:].tolist()):
+        total = target[g]
+        while lo < end:
+            hi = min(lo + most, end)
+            part = buffer[:hi - lo]
+            # All of ``index`` is in range; "clip" lets numpy write to the buffer directly.
+            source.take(index[lo:hi], axis=0, out=part, mode="clip")
+            total += vals[lo:hi] @ part
+            lo = hi
 
 
 def row_products(batch: SparseRows, weights: np.ndarray) -> np.ndarray:
     """X · weights; the result of a row depends on that row alone, to the last bit."""
     out = np.zeros((batch.n, weights.shape[1]))
-    for lo, hi, sub in sub_batches(batch, weights.shape[1]):
-        out[lo:hi] = row_sum(weights[sub.cols] * sub.vals[:, None], sub.rows, sub.n)
+    add_weighted_rows(out, batch.rows, weights, batch.cols, batch.vals)
     return out
 
 
-def weighted_sums(source: np.ndarray, index: np.ndarray, vals: np.ndarray, groups: np.ndarray,
-                  budget: int = 1 << 17) -> tuple[np.ndarray, np.ndarray]:
-    """Σ vals · source[index] over each run of equal ``groups``, and the groups.
-
-    Runs of like length are multiplied together, padded with zeros, as many as
-    the processor's cache holds (``budget`` cells).
-    """
-    starts = np.flatnonzero(np.r_[True, groups[1:] != groups[:-1]]) if len(groups) else np.zeros(0, np.int64)
-    lengths = np.diff(np.r_[starts, len(groups)])
-    out = np.empty((len(starts), source.shape[1]))
-    order = np.argsort(-lengths, kind="stable")
-    lo = 0
-    while lo < len(order):
-        longest = int(lengths[order[lo]])
-        runs = order[lo: lo + max(1, budget // (longest * source.shape[1]))]
-        at = starts[runs, None] + np.arange(longest)
-        inside = np.arange(longest) < lengths[runs, None]
-        at[~inside] = 0
-        weights = np.where(inside, vals[at], 0.0)
-        out[runs] = np.matmul(weights[:, None, :], source[index[at]])[:, 0]
-        lo += len(runs)
-    return groups[starts], out
-
-
-def training_products(batch: SparseRows, weights: np.ndarray) -> np.ndarray:
-    """X · weights, fast; unlike :func:`row_products` it may round a row differently in another batch."""
-    out = np.zeros((batch.n, weights.shape[1]))
-    rows, sums = weighted_sums(weights, batch.cols, batch.vals, batch.rows)
-    out[rows] = sums
-    return out
+# Models learn from the very scores that they give later.
+training_products = row_products
 
 
 def add_outer(target: np.ndarray, batch: SparseRows, errors: np.ndarray) -> np.ndarray:
     """``target`` += Xᵀ · errors; returns the buckets touched."""
-    order = np.argsort(batch.cols, kind="stable")
-    cols, sums = weighted_sums(errors, batch.rows[order], batch.vals[order], batch.cols[order])
-    target[cols] += sums
-    return cols
+    # Short integers are sorted in linear time.
+    order = np.argsort(batch.cols.astype(np.uint16) if len(target) <= 1 << 16 else batch.cols, kind="stable")
+    cols = batch.cols[order]
+    add_weighted_rows(target, cols, errors, batch.rows[order], batch.vals[order])
+    return cols[_run_bounds(cols)[:-1]]
 
 
 def featurize(df, text_col: str = "text", dim: int = FEATURE_DIM, max_length: int | None = 512):
