@@ -250,3 +250,23 @@ def test_products_take_time_by_non_zeros():
     np.add.at(want, groups, vals[:, None] * source[index])
     add_weighted_rows(got, groups, source, index, vals)
     assert np.allclose(got, want)
+
+
+def test_whole_sums_reach_the_driver_in_half_the_bytes():
+    from textloom.model.distributed import LOSS_TENSOR, _block_batch, _decode, _whole_sums_task
+
+    rows, rounded = np.arange(1000), 2**24 + 1  # float32 would lose the last one
+    parts = [_block_batch("0/WT", rows, np.full((1000, 50), 0.25)),
+             _block_batch(f"0/{LOSS_TENSOR}", np.zeros(1, np.int64), np.array([[0.5, rounded]]))]
+    sent = list(_whole_sums_task(parts * 2))
+    assert len(sent[0].column("data")[0].as_py()) == 1000 * 50 * 4
+    got = _decode(pa.Table.from_batches(sent))
+    assert (got["0/WT"][1] == 0.5).all() and got[f"0/{LOSS_TENSOR}"][1].tolist() == [[1.0, 2 * rounded]]
+
+
+def test_only_the_wanted_tensors_are_read(spark):
+    from textloom.model import store
+
+    path = tempfile.mkdtemp(prefix="tensors-") + "/t"
+    store.write_tensors(spark, {"b": np.ones((1, 3)), "m.b": np.zeros((1, 3))}, path)
+    assert list(store.read_tensors(spark, path, ["b"])) == ["b"]

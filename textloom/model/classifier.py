@@ -530,8 +530,7 @@ class TextClassifier:
         writer.wait()
         best_epoch = _best(history, enc_dev is not None)["epoch"]
         if checkpoint_dir and best_epoch != history[-1]["epoch"]:
-            saved = store.read_tensors(spark, f"{self._epoch_dir(checkpoint_dir, best_epoch)}/weights")
-            params = {k: saved[k] for k in params}
+            params = store.read_tensors(spark, f"{self._epoch_dir(checkpoint_dir, best_epoch)}/weights", params)
         elif not checkpoint_dir:
             params = best_params
         trainable, total = net.param_counts()

@@ -7,6 +7,7 @@ object stores.  A folder is complete once its ``_SUCCESS`` marker exists.
 from __future__ import annotations
 
 import json
+from collections.abc import Iterable
 
 import numpy as np
 import pyarrow as pa
@@ -46,8 +47,10 @@ def write_tensors(spark: SparkSession, tensors: dict[str, np.ndarray], path: str
     spark.createDataFrame(table).write.mode("overwrite").parquet(path)
 
 
-def read_tensors(spark: SparkSession, path: str) -> dict[str, np.ndarray]:
-    table = spark.read.parquet(path).toArrow()
+def read_tensors(spark: SparkSession, path: str, names: Iterable[str] | None = None) -> dict[str, np.ndarray]:
+    """The stored arrays, or only those of ``names``."""
+    stored = spark.read.parquet(path)
+    table = (stored if names is None else stored.where(stored["tensor"].isin(list(names)))).toArrow()
     parts: dict[str, list] = {}
     for name, first, n, width, data in zip(
         table.column("tensor").to_pylist(), table.column("first_row").to_pylist(),
