@@ -270,3 +270,13 @@ def test_only_the_wanted_tensors_are_read(spark):
     path = tempfile.mkdtemp(prefix="tensors-") + "/t"
     store.write_tensors(spark, {"b": np.ones((1, 3)), "m.b": np.zeros((1, 3))}, path)
     assert list(store.read_tensors(spark, path, ["b"])) == ["b"]
+
+
+def test_words_hashed_once_get_the_same_ids(spark):
+    from textloom.model.features import model_ids, model_words, words_to_ids
+
+    texts = ["a b a, ж a", "", None, "NA", " \n", "x " * 600, "é \U0001f600 7"]
+    df = spark.createDataFrame(list(enumerate(texts)), "k int, text string").repartition(2)
+    got = words_to_ids(df.select("k", model_words("text").alias("ids")), "ids").collect()
+    assert sorted(got) == sorted(df.select("k", model_ids("text").alias("ids")).collect())
+    assert sorted(len(r["ids"]) for r in got)[-1] == 510

@@ -39,7 +39,7 @@ from textloom.functions.scores import argmax
 from textloom.functions.tokens import MAX_LENGTH
 from textloom.model import store
 from textloom.model.distributed import broadcast_params, class_counts, gradient_sums, score_rows, ship_package
-from textloom.model.features import model_ids
+from textloom.model.features import model_words, words_to_ids
 from textloom.model.networks import NETWORKS, network_from_config
 from textloom.operators.labels import Vocabulary, decode_labels, encode_labels
 from textloom.session import content_id, input_splits, run_dir, spread, stable_name
@@ -146,8 +146,8 @@ class TextClassifierModel:
         spark = df.sparkSession
         ship_package(spark)
         bc = broadcast_params(spark, self.params)
-        with_ids = spread(df).withColumn("_ids", model_ids(text_col, self.max_length))
-        return score_rows(with_ids, self.network_config, bc, "_ids", out)
+        with_words = spread(df).withColumn("_words", model_words(text_col, self.max_length))
+        return score_rows(with_words, self.network_config, bc, "_words", out)
 
     def transform(self, df: DataFrame, text_col: str = "text", out: str = "label") -> DataFrame:
         """Add ``logits``, ``label_id`` (largest score, lowest id on ties) and
@@ -328,8 +328,8 @@ class TextClassifier:
         """Rows as (key, label_id, ids) and ``more`` columns for training and evaluation."""
         rows = spread(df.select(key_col, label_col, text_col)).select(
             F.col(key_col).alias("key"), F.col(label_col).alias("_label"),
-            model_ids(text_col, self.max_length).alias("ids"), *[c.alias(name) for name, c in more.items()])
-        enc = encode_labels(rows, vocab, "_label", on_unseen=on_unseen)
+            model_words(text_col, self.max_length).alias("ids"), *[c.alias(name) for name, c in more.items()])
+        enc = encode_labels(words_to_ids(rows, "ids"), vocab, "_label", on_unseen=on_unseen)
         return enc.select("key", "label_id", "ids", *more)
 
     def prepare(self, train: DataFrame, dev: DataFrame | None, path: str, text_col: str = "text",

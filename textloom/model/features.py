@@ -1,21 +1,25 @@
 """The frozen encoder: a fixed-width vector per text from its token ids.
 
-The JVM side turns text into the ids of its first 510 built-in tokens (the
-positions an encoder with a 512-token limit sees between its markers).
-Inside Arrow batches, numpy turns each row's ids into an L2-normalised bag of
+The JVM side cuts a text into its first 510 built-in tokens (the positions an
+encoder with a 512-token limit sees between its markers).  Inside Arrow
+batches, the tokens get their ids and numpy turns each row's ids into an L2-normalised bag of
 ids over ``dim`` buckets.  Padding never enters: rows are not padded here,
 so a row's vector depends on its own tokens only.
 """
 
 from __future__ import annotations
 
+import hashlib
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from textloom.functions.text import as_text
-from textloom.functions.tokens import ID_SPACE, MAX_LENGTH, hashed_ids, word_tokens
+from textloom.functions.tokens import ID_SPACE, MAX_LENGTH, N_SPECIAL, hashed_ids, word_tokens
 
 FEATURE_DIM = ID_SPACE
 
@@ -26,6 +30,33 @@ def model_ids(text: Column | str, max_length: int | None = MAX_LENGTH) -> Column
     return hashed_ids(word_tokens(as_text(text)), limit=None if max_length is None else max_length - 2)
 
 
+def model_words(text: Column | str, max_length: int | None = MAX_LENGTH) -> Column:
+    """The tokens whose ids :func:`model_ids` gives; :func:`ids_of_words` numbers them."""
+    words = word_tokens(as_text(text))
+    return words if max_length is None else F.slice(words, 1, max_length - 2)
+
+
+def ids_of_words(words: pa.Array) -> pa.Array:
+    """Ids of a list<string> Arrow column, as ``token_id`` gives them; each
+    word is hashed once, however often the column has it."""
+    found = words.flatten().dictionary_encode()
+    heads = [hashlib.md5(word).digest()[:4] for word in found.dictionary.cast(pa.binary()).to_pylist()]
+    ids = np.frombuffer(b"".join(heads), ">u4") % (ID_SPACE - N_SPECIAL) + N_SPECIAL
+    offsets = pc.subtract(words.offsets, words.offsets[0]).cast(pa.int32())
+    return pa.ListArray.from_arrays(offsets, pa.array(ids.astype(np.int32)).take(found.indices))
+
+
+def words_to_ids(df: DataFrame, column: str) -> DataFrame:
+    """Replace a column of tokens by their ids; a narrow Arrow map, no shuffle."""
+    schema = T.StructType([T.StructField(f.name, T.ArrayType(T.IntegerType())) if f.name == column else f for f in df.schema])
+
+    def task(batches):
+        for rb in batches:
+            yield rb.set_column(rb.schema.get_field_index(column), column, ids_of_words(rb.column(column)))
+
+    return df.mapInArrow(task, schema)
+
+
 class SparseRows:
     """A batch of feature vectors in coordinate form, sorted by row then column."""
 
@@ -108,8 +139,6 @@ def featurize(df, text_col: str = "text", dim: int = FEATURE_DIM, max_length: in
     """Add the frozen encoder's vector of each text as ``feature_indices`` and
     ``feature_values`` (sparse, width ``dim``, unit L2 norm; empty for a text
     without tokens).  A narrow Arrow map, no shuffle."""
-    from pyspark.sql import types as T
-
     with_ids = df.withColumn("_ids", model_ids(text_col, max_length))
     keep = [f for f in with_ids.schema.fields if f.name != "_ids"]
     schema = T.StructType(keep + [
@@ -141,8 +170,6 @@ def featurize_with_encoder(df, make_predict_fn, width: int, length: int = 512, i
     must be padded to ``length`` (see ``pad_ids`` / ``attention_mask``).
     """
     from pyspark.ml.functions import predict_batch_udf
-    from pyspark.sql import functions as F
-    from pyspark.sql import types as T
 
     encode = predict_batch_udf(make_predict_fn, return_type=T.ArrayType(T.FloatType()), batch_size=batch_size,
                                input_tensor_shapes=[[length], [length]])
