@@ -280,3 +280,16 @@ def test_words_hashed_once_get_the_same_ids(spark):
     got = words_to_ids(df.select("k", model_words("text").alias("ids")), "ids").collect()
     assert sorted(got) == sorted(df.select("k", model_ids("text").alias("ids")).collect())
     assert sorted(len(r["ids"]) for r in got)[-1] == 510
+
+
+def test_the_files_of_a_step_keep_every_core_busy(spark):
+    est = TextClassifier(steps_per_epoch=8, parts=8)
+    train = spark.range(4000).selectExpr("id AS row_pos", "concat('w', id % 50) AS text", "concat('c', id % 2) AS label")
+    prepared = est.prepare(train, None, tempfile.mkdtemp(prefix="rows-") + "/rows")
+    for step in prepared.steps(est.seed, 1, 500):
+        assert step.select(F.input_file_name()).distinct().count() >= spark.sparkContext.defaultParallelism
+    # Rows keep their order within a part, whatever file they lie in.
+    last = {}
+    for part, file, row in prepared.train.select("part", "file", "row").orderBy("part", "row").collect():
+        assert last.get(part, 0) <= file
+        last[part] = file

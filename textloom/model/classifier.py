@@ -350,12 +350,16 @@ class TextClassifier:
         if not store.is_complete(spark, path):
             # Every train label is in the vocabulary built from the same rows.
             rows = self.encode(train, vocab, text_col, label_col, key_col, "null", **more)
-            parts = max(input_splits(train), spark.sparkContext.defaultParallelism, self.parts)
+            cores = spark.sparkContext.defaultParallelism
+            parts = max(input_splits(train), cores, self.parts)
+            # A part's rows lie in several files, so that those of a step keep every core busy.
+            files = -(-2 * cores * self.steps_per_epoch // parts)
             place = F.xxhash64(F.lit(self.seed), F.col("key"))
-            rows = rows.withColumns({"part": F.pmod(place, F.lit(parts)).cast("int"), "_place": place})
-            rows = rows.repartitionById(parts, "part").sortWithinPartitions("part", "_place", "key").drop("_place")
+            file = F.floor((place / F.lit(2.0 ** 64) + 0.5) * files).cast("int")
+            rows = rows.withColumns({"part": F.pmod(place, F.lit(parts)).cast("int"), "file": file, "_place": place})
+            rows = rows.repartitionById(parts, "part").sortWithinPartitions("part", "file", "_place", "key").drop("_place")
             row = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
-            rows.withColumn("row", row).write.mode("overwrite").partitionBy("part").parquet(path)
+            rows.withColumn("row", row).write.mode("overwrite").partitionBy("part", "file").parquet(path)
         rows = spark.read.parquet(path)
         counts = dict(rows.groupBy("part").count().collect())
         part_rows = [counts.get(part, 0) for part in range(max(counts) + 1)]
