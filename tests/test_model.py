@@ -240,8 +240,8 @@ def test_a_save_that_breaks_off_leaves_the_old_model(spark, monkeypatch):
     assert TextClassifierModel.load(spark, path) is before
 
 
-def test_products_take_time_by_non_zeros():
-    """Scores and gradients of many short rows copy no padding and sort no wide keys."""
+def test_weighted_rows_are_added_run_by_run():
+    """A run longer than the buffer is added in pieces."""
     from textloom.model.features import add_weighted_rows
 
     rng = np.random.default_rng(9)

@@ -135,3 +135,13 @@ def test_gradient_step_covers_all_rows(spark, root):
     # The low-rank path starts at zero, so only its outer half and the head have a slope.
     assert rows["AT"]["grad_norm"] == 0 and all(rows[t]["grad_norm"] > 0 for t in ("B", "H", "b"))
     assert {r["n_rows"] for r in rows.values()} == {inputs.train_texts(spark, root).count()}
+
+
+def test_resuming_does_not_read_all_rows_to_name_them(spark, sf0001, monkeypatch):
+    from textloom.model import classifier
+
+    def reads_rows(*tables):
+        raise AssertionError("the tables' files name the rows")
+
+    monkeypatch.setattr(classifier, "content_id", reads_rows)
+    assert modeling.resume_training(spark, sf0001).count() == 3

@@ -164,12 +164,12 @@ def resume_training(spark: SparkSession, root: str) -> DataFrame:
     # A fresh run folder per call, so that every call stops and resumes.
     base = run_dir(spark, "resume_training", root)
     ckpt = f"{base}/checkpoints"
-    train, dev = inputs.train_texts(spark, root), inputs.dev_texts(spark, root)
+    train, dev, version = inputs.train_texts(spark, root), inputs.dev_texts(spark, root), _rows_version(spark, root)
     try:
-        classifier().fit(train, dev, checkpoint_dir=ckpt, stop_after_epoch=1)
+        classifier().fit(train, dev, checkpoint_dir=ckpt, stop_after_epoch=1, version=version)
     except TrainingStopped as stop:
         log.info("%s; restarting from the checkpoint", stop)
-    result = classifier().fit(train, dev, checkpoint_dir=ckpt)
+    result = classifier().fit(train, dev, checkpoint_dir=ckpt, version=version)
     result.model.save(spark, f"{base}/model")
     return result.history_df(spark)
 
