@@ -282,6 +282,19 @@ def test_words_hashed_once_get_the_same_ids(spark):
     assert sorted(len(r["ids"]) for r in got)[-1] == 510
 
 
+def test_whole_texts_get_the_ids_of_their_tokens(spark):
+    """Letters are those that Spark's patterns know, also where Python's Unicode version is newer."""
+    from textloom.model.features import ids_of_words, letters, model_ids
+
+    texts = ["", " \t\r\n ", "a\tb\x0bc\x0cd  e_f", "(a,b) a,b\n\na", "x\u0870y \u2c2fa \U0001df25b", "\u00b2\u2167 e\u0301", "w, " * 400]
+    df = spark.createDataFrame(list(enumerate(texts)), "k int, text string").orderBy("k")
+    for most in (5, 512, None):
+        want = [r[0] for r in df.select(model_ids("text", most)).collect()]
+        # Texts may be a part of a longer column.
+        missing = pa.array(["before", *["nan" if not t else t for t in texts], "after"]).slice(1, len(texts))
+        assert ids_of_words(missing, letters(spark), most).to_pylist() == want
+
+
 def test_the_files_of_a_step_keep_every_core_busy(spark):
     est = TextClassifier(steps_per_epoch=8, parts=8)
     train = spark.range(4000).selectExpr("id AS row_pos", "concat('w', id % 50) AS text", "concat('c', id % 2) AS label")

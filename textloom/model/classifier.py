@@ -146,8 +146,8 @@ class TextClassifierModel:
         spark = df.sparkSession
         ship_package(spark)
         bc = broadcast_params(spark, self.params)
-        with_words = spread(df).withColumn("_words", model_words(text_col, self.max_length))
-        return score_rows(with_words, self.network_config, bc, "_words", out)
+        with_words = spread(df).withColumn("_words", model_words(text_col))
+        return score_rows(with_words, self.network_config, bc, "_words", out, self.max_length)
 
     def transform(self, df: DataFrame, text_col: str = "text", out: str = "label") -> DataFrame:
         """Add ``logits``, ``label_id`` (largest score, lowest id on ties) and
@@ -328,8 +328,8 @@ class TextClassifier:
         """Rows as (key, label_id, ids) and ``more`` columns for training and evaluation."""
         rows = spread(df.select(key_col, label_col, text_col)).select(
             F.col(key_col).alias("key"), F.col(label_col).alias("_label"),
-            model_words(text_col, self.max_length).alias("ids"), *[c.alias(name) for name, c in more.items()])
-        enc = encode_labels(words_to_ids(rows, "ids"), vocab, "_label", on_unseen=on_unseen)
+            model_words(text_col).alias("ids"), *[c.alias(name) for name, c in more.items()])
+        enc = encode_labels(words_to_ids(rows, "ids", self.max_length), vocab, "_label", on_unseen=on_unseen)
         return enc.select("key", "label_id", "ids", *more)
 
     def prepare(self, train: DataFrame, dev: DataFrame | None, path: str, text_col: str = "text",

@@ -23,7 +23,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from textloom.model.features import bag_of_ids, ids_of_words
+from textloom.functions.tokens import MAX_LENGTH
+from textloom.model.features import bag_of_ids, ids_of_words, letters
 from textloom.model.networks import network_from_config
 from textloom.session import input_splits
 
@@ -268,8 +269,9 @@ def score_rows(
     params_bc,
     words_col: str = "_words",
     out: str = "logits",
+    max_length: int | None = MAX_LENGTH,
 ) -> DataFrame:
-    """Add class scores to every row (no dropout); the tokens ``words_col`` are replaced.
+    """Add class scores to every row (no dropout); the texts ``words_col`` are replaced.
 
     A narrow map: rows keep their partition, nothing is shuffled, and the
     scores of a row depend only on that row.
@@ -277,12 +279,13 @@ def score_rows(
     keep = [f for f in df.schema.fields if f.name != words_col]
     schema = T.StructType(keep + [T.StructField(out, T.ArrayType(T.DoubleType()), True)])
     keep_names = [f.name for f in keep]
+    known = letters(df.sparkSession)
 
     def task(batches):
         net = network_from_config(network_config)
         params = params_bc.value
         for rb in batches:
-            feats = bag_of_ids(ids_of_words(rb.column(words_col)), net.dim)
+            feats = bag_of_ids(ids_of_words(rb.column(words_col), known, max_length), net.dim)
             z = net.logits(params, feats) if rb.num_rows else np.zeros((0, net.k))
             cols = [rb.column(name) for name in keep_names]
             cols.append(_list_array(z, net.k, rb.num_rows))

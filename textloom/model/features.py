@@ -1,7 +1,7 @@
 """The frozen encoder: a fixed-width vector per text from its token ids.
 
-The JVM side cuts a text into its first 510 built-in tokens (the positions an
-encoder with a 512-token limit sees between its markers).  Inside Arrow
+A text counts by its first 510 built-in tokens (the positions an encoder with
+a 512-token limit sees between its markers).  Inside Arrow
 batches, the tokens get their ids and numpy turns each row's ids into an L2-normalised bag of
 ids over ``dim`` buckets.  Padding never enters: rows are not padded here,
 so a row's vector depends on its own tokens only.
@@ -9,12 +9,15 @@ so a row's vector depends on its own tokens only.
 
 from __future__ import annotations
 
+import functools
 import hashlib
+import itertools
+import re
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -30,29 +33,56 @@ def model_ids(text: Column | str, max_length: int | None = MAX_LENGTH) -> Column
     return hashed_ids(word_tokens(as_text(text)), limit=None if max_length is None else max_length - 2)
 
 
-def model_words(text: Column | str, max_length: int | None = MAX_LENGTH) -> Column:
-    """The tokens whose ids :func:`model_ids` gives; :func:`ids_of_words` numbers them."""
-    words = word_tokens(as_text(text))
-    return words if max_length is None else F.slice(words, 1, max_length - 2)
+def model_words(text: Column | str) -> Column:
+    """The text as :func:`ids_of_words` takes it apart; missing texts are read as 'nan'."""
+    return as_text(text)
 
 
-def ids_of_words(words: pa.Array) -> pa.Array:
-    """Ids of a list<string> Arrow column, as ``token_id`` gives them; each
-    word is hashed once, however often the column has it."""
-    found = words.flatten().dictionary_encode()
-    heads = [hashlib.md5(word).digest()[:4] for word in found.dictionary.cast(pa.binary()).to_pylist()]
-    ids = np.frombuffer(b"".join(heads), ">u4") % (ID_SPACE - N_SPECIAL) + N_SPECIAL
-    offsets = pc.subtract(words.offsets, words.offsets[0]).cast(pa.int32())
-    return pa.ListArray.from_arrays(offsets, pa.array(ids.astype(np.int32)).take(found.indices))
+@functools.cache
+def letters(spark: SparkSession) -> str:
+    """Letters and digits as Spark's patterns know them, as ranges of a Python
+    character class: the Unicode versions of Java and Python may differ."""
+    every = "".join(map(chr, [*range(1, 0xD800), *range(0xE000, 0x110000)]))
+    rows = spark.createDataFrame(pa.table({"text": [every]}))
+    found = rows.select(F.regexp_replace("text", r"[^\p{L}\p{N}]+", "")).collect()[0][0]
+    codes = np.array(list(map(ord, found)))
+    ends = np.flatnonzero(np.diff(codes) != 1)
+    return "".join(f"{chr(a)}-{chr(b)}" for a, b in zip(codes[np.r_[0, ends + 1]], codes[np.r_[ends, -1]]))
 
 
-def words_to_ids(df: DataFrame, column: str) -> DataFrame:
-    """Replace a column of tokens by their ids; a narrow Arrow map, no shuffle."""
+def ids_of_words(texts: pa.Array, known: str, max_length: int | None = MAX_LENGTH) -> pa.Array:
+    """Ids of the tokens of each text, as :func:`model_ids` gives them; the
+    words between separators are taken apart once, however often they occur.
+    ``known`` are the :func:`letters`."""
+    for separator in "\t\r\n":
+        texts = pc.replace_substring(texts, separator, " ")
+    words = pc.split_pattern(texts, " ")
+    found = words.flatten().dictionary_encode()
+    tokens = list(map(re.compile(f"[{known}]+|.", re.DOTALL).findall, found.dictionary.to_pylist()))
+    flat = pa.array(itertools.chain.from_iterable(tokens), pa.string()).dictionary_encode()
+    heads = [hashlib.md5(token).digest()[:4] for token in flat.dictionary.cast(pa.binary()).to_pylist()]
+    ids = (np.frombuffer(b"".join(heads), ">u4") % (ID_SPACE - N_SPECIAL) + N_SPECIAL).astype(np.int32)[flat.indices.to_numpy()]
+    # Each word's ids stand together in ``ids``; here they are laid out as the words follow one another.
+    at, sizes = found.indices.to_numpy(), np.array(list(map(len, tokens)), np.int64)
+    stops = np.cumsum(np.r_[0, sizes[at]])
+    ids = ids[np.repeat((np.cumsum(sizes) - sizes)[at] - stops[:-1], sizes[at]) + np.arange(stops[-1])]
+    offsets = stops[words.offsets.to_numpy() - words.offsets[0].as_py()]
+    if max_length is not None:
+        lengths = np.diff(offsets)
+        ids = ids[np.arange(len(ids)) - np.repeat(offsets[:-1], lengths) < max_length - 2]
+        offsets = np.cumsum(np.r_[0, np.minimum(lengths, max_length - 2)])
+    return pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(ids))
+
+
+def words_to_ids(df: DataFrame, column: str, max_length: int | None = MAX_LENGTH) -> DataFrame:
+    """Replace the texts of a column by the ids of their tokens; a narrow Arrow map, no shuffle."""
     schema = T.StructType([T.StructField(f.name, T.ArrayType(T.IntegerType())) if f.name == column else f for f in df.schema])
+    known = letters(df.sparkSession)
 
     def task(batches):
         for rb in batches:
-            yield rb.set_column(rb.schema.get_field_index(column), column, ids_of_words(rb.column(column)))
+            ids = ids_of_words(rb.column(column), known, max_length)
+            yield rb.set_column(rb.schema.get_field_index(column), column, ids)
 
     return df.mapInArrow(task, schema)
 
